@@ -162,3 +162,15 @@ SELECT claim_id, CAST(count(*) AS BIGINT) AS row_count,
 FROM ({_NORMALIZED_WITH_ARRIVAL}) n
 WHERE claim_id IS NOT NULL GROUP BY claim_id
 """
+
+_PROFILED_COLUMNS = (
+    "claim_id", "policyholder_id", "region", "claim_urgency", "claim_amount", "claim_date",
+    "source_file", "source_line", "arrived_at",
+)
+
+CLAIM_RECORDS_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+    f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count FROM claim_records"
+    for c in _PROFILED_COLUMNS
+)
