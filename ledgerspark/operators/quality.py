@@ -8,12 +8,14 @@ with its policyholder attributes and a ``_matched`` flag):
 * uniqueness is a count per claim_id (partial aggregation map-side);
 * referential integrity is the distinct policyholder ids of unmatched rows.
 
-The union of these is the violations frame ``(rule_id, id)``.  The report
-groups it once by ``(rule_id, id)`` and derives both the failed counts and the
-ten smallest sample ids from that single shuffle; the sample pick is a
-``row_number() <= 10`` filter that Spark turns into a partial per-task limit
-before the exchange, so even a rule failing on billions of rows moves only ten
-ids per task.
+The drill-down ``violations`` frame is the union of these.  The report
+instead reads the joined frame once: every row emits all its candidate
+``(rule_id, id)`` pairs (row-rule failures, its claim_id for uniqueness, its
+policyholder_id when unmatched), one aggregate on ``(rule_id, id)`` gives the
+failing units, and both the failed counts and the ten smallest sample ids
+come from that single shuffle.  The sample pick is a ``row_number() <= 10``
+filter that Spark turns into a partial per-task limit before the exchange, so
+even a rule failing on billions of rows moves only ten ids per task.
 """
 
 from __future__ import annotations
@@ -22,14 +24,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from ledgerspark.config import ALLOWED_REGIONS, SEVERITY_ERROR, SEVERITY_WARNING
 from ledgerspark.functions.text import region_outside_domain
@@ -136,43 +130,61 @@ def violations(joined: DataFrame, allowed=ALLOWED_REGIONS) -> DataFrame:
     return rows.unionByName(dup).unionByName(orphans)
 
 
-REPORT_SCHEMA = StructType(
-    [
-        StructField("rule_id", StringType(), False),
-        StructField("description", StringType(), False),
-        StructField("severity", StringType(), False),
-        StructField("passed", BooleanType(), False),
-        StructField("failed_count", LongType(), False),
-        StructField("sample_ids", ArrayType(StringType(), False), False),
-    ]
-)
-
-
 def _catalogue_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
     rows = [(i, r.rule_id, r.description, r.severity) for i, r in enumerate(rules)]
     return spark.createDataFrame(rows, "ord int, rule_id string, description string, severity string")
 
 
-def report_from_violations(
-    spark: SparkSession, viol: DataFrame, rules: list[Rule] | None = None, samples: int = SAMPLE_SIZE
+def violation_units(joined: DataFrame, allowed=ALLOWED_REGIONS) -> DataFrame:
+    """``(rule_id, id, n, weight)``: one row per failing unit, from one pass over ``joined``.
+
+    Every joined row emits its row-rule failures, a uniqueness candidate
+    (its claim_id) and, when unmatched, a referential candidate (its
+    policyholder_id).  One aggregate on ``(rule_id, id)`` then yields ``n``
+    rows per id; uniqueness keeps ids with ``n > 1``.  ``weight`` is what the
+    unit adds to the rule's failed_count: rows for row rules, one for the
+    uniqueness and referential rules, whose unit is the id.
+    """
+    rules = [*row_rules(allowed), consistency_rule()]
+    items = [
+        F.when(r.predicate, F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(r.id_column).alias("id")))
+        for r in rules
+    ]
+    items.append(F.struct(F.lit(UNIQUENESS.rule_id).alias("rule_id"), F.col("claim_id").alias("id")))
+    items.append(
+        F.when(~F.col(MATCHED), F.struct(F.lit(REFERENTIAL.rule_id).alias("rule_id"), F.col("policyholder_id").alias("id")))
+    )
+    candidates = joined.select(F.inline(F.filter(F.array(*items), lambda v: v.isNotNull())))
+    per_id = candidates.groupBy("rule_id", "id").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_id.where((F.col("rule_id") != UNIQUENESS.rule_id) | (F.col("n") > 1))
+    per_unit = F.col("rule_id").isin(UNIQUENESS.rule_id, REFERENTIAL.rule_id)
+    return per_id.withColumn("weight", F.when(per_unit, F.lit(1)).otherwise(F.col("n")))
+
+
+def report_from_units(
+    spark: SparkSession, units: DataFrame, rules: list[Rule] | None = None, samples: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """One row per rule: passed, failed_count and up to ``samples`` smallest failing ids."""
+    """One row per rule: passed, failed_count and up to ``samples`` smallest failing ids.
+
+    ``units`` is read by two consumers (counts and samples) that share its
+    single shuffle.
+    """
     rules = rules or rule_catalogue()
-    per_id = viol.groupBy("rule_id", "id").agg(F.count(F.lit(1)).alias("n"))
-    counts = per_id.groupBy("rule_id").agg(F.sum("n").alias("failed_count"))
-    rank = F.row_number().over(Window.partitionBy("rule_id").orderBy("id"))
+    counts = units.groupBy("rule_id").agg(F.sum("weight").alias("failed_count"))
+    # Null ids sort last and are dropped after ranking, so this branch reads
+    # exactly the same aggregate as ``counts`` and Spark reuses its shuffle.
+    rank = F.row_number().over(Window.partitionBy("rule_id").orderBy(F.col("id").asc_nulls_last()))
     picked = (
-        per_id.where(F.col("id").isNotNull())
-        .select("rule_id", "id", rank.alias("r"))
-        .where(F.col("r") <= samples)
+        units.select("rule_id", "id", rank.alias("r"))
+        .where((F.col("r") <= samples) & F.col("id").isNotNull())
         .groupBy("rule_id")
         .agg(F.array_sort(F.collect_list("id")).alias("sample_ids"))
     )
     cat = _catalogue_frame(spark, rules)
     failed = F.coalesce(F.col("failed_count"), F.lit(0)).cast("bigint")
-    out = (
-        cat.join(counts, "rule_id", "left")
-        .join(picked, "rule_id", "left")
+    return (
+        cat.join(F.broadcast(counts), "rule_id", "left")
+        .join(F.broadcast(picked), "rule_id", "left")
         .orderBy("ord")
         .select(
             "rule_id",
@@ -183,11 +195,11 @@ def report_from_violations(
             F.coalesce(F.col("sample_ids"), F.array().cast("array<string>")).alias("sample_ids"),
         )
     )
-    return out
 
 
 def quality_report(spark: SparkSession, joined: DataFrame, allowed=ALLOWED_REGIONS) -> DataFrame:
-    return report_from_violations(spark, violations(joined, allowed), rule_catalogue(allowed))
+    """The nine-rule report over one joined claim frame."""
+    return report_from_units(spark, violation_units(joined, allowed), rule_catalogue(allowed))
 
 
 def summarize(report: DataFrame) -> DataFrame:
