@@ -102,6 +102,4 @@ def drop_incomplete(df: DataFrame, critical: tuple[str, ...]) -> DataFrame:
 def missing_fields(critical: tuple[str, ...]) -> Column:
     """Sorted array of the names of null columns among ``critical``."""
     names = sorted(critical)
-    return F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in names]), lambda x: x.isNotNull()
-    )
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in names]))

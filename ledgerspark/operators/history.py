@@ -67,7 +67,7 @@ def changed_months(old: DataFrame, new: DataFrame, key: str, date_col: str, comp
         .when(~same, F.lit("changed"))
     )
     months = F.array_distinct(
-        F.filter(F.array(year_month(f"_o_{date_col}"), year_month(f"_n_{date_col}")), lambda m: m.isNotNull())
+        F.array_compact(F.array(year_month(f"_o_{date_col}"), year_month(f"_n_{date_col}")))
     )
     touched = both.select(kind.alias("kind"), months.alias("months")).where(F.col("kind").isNotNull())
     exploded = touched.select("kind", F.explode("months").alias("year_month"))

@@ -101,7 +101,7 @@ def _row_rule_violations(joined: DataFrame, rules: list[Rule]) -> DataFrame:
         F.when(r.predicate, F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(r.id_column).alias("id")))
         for r in rules
     ]
-    found = F.filter(F.array(*items), lambda v: v.isNotNull())
+    found = F.array_compact(F.array(*items))
     return joined.select(F.inline(found))
 
 
@@ -154,7 +154,7 @@ def violation_units(joined: DataFrame, allowed=ALLOWED_REGIONS) -> DataFrame:
     items.append(
         F.when(~F.col(MATCHED), F.struct(F.lit(REFERENTIAL.rule_id).alias("rule_id"), F.col("policyholder_id").alias("id")))
     )
-    candidates = joined.select(F.inline(F.filter(F.array(*items), lambda v: v.isNotNull())))
+    candidates = joined.select(F.inline(F.array_compact(F.array(*items))))
     per_id = candidates.groupBy("rule_id", "id").agg(F.count(F.lit(1)).alias("n"))
     per_id = per_id.where((F.col("rule_id") != UNIQUENESS.rule_id) | (F.col("n") > 1))
     per_unit = F.col("rule_id").isin(UNIQUENESS.rule_id, REFERENTIAL.rule_id)

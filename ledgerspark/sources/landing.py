@@ -33,8 +33,14 @@ def strip_cr(c: str | Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of raw CSV fields of a line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """Array of raw CSV fields of a line, quotes still on.
+
+    Lines without a double quote (most of them) take a plain split on commas,
+    which gives the same fields; only quoted lines run the tokenizing pattern.
+    """
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+        F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    )
 
 
 def unquote(field: Column) -> Column:
@@ -45,52 +51,54 @@ def unquote(field: Column) -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every landed line with its cleaned text, raw fields, field count and kind."""
-    text = strip_cr("line_text")
-    fields = split_fields(text)
+    """Every landed line with its cleaned text, field count, kind and unquoted claim fields.
+
+    Built in stages (text, then fields, then field values) so each costly
+    expression is computed once per line rather than once per reference.
+    """
+    text = strip_cr("line_text").alias("text")
+    staged = lines.select("file_name", "line_no", "line_text", "file_arrived_at", text)
+    staged = staged.select("*", split_fields(F.col("text")).alias("fields"))
+    n = F.size("fields")
     kind = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
-        .when(text.rlike(BLANK_PATTERN), F.lit(BLANK))
-        .when(F.size(fields) == N_FIELDS, F.lit(ACCEPTED))
+        .when(F.col("text").rlike(BLANK_PATTERN), F.lit(BLANK))
+        .when(n == N_FIELDS, F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
-    return lines.select(
-        "file_name",
-        "line_no",
-        "line_text",
-        "file_arrived_at",
-        F.col("line_text").endswith("\r").alias("crlf"),
-        text.alias("text"),
-        fields.alias("fields"),
-        F.size(fields).alias("n_fields"),
-        kind.alias("kind"),
+    raw = [F.get(F.col("fields"), i).alias(f"_raw{i}") for i in range(N_FIELDS)]
+    keep = ["file_name", "line_no", "line_text", "file_arrived_at", "text"]
+    staged = staged.select(*keep, n.alias("n_fields"), kind.alias("kind"), *raw)
+    values = [unquote(F.col(f"_raw{i}")).alias(name) for i, name in enumerate(CLAIM_TEXT_FIELDS)]
+    parsed = F.struct(F.col("n_fields"), F.col("kind"), *values)
+    # A one-row generator: Spark never pushes later filters below it, so the
+    # split and the classification are computed once per line, not re-inlined
+    # into every filter that reads them.
+    return staged.select(
+        *keep, F.col("line_text").endswith("\r").alias("crlf"), F.inline(F.array(parsed))
     )
 
 
 def claim_fields(classified: DataFrame) -> list[Column]:
     """The six claim text fields of an accepted line, bound by position."""
-    return [unquote(F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(CLAIM_TEXT_FIELDS)]
+    return [F.col(name) for name in CLAIM_TEXT_FIELDS]
 
 
 def accepted_rows(classified: DataFrame) -> DataFrame:
-    """Typed-as-text claim rows of accepted lines, with file_name and line_no."""
-    return classified.where(F.col("kind") == ACCEPTED).select(
-        "file_name", "line_no", *claim_fields(classified)
-    )
+    """Claim rows (text) of accepted lines, with file_name and line_no."""
+    return classified.where(F.col("kind") == ACCEPTED).select("file_name", "line_no", *claim_fields(classified))
 
 
 def rejection_reasons(classified: DataFrame) -> Column:
     """Sorted distinct reason codes of a non-header, non-blank line (empty when none)."""
-    amount = unquote(F.get(F.col("fields"), 4))
-    date = unquote(F.get(F.col("fields"), 5))
     six = F.col("n_fields") == N_FIELDS
     codes = F.array(
-        F.when(six & amount_malformed(amount), F.lit("bad_amount")),
-        F.when(six & date_malformed(date), F.lit("bad_date")),
+        F.when(six & amount_malformed("claim_amount"), F.lit("bad_amount")),
+        F.when(six & date_malformed("claim_date"), F.lit("bad_date")),
         F.when(F.col("n_fields") > N_FIELDS, F.lit("long_row")),
         F.when(F.col("n_fields") < N_FIELDS, F.lit("short_row")),
     )
-    return F.filter(codes, lambda x: x.isNotNull())
+    return F.array_compact(codes)
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -116,13 +124,11 @@ def header_status(first_line: Column) -> Column:
 def file_quality(classified: DataFrame) -> DataFrame:
     """Per file: all lines, skipped (header and blank), accepted, rejected, bad amount and bad date."""
     six = F.col("kind") == ACCEPTED
-    amount = unquote(F.get(F.col("fields"), 4))
-    date = unquote(F.get(F.col("fields"), 5))
     return classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_if(F.col("kind").isin(HEADER, BLANK)).alias("skipped"),
         F.count_if(six).alias("accepted"),
         F.count_if(F.col("kind") == REJECTED).alias("rejected_count"),
-        F.count_if(six & amount_malformed(amount)).alias("bad_amount"),
-        F.count_if(six & date_malformed(date)).alias("bad_date"),
+        F.count_if(six & amount_malformed("claim_amount")).alias("bad_amount"),
+        F.count_if(six & date_malformed("claim_date")).alias("bad_date"),
     )
