@@ -1,16 +1,20 @@
-"""Keep one row per key with a total order, as an aggregate.
-
-The winner of each group is the minimum of a struct whose leading fields
-encode the ordering (flags put nulls last, negation turns "latest" and
-"largest" into ascending order).  As an aggregate it is combined map-side
-before the shuffle, so a hot key (one id holding a large share of the rows, or
-the group of null ids) reaches the reducer as one row per map task rather
-than as all of its rows.  Reruns agree because the order is total.
+"""Keep one row per key under a total order, so reruns agree.
+
+Two formulations, both reduced map-side before the shuffle so a hot key (one
+id holding a large share of the rows, or the group of null ids) reaches the
+reducer as one row per map task, never as all of its rows:
+
+* ``keep_top_by`` - ``row_number() = 1`` over the key; Spark plans it as a
+  per-task ``WindowGroupLimit`` before the exchange and a final one after.
+  Used for claim versions (measured faster than the aggregate).
+* ``keep_min_by`` - ``min(struct(ordering..., payload...))`` per key as an
+  aggregate; flags put nulls last and negation turns "latest"/"largest" into
+  ascending order.  Used where the order mixes timestamps and lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.config import CLEAN_CLAIM_COLUMNS
@@ -52,23 +56,27 @@ def keep_min_by(
     return out.select(*keys, *[F.col(f"_w._p_{p}").alias(p) for p in payload])
 
 
-def claim_version_order() -> list[Column]:
+def keep_top_by(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """One row per ``keys``: the first row under ``order`` (sort expressions)."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def claim_version_sort() -> list[Column]:
     """Latest claim_date, then largest amount, then smallest id/region/priority; nulls last."""
-    return (
-        desc_nulls_last_date("claim_date")
-        + desc_nulls_last_number("claim_amount")
-        + asc_nulls_last("policyholder_id")
-        + asc_nulls_last("region")
-        + asc_nulls_last("claim_priority")
-        + asc_nulls_last("claim_type")
-    )
+    return [
+        F.col("claim_date").desc_nulls_last(),
+        F.col("claim_amount").desc_nulls_last(),
+        F.col("policyholder_id").asc_nulls_last(),
+        F.col("region").asc_nulls_last(),
+        F.col("claim_priority").asc_nulls_last(),
+        F.col("claim_type").asc_nulls_last(),
+    ]
 
 
 def keep_latest_claims(df: DataFrame) -> DataFrame:
     """One row per claim_id (null ids form one group) in clean-claim column order."""
-    payload = [c for c in CLEAN_CLAIM_COLUMNS if c != "claim_id"]
-    kept = keep_min_by(df, ["claim_id"], claim_version_order(), payload)
-    return kept.select(*CLEAN_CLAIM_COLUMNS)
+    return keep_top_by(df.select(*CLEAN_CLAIM_COLUMNS), ["claim_id"], claim_version_sort())
 
 
 def keep_latest_extract(df: DataFrame, key: str = "policyholder_id") -> DataFrame:

@@ -26,7 +26,7 @@ def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: int
     if touched:
         current = state.read(CLEAN_CLAIMS_SCHEMA, touched)
         merged = keep_latest_claims(current.unionByName(rows))
-        state.commit(merged, batch_id)
+        state.commit(merged, batch_id, touched)
     return state.read(CLEAN_CLAIMS_SCHEMA)
 
 

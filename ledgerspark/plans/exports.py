@@ -22,7 +22,7 @@ from ledgerspark.sinks.files import (
     write_csv_dataset,
     write_table,
 )
-from ledgerspark.sources.tables import table_path
+from ledgerspark.sources.tables import spread_small_scan, table_path
 
 PARTITION = "claim_period"
 GOLD_DATA_COLUMNS = [c for c in GOLD_COLUMNS if c != PARTITION]
@@ -68,8 +68,10 @@ def run_batch(
     report is written and before any gold is written.  Gold is written as CSV
     partitioned by claim_period with overwrite, so a rerun replaces it.
     """
-    claims_raw = spark.read.schema(CLAIMS_READ_SCHEMA).parquet(table_path(data_dir, "claim_records"))
-    ph_raw = spark.read.schema(POLICYHOLDERS_READ_SCHEMA).parquet(table_path(data_dir, "policyholder_records"))
+    claims_raw = spread_small_scan(spark.read.schema(CLAIMS_READ_SCHEMA).parquet(table_path(data_dir, "claim_records")))
+    ph_raw = spread_small_scan(
+        spark.read.schema(POLICYHOLDERS_READ_SCHEMA).parquet(table_path(data_dir, "policyholder_records"))
+    )
     clean = write_table(clean_claims(claims_raw), f"{output}/claims_clean")
     dim = write_table(policyholder_dimension(ph_raw), f"{output}/policyholders")
     joined = left_enrich(clean, dim, with_match_flag=True)
@@ -135,13 +137,15 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_csv_dataset(batch, path, [PARTITION], "append")
 
 
-def compact_partitions(
-    spark: SparkSession, data_dir: str, source_rows_per_file: int = 50, max_rows_per_file: int = 1000
-) -> DataFrame:
-    """Rewrite a many-file partitioned gold output into the fewest bounded files per folder."""
+def compact_partitions(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1000) -> DataFrame:
+    """Rewrite a many-file partitioned gold output into the fewest bounded files per folder.
+
+    The source is the gold export written the fast way (every task writes its
+    own file per month), which leaves many small files per folder.
+    """
     base = run_dir(spark, "gold_compact")
     source = write_csv_dataset(
-        ClaimRun(spark, data_dir).gold(), f"{base}/source", [PARTITION], "overwrite", source_rows_per_file
+        ClaimRun(spark, data_dir).gold(), f"{base}/source", [PARTITION], "overwrite", max_rows_per_file, cluster=False
     )
     return compact_dataset(
         spark, source, f"{base}/target", PARTITION, ["claim_id"], max_rows_per_file, f"{base}/staging"

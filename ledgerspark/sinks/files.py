@@ -7,7 +7,7 @@ back, which also cuts the lineage of whatever produced it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -66,15 +66,21 @@ def write_csv_dataset(
     mode: str = "overwrite",
     max_records_per_file: int | None = None,
     dynamic: bool = False,
+    cluster: bool = True,
 ) -> DataFrame:
     """Write header CSV partitioned by ``partition_by`` and return it read back.
 
-    Rows are clustered by the partition columns first so each folder gets few
-    files; ``max_records_per_file`` bounds each file (a hot month is split
-    into several bounded files rather than one huge one).  ``dynamic`` with
-    mode overwrite replaces only the folders the batch has rows for.
+    With ``cluster`` rows are first range-partitioned by the partition columns
+    and the row key order, so each folder is written by few tasks and gets few
+    files while a hot month still spreads over several tasks;
+    ``max_records_per_file`` bounds each file.  Without it every task writes
+    its own file per folder (fast, many small files; see ``compact_dataset``).
+    ``dynamic`` with mode overwrite replaces only the folders the batch has
+    rows for.
     """
-    w = df.repartition(*partition_by).write.mode(mode).options(**CSV_OPTIONS).partitionBy(*partition_by)
+    if cluster:
+        df = df.repartitionByRange(*partition_by, *[c for c in df.columns if c not in partition_by][:1])
+    w = df.write.mode(mode).options(**CSV_OPTIONS).partitionBy(*partition_by)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))
     if dynamic:
@@ -128,8 +134,6 @@ def compact_dataset(
         staged.groupBy(partition_by, task.alias("_task"))
         .agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     )
-    from pyspark.sql import Window
-
     before = Window.partitionBy(partition_by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = spans.select(
         partition_by, "_task", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")

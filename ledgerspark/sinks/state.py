@@ -83,10 +83,11 @@ class VersionedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def commit(self, rows: DataFrame, batch_id: int | None = None, buckets: set[int] | None = None) -> int:
         """Write ``rows`` as the new content of every bucket they fall in; returns the version.
 
-        Buckets without rows in ``rows`` keep their current version.
+        Buckets without rows in ``rows`` keep their current version.  Callers
+        that already know which buckets ``rows`` covers pass ``buckets``.
         """
         version = self._next_version()
         target = f"{self.root}/v={version}"
@@ -94,8 +95,10 @@ class VersionedState:
         # buckets, a large bucket spreads over several tasks, files stay few.
         clustered = rows.withColumn(BUCKET, self.bucket_of()).repartitionByRange(BUCKET, self.key)
         clustered.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        written = self.spark.read.parquet(target).select(BUCKET).distinct().collect()
-        entries = [(version, int(r[BUCKET]), batch_id) for r in written]
+        if buckets is None:
+            written = self.spark.read.parquet(target).select(BUCKET).distinct().collect()
+            buckets = {int(r[BUCKET]) for r in written}
+        entries = [(version, b, batch_id) for b in sorted(buckets)]
         if entries:
             self.spark.createDataFrame(entries, LOG_SCHEMA).repartition(1).write.mode("append").parquet(self.log_path)
         return version

@@ -34,20 +34,34 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table stored as one or a few row groups would otherwise run all of its
+    parsing and map-side aggregation in one task.  Large tables arrive in far
+    more splits than cores and are left untouched, so no extra shuffle is
+    added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def claim_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw claim rows: six text business fields plus load lineage."""
-    return read_table(spark, data_dir, "claim_records").select(*CLAIM_RECORD_COLUMNS)
+    return spread_small_scan(read_table(spark, data_dir, "claim_records").select(*CLAIM_RECORD_COLUMNS))
 
 
 def policyholder_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw policyholder extract rows: three text fields plus extract lineage."""
-    return read_table(spark, data_dir, "policyholder_records").select(*POLICYHOLDER_RECORD_COLUMNS)
+    return spread_small_scan(read_table(spark, data_dir, "policyholder_records").select(*POLICYHOLDER_RECORD_COLUMNS))
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw text lines of newly landed claim CSV files."""
-    return read_table(spark, data_dir, "landing_lines").select(*LANDING_LINE_COLUMNS)
+    return spread_small_scan(read_table(spark, data_dir, "landing_lines").select(*LANDING_LINE_COLUMNS))

@@ -185,7 +185,7 @@ def run_monthly_aggregates(
         old = current.join(ids, current["claim_id"].eqNullSafe(ids["claim_id"]), "left_semi")
         new = keep_latest_claims(old.unionByName(rows))
         _write_batch(_contribution(old, -1).unionByName(_contribution(new, 1)), deltas, batch_id)
-        state.commit(keep_latest_claims(current.unionByName(rows)), batch_id)
+        state.commit(keep_latest_claims(current.unionByName(rows)), batch_id, touched)
 
     run_batches(claim_stream, handle, checkpoint)
     d = spark.read.parquet(deltas)
