@@ -7,14 +7,17 @@ it under the session's checkpoint folder and return it read back.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.config import CLEAN_CLAIM_COLUMNS, CRITICAL_CLAIM_COLUMNS
 from ledgerspark.functions.derive import currency_display
-from ledgerspark.functions.digest import hash_id
+from ledgerspark.functions.digest import hash_id, md4_hex_values
+from ledgerspark.functions.parse import amount_malformed, date_malformed
 from ledgerspark.operators.dedup import keep_first_loaded, missing_fields
 from ledgerspark.operators.enrich import missing_policyholder
+from ledgerspark.operators.lookup import lookup_enrich as enrich_by_lookup
 from ledgerspark.operators.normalize import conform_schema as conform
 from ledgerspark.operators.normalize import normalize_policyholders
 from ledgerspark.plans.stages import ClaimRun
@@ -100,4 +103,45 @@ def hash_id_md5(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select("claim_id", hash_id("claim_id", "md5").alias("hash_id"))
 
 
+def claims_raw_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded claim rows whose amount or date text is malformed, with the reasons.
+
+    Quarantine instead of failure: the run keeps going and the bad rows stay
+    visible.  Rows are filtered before the copies of a file line are merged,
+    so only the rejected rows reach the shuffle on the line identity.
+    """
+    raw = tables.claim_records(spark, data_dir)
+    bad_amount = amount_malformed("claim_amount")
+    bad_date = date_malformed("claim_date")
+    flagged = raw.select(
+        "source_file", "source_line", "claim_id", bad_amount.alias("bad_amount"), bad_date.alias("bad_date")
+    ).where(F.col("bad_amount") | F.col("bad_date"))
+    empty = F.array().cast("array<string>")
+    reasons = F.concat(
+        F.when(F.col("bad_amount"), F.array(F.lit("bad_amount"))).otherwise(empty),
+        F.when(F.col("bad_date"), F.array(F.lit("bad_date"))).otherwise(empty),
+    )
+    # Copies of a file line are equal in every column, so distinct merges them
+    # with a hash aggregate on plain keys.
+    return flagged.distinct().select(
+        "source_file", F.col("source_line").cast("bigint").alias("source_line"), "claim_id", reasons.alias("reasons")
+    )
+
+
+def digest_service(ids: pd.Series) -> pd.Series:
+    """Local stand-in for a remote digest service: MD4 hex per id.
+
+    Like the service it stands for, it has no value for an empty id (the
+    request path would be empty), which the lookup turns into null.
+    """
+    digests = md4_hex_values(ids.astype(object))
+    return digests.where(ids.astype(str) != "", None)
+
+
+def lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean claims with hash_id fetched once per distinct claim id from the digest service."""
+    clean = ClaimRun(spark, data_dir).clean()
+    return enrich_by_lookup(clean, "claim_id", digest_service, "hash_id")
+
+
 __all__ = [n for n in dir() if not n.startswith("_")] + ["CLEAN_CLAIM_COLUMNS"]

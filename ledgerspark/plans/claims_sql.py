@@ -113,3 +113,16 @@ FROM ({CLEAN_CLAIMS_SQL}) c
 MD5_HASH_ID_SQL = f"""
 SELECT claim_id, md5(claim_id) AS hash_id FROM ({CLEAN_CLAIMS_SQL}) c
 """
+
+RAW_REJECTS_SQL = f"""
+SELECT DISTINCT source_file, CAST(source_line AS BIGINT) AS source_line, claim_id,
+       list_filter([CASE WHEN bad_amount THEN 'bad_amount' END,
+                    CASE WHEN bad_date THEN 'bad_date' END], lambda x: x IS NOT NULL) AS reasons
+FROM (
+  SELECT source_file, source_line, claim_id,
+         claim_amount IS NOT NULL AND {_AMOUNT_TEXT.format(x='claim_amount')} <> ''
+           AND {_AMOUNT.format(x='claim_amount')} IS NULL AS bad_amount,
+         claim_date IS NOT NULL AND {_DATE.format(x='claim_date')} IS NULL AS bad_date
+  FROM claim_records) r
+WHERE bad_amount OR bad_date
+"""

@@ -23,6 +23,7 @@ CASES = [
     (claims.join_left_anti, claims_sql.MISSING_POLICYHOLDER_CLAIMS_SQL, False),
     (claims.currency_format, claims_sql.CURRENCY_DISPLAY_SQL, False),
     (claims.hash_id_md5, claims_sql.MD5_HASH_ID_SQL, False),
+    (claims.claims_raw_rejects, claims_sql.RAW_REJECTS_SQL, False),
     (quality.dq_report, quality_sql.QUALITY_REPORT_SQL, True),
     (quality.dq_report_normalized, quality_sql.NORMALIZED_QUALITY_REPORT_SQL, True),
     (quality.dq_summary, quality_sql.QUALITY_SUMMARY_SQL, False),
