@@ -69,6 +69,18 @@ def claims_as_of_snapshot(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return claims_as_of(tables.claim_records(spark, data_dir), as_of)
 
 
+def policyholder_dimension_as_of(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The current policyholder dimension as it stood at ``as_of``.
+
+    Only extracts taken by then count, so an old join can be reproduced
+    exactly.  The time filter reaches the Parquet scan.
+    """
+    raw = tables.policyholder_records(spark, data_dir)
+    return policyholder_dimension(raw.where(F.col("extracted_at") <= F.lit(as_of)))
+
+
 def late_affected_months(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Claim months whose clean claims changed because of rows that arrived after ``cutoff``."""
     raw = tables.claim_records(spark, data_dir)
@@ -93,4 +105,5 @@ __all__ = [
     "late_affected_months",
     "claims_upsert_merge",
     "policyholder_dimension",
+    "policyholder_dimension_as_of",
 ]

@@ -75,3 +75,13 @@ SELECT coalesce(b.policyholder_id, s.policyholder_id) AS policyholder_id,
             THEN 'updated' ELSE 'unchanged' END AS change
 FROM s FULL JOIN b ON s.policyholder_id = b.policyholder_id
 """
+
+POLICYHOLDER_DIMENSION_AS_OF_2024_SQL = f"""
+SELECT policyholder_id, policyholder_name, region
+FROM ({CLEAN_POLICYHOLDER_ROWS_SQL}) p
+WHERE extracted_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+QUALIFY row_number() OVER (
+  PARTITION BY policyholder_id
+  ORDER BY extracted_at DESC, source_line ASC, source_file ASC,
+           policyholder_name ASC NULLS LAST, region ASC NULLS LAST) = 1
+"""

@@ -60,6 +60,7 @@ CASES = [
     (reports.profile_table, reports_sql.CLAIM_RECORDS_PROFILE_SQL, False),
     (landing.landing_header_audit, landing_sql.LANDING_HEADER_AUDIT_SQL, False),
     (history.claims_as_of_snapshot, history_sql.CLAIMS_AS_OF_2024_SQL, False),
+    (history.policyholder_dimension_as_of, history_sql.POLICYHOLDER_DIMENSION_AS_OF_2024_SQL, False),
     (history.late_affected_months, history_sql.LATE_AFFECTED_MONTHS_SQL, False),
     (history.policyholder_region_history, history_sql.POLICYHOLDER_HISTORY_SQL, False),
     (history.policyholder_upsert_merge, history_sql.POLICYHOLDER_UPSERT_SQL, False),
