@@ -41,7 +41,11 @@ def _dimension_side(dim: DataFrame, broadcast: str) -> DataFrame:
 
 
 def left_enrich(
-    claims: DataFrame, dim: DataFrame, broadcast: str = "auto", with_match_flag: bool = False
+    claims: DataFrame,
+    dim: DataFrame,
+    broadcast: str = "auto",
+    with_match_flag: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every claim with its policyholder's name and home region, matched or not.
 
@@ -49,11 +53,12 @@ def left_enrich(
     nothing and the dimension holds no empty ids.  region_matches_policyholder
     is null when either region is null, else exact equality.  With
     ``with_match_flag`` a boolean ``_matched`` column tells matched rows apart
-    even when the dimension's own name and region are null.
+    even when the dimension's own name and region are null.  Columns named
+    in ``carry`` are kept in front of the joined columns.
     """
     right = _dimension_side(dim, broadcast)
-    joined = claims.select(*CLEAN_CLAIM_COLUMNS).join(right, "policyholder_id", "left")
-    cols = [F.col(c) for c in JOINED_COLUMNS[:-1]]
+    joined = claims.select(*carry, *CLEAN_CLAIM_COLUMNS).join(right, "policyholder_id", "left")
+    cols = [F.col(c) for c in (*carry, *JOINED_COLUMNS[:-1])]
     cols.append((F.col("region") == F.col("policyholder_region")).alias("region_matches_policyholder"))
     if with_match_flag:
         cols.append(F.coalesce(F.col(MATCHED), F.lit(False)).alias(MATCHED))

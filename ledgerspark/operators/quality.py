@@ -135,15 +135,13 @@ def _catalogue_frame(spark: SparkSession, rules: list[Rule]) -> DataFrame:
     return spark.createDataFrame(rows, "ord int, rule_id string, description string, severity string")
 
 
-def violation_units(joined: DataFrame, allowed=ALLOWED_REGIONS) -> DataFrame:
-    """``(rule_id, id, n, weight)``: one row per failing unit, from one pass over ``joined``.
+def _candidate_counts(joined: DataFrame, allowed=ALLOWED_REGIONS, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keys, rule_id, id, n)``: how many rows of each key emit each candidate.
 
-    Every joined row emits its row-rule failures, a uniqueness candidate
-    (its claim_id) and, when unmatched, a referential candidate (its
-    policyholder_id).  One aggregate on ``(rule_id, id)`` then yields ``n``
-    rows per id; uniqueness keeps ids with ``n > 1``.  ``weight`` is what the
-    unit adds to the rule's failed_count: rows for row rules, one for the
-    uniqueness and referential rules, whose unit is the id.
+    Every joined row emits its row-rule failures, a uniqueness candidate (its
+    claim_id) and, when unmatched, a referential candidate (its
+    policyholder_id).  The aggregate is combined map-side, so a hot id (or
+    the null id) reaches the reducer as one row per map task.
     """
     rules = [*row_rules(allowed), consistency_rule()]
     items = [
@@ -154,11 +152,30 @@ def violation_units(joined: DataFrame, allowed=ALLOWED_REGIONS) -> DataFrame:
     items.append(
         F.when(~F.col(MATCHED), F.struct(F.lit(REFERENTIAL.rule_id).alias("rule_id"), F.col("policyholder_id").alias("id")))
     )
-    candidates = joined.select(F.inline(F.array_compact(F.array(*items))))
-    per_id = candidates.groupBy("rule_id", "id").agg(F.count(F.lit(1)).alias("n"))
-    per_id = per_id.where((F.col("rule_id") != UNIQUENESS.rule_id) | (F.col("n") > 1))
+    candidates = joined.select(*keys, F.inline(F.array_compact(F.array(*items))))
+    return candidates.groupBy(*keys, "rule_id", "id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _failing(n: Column) -> Column:
+    """A candidate is a failing unit unless it is a claim_id seen only once."""
+    return (F.col("rule_id") != UNIQUENESS.rule_id) | (n > 1)
+
+
+def _weight(n: Column) -> Column:
+    """What a failing unit adds to failed_count: one per id for uniqueness and
+    referential integrity, whose unit is the id, else its rows."""
     per_unit = F.col("rule_id").isin(UNIQUENESS.rule_id, REFERENTIAL.rule_id)
-    return per_id.withColumn("weight", F.when(per_unit, F.lit(1)).otherwise(F.col("n")))
+    return F.when(per_unit, F.lit(1)).otherwise(n)
+
+
+def violation_units(joined: DataFrame, allowed=ALLOWED_REGIONS) -> DataFrame:
+    """``(rule_id, id, n, weight)``: one row per failing unit, from one pass over ``joined``.
+
+    One aggregate on ``(rule_id, id)`` yields ``n`` rows per id; uniqueness
+    keeps ids with ``n > 1``.
+    """
+    per_id = _candidate_counts(joined, allowed).where(_failing(F.col("n")))
+    return per_id.withColumn("weight", _weight(F.col("n")))
 
 
 def report_from_units(
@@ -244,3 +261,67 @@ def rules_by_month(normalized: DataFrame, month: Column, allowed=ALLOWED_REGIONS
     return per_month.select("year_month", "rows", F.inline(pairs)).select(
         "year_month", "rule_id", "rows", F.col("failed_count").cast("bigint")
     )
+
+
+def report_by_group(
+    joined: DataFrame, group: str, allowed=ALLOWED_REGIONS, samples: int = SAMPLE_SIZE
+) -> DataFrame:
+    """The nine-rule report evaluated inside each value of the ``group`` column.
+
+    Rules hold within a group: uniqueness counts claim ids repeated among the
+    group's rows, referential integrity the distinct missing policyholder ids
+    among them.  One row per group and rule: ``rows`` (the group's row
+    count), ``passed``, ``failed_count`` and up to ``samples`` smallest
+    failing ids.
+
+    It is the one-pass report with the group added to the aggregate key.
+    The nine rows of a group are unpacked from conditional sums over its
+    candidates, so a group without failures still reports nine passing rules
+    and no group-by-rule product is ever joined.  Every row emits a
+    uniqueness candidate, hence every group shows up and its row count is
+    the sum of those candidates.
+    """
+    rules = rule_catalogue(allowed)
+    per_id = _candidate_counts(joined, allowed, keys=(group,))
+    n = F.col("n")
+    fails = _failing(n)
+    aggs = [F.sum(F.when(F.col("rule_id") == UNIQUENESS.rule_id, n)).alias("rows")] + [
+        F.sum(F.when((F.col("rule_id") == r.rule_id) & fails, _weight(n))).alias(f"f{i}") for i, r in enumerate(rules)
+    ]
+    per_group = per_id.groupBy(group).agg(*aggs)
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("ord"),
+                F.lit(r.rule_id).alias("rule_id"),
+                F.lit(r.severity).alias("severity"),
+                F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("bigint").alias("failed_count"),
+            )
+            for i, r in enumerate(rules)
+        ]
+    )
+    counts = per_group.select(group, F.col("rows").cast("bigint").alias("rows"), F.inline(entries))
+    rank = F.row_number().over(Window.partitionBy(group, "rule_id").orderBy(F.col("id").asc_nulls_last()))
+    picked = (
+        per_id.where(fails)
+        .select(group, "rule_id", "id", rank.alias("r"))
+        .where((F.col("r") <= samples) & F.col("id").isNotNull())
+        .groupBy(F.col(group).alias("_g"), F.col("rule_id").alias("_rule"))
+        .agg(F.array_sort(F.collect_list("id")).alias("sample_ids"))
+    )
+    # Null-safe keys: a null group keeps its samples, and no not-null filter
+    # is inferred down into the candidate scan, so both branches share it.
+    on = F.col(group).eqNullSafe(F.col("_g")) & F.col("rule_id").eqNullSafe(F.col("_rule"))
+    return (
+        counts.join(picked, on, "left")
+        .orderBy(group, "ord")
+        .select(
+            group,
+            "rule_id",
+            "severity",
+            "rows",
+            (F.col("failed_count") == 0).alias("passed"),
+            "failed_count",
+            F.coalesce(F.col("sample_ids"), F.array().cast("array<string>")).alias("sample_ids"),
+        )
+    )

@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.config import SEVERITY_ERROR, SEVERITY_WARNING
-from ledgerspark.functions.parse import year_month
+from ledgerspark.functions.parse import utc_date, year_month
 from ledgerspark.functions.text import region_outside_domain
 from ledgerspark.operators.enrich import MATCHED, left_enrich, missing_policyholder
 from ledgerspark.operators.quality import (
     enforce_gate,
     gate_decision,
     quality_report,
+    report_by_group,
     rule_catalogue,
     rules_by_month,
     summarize,
     violations,
 )
-from ledgerspark.plans.stages import ClaimRun
+from ledgerspark.plans.stages import ClaimRun, normalized_claims
 from ledgerspark.session import run_dir
 
 REPORT_JSON_SCHEMA = (
@@ -138,6 +139,20 @@ def dq_rules_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules_by_month(n, year_month("claim_date"))
 
 
+def dq_report_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine rules per UTC arrival month of the raw claim rows, to see which loads brought which failures.
+
+    Each month's normalised rows are checked on their own (repeats and
+    missing policyholders within the month) against the current dimension.
+    """
+    run = ClaimRun(spark, data_dir)
+    rows = normalized_claims(run.claim_records(), keep=("arrived_at",)).withColumn(
+        "arrival_month", year_month(utc_date("arrived_at"))
+    )
+    joined = left_enrich(rows, run.dimension(), run.broadcast, with_match_flag=True, carry=("arrival_month",))
+    return report_by_group(joined, "arrival_month")
+
+
 def agg_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of each stage of the claim run, computed in one job."""
     run = ClaimRun(spark, data_dir)
