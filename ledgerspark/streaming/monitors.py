@@ -103,9 +103,11 @@ def run_daily_watermarked(
 
     A row is late when its claim_date is more than ``allowed_days`` before the
     latest claim_date among rows that arrived strictly earlier.  That maximum
-    comes from a small table of (arrival instant, latest claim_date) kept per
-    batch - one row per landed file, not per claim row - whose running
-    maximum is broadcast back to the batch's rows.  Late rows go to a side
+    comes from a table of (arrival instant, latest claim_date) kept per
+    batch - one row per landed file, not per claim row.  Per batch, every
+    earlier instant before the batch's first arrival folds into one row, and
+    the running maximum over that row and the batch's instants is broadcast
+    back to the batch's rows.  Late rows go to a side
     table.  Once the stream is 30 days past a loss date, later rows for it are
     late, so that day's on-time totals are final.
     """
@@ -116,12 +118,29 @@ def run_daily_watermarked(
             F.col("claim_date").isNotNull()
         )
         per_arrival = rows.groupBy("arrived_at").agg(F.max("claim_date").alias("max_date"))
+        first = per_arrival.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
         try:
             earlier = spark.read.parquet(marks).where(F.col(BATCH) < batch_id).select("arrived_at", "max_date")
         except AnalysisException:
             earlier = spark.createDataFrame([], "arrived_at timestamp, max_date date")
-        # One row per arrival instant seen so far (bounded by the number of landed files).
-        instants = earlier.unionByName(per_arrival).groupBy("arrived_at").agg(F.max("max_date").alias("max_date"))
+        # Instants before the batch's first arrival matter only through their
+        # overall maximum, so they collapse into one row.  What is left to rank
+        # is the batch's own instants and earlier ones that arrived out of
+        # order after its first: bounded by the files of a few batches, not by
+        # how long the stream has run.
+        before_first = F.unix_micros("arrived_at") < F.lit(first)
+        collapsed = (
+            earlier.where(before_first)
+            .agg(F.max("arrived_at").alias("arrived_at"), F.max("max_date").alias("max_date"))
+            .where(F.col("arrived_at").isNotNull())
+        )
+        recent = earlier.where(~before_first)
+        instants = (
+            collapsed.unionByName(recent)
+            .unionByName(per_arrival)
+            .groupBy("arrived_at")
+            .agg(F.max("max_date").alias("max_date"))
+        )
         w = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
         seen = instants.select("arrived_at", F.max("max_date").over(w).alias("_before"))
         late_cut = F.date_sub(F.col("_before"), allowed_days)

@@ -135,3 +135,32 @@ def test_daily_watermark_matches_brute_force(spark):
         out[r.claim_date] = (rows_, amt, lates)
     assert got == out
     assert any(v[2] > 0 for v in out.values())
+
+
+def test_daily_watermark_out_of_order_files(spark):
+    """A file stamped earlier than one already processed is judged by what had been processed by then."""
+    base = run_dir(spark, "test_daily_unordered")
+    rows = _rows()
+    groups = [[0, 1], [4, 5, 6], [2, 3]]  # arrivals: day 1, then day 3, then day 2
+    raw, schema = _claim_files(spark, f"{base}/landing", rows, groups)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/landing")
+    got = {r["claim_date"]: (r["rows"], r["amount_total"], r["late_rows"])
+           for r in run_daily_watermarked(spark, stream, f"{base}/out", f"{base}/ckpt").collect()}
+    batch_of = {(rows[k][6], rows[k][7]): b for b, idx in enumerate(groups) for k in idx}
+    n = normalize_claims(raw, keep=("source_file", "source_line", "arrived_at")).toPandas()
+    n = n.dropna(subset=["claim_date"])
+    n["batch"] = [batch_of[(f, int(line))] for f, line in zip(n.source_file, n.source_line)]
+    out = {}
+    for _, r in n.iterrows():
+        earlier = n[(n.batch <= r.batch) & (n.arrived_at < r.arrived_at)].claim_date
+        late = len(earlier) > 0 and (earlier.max() - r.claim_date).days > 30
+        rows_, amt, lates = out.get(r.claim_date, (0, None, 0))
+        if late:
+            lates += 1
+        else:
+            rows_ += 1
+            if not pd.isna(r.claim_amount):
+                amt = r.claim_amount if amt is None else amt + r.claim_amount
+        out[r.claim_date] = (rows_, amt, lates)
+    assert got == out
+    assert any(v[2] > 0 for v in out.values())
