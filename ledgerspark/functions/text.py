@@ -39,3 +39,12 @@ def region_outside_domain(normalized: str | Column, allowed=ALLOWED_REGIONS) ->
     """True for a non-null region outside the allowed set, false otherwise (never null)."""
     c = _col(normalized)
     return c.isNotNull() & ~F.upper(c).isin(list(allowed))
+
+
+UNASSIGNED_REGION = "UNASSIGNED"
+
+
+def region_group(normalized: str | Column, allowed=ALLOWED_REGIONS) -> Column:
+    """The allowed region a value names, in upper case, or UNASSIGNED (null and out-of-domain text)."""
+    c = _col(normalized)
+    return F.when(c.isNotNull() & F.upper(c).isin(list(allowed)), F.upper(c)).otherwise(F.lit(UNASSIGNED_REGION))

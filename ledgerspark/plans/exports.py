@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerspark.config import CLAIM_TEXT_FIELDS, GOLD_COLUMNS, POLICYHOLDER_TEXT_FIELDS
+from ledgerspark.functions.text import region_group
 from ledgerspark.operators.enrich import gold_rows, left_enrich, typed_gold_rows
 from ledgerspark.operators.quality import enforce_gate, gate_decision, quality_report
 from ledgerspark.plans.landing import landed_claim_rows
@@ -100,6 +101,26 @@ def gold_partitioned_export(spark: SparkSession, data_dir: str, max_rows_per_fil
     return write_csv_dataset(gold, f"{run_dir(spark, 'gold_export')}/gold", [PARTITION], "overwrite", max_rows_per_file)
 
 
+REGION_FOLDER = "region_group"
+
+
+def gold_by_region_month_export(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1000) -> DataFrame:
+    """Gold as header CSV in one folder per region group and claim month, bounded files; read back.
+
+    Folders are keyed by ``region_group`` (an allowed region in upper case,
+    else UNASSIGNED), so a regional team reads only its own folders and the
+    folder count stays five per month whatever region text arrives; the
+    claim's own region text is kept unchanged inside the files.  Rows are
+    range-clustered by (group, month, claim_id), so the folders of a large
+    region are written by several tasks, each file at most
+    ``max_rows_per_file`` rows.
+    """
+    gold = ClaimRun(spark, data_dir).gold()
+    keyed = gold.withColumn(REGION_FOLDER, region_group("region"))
+    path = f"{run_dir(spark, 'gold_region_export')}/gold"
+    return write_csv_dataset(keyed, path, [REGION_FOLDER, PARTITION], "overwrite", max_rows_per_file)
+
+
 def gold_single_file_export(spark: SparkSession, data_dir: str, row_limit: int = 50_000_000) -> DataFrame:
     """Gold as exactly one CSV file with one header; refuses to run above ``row_limit`` rows."""
     gold = ClaimRun(spark, data_dir).gold()

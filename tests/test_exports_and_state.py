@@ -63,6 +63,21 @@ def test_gold_export_bounds_and_compaction(spark, gold, tmp_path):
         assert len(files) <= math.ceil(sum(counts) / 20)
 
 
+def test_region_month_export_round_trip(spark, gold, sf_small):
+    back = exports.gold_by_region_month_export(spark, sf_small, max_rows_per_file=5)
+    expected = _as_read_back(gold).withColumn(
+        "region_group",
+        F.when(F.upper("region").isin("EAST", "WEST", "NORTH", "SOUTH"), F.upper("region")).otherwise("UNASSIGNED"),
+    )
+    assert _same(back, expected)
+    root = _local(back.inputFiles()[0]).split("/region_group=")[0]
+    groups = {os.path.basename(d) for d in glob.glob(f"{root}/region_group=*")}
+    assert groups <= {f"region_group={g}" for g in ("EAST", "WEST", "NORTH", "SOUTH", "UNASSIGNED")}
+    files = glob.glob(f"{root}/region_group=*/claim_period=*/*.csv")
+    assert files
+    assert max(sum(1 for _ in open(f)) - 1 for f in files) <= 5
+
+
 def test_single_file_export_and_limit(spark, gold, tmp_path):
     back = export_single_file(gold, str(tmp_path / "one"))
     assert len(glob.glob(str(tmp_path / "one" / "*.csv"))) == 1
