@@ -153,6 +153,17 @@ def dq_report_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_by_group(joined, "arrival_month")
 
 
+def dq_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine rules per source file of the raw claim rows, to tell which senders' files carry failures.
+
+    Each file's normalised rows are checked on their own, so uniqueness finds
+    claim ids repeated inside one file (resent lines included).
+    """
+    run = ClaimRun(spark, data_dir)
+    joined = left_enrich(run.normalized(), run.dimension(), run.broadcast, with_match_flag=True, carry=("source_file",))
+    return report_by_group(joined, "source_file")
+
+
 def agg_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of each stage of the claim run, computed in one job."""
     run = ClaimRun(spark, data_dir)

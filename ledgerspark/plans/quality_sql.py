@@ -140,37 +140,40 @@ FROM ({NORMALIZED_CLAIMS_SQL}) n LEFT JOIN ({POLICYHOLDER_DIMENSION_SQL}) p USIN
 GROUP BY n.policyholder_id
 """
 
-_ARRIVAL_MONTH_CLAIMS_SQL = NORMALIZED_CLAIMS_SQL.replace(
-    "SELECT source_file, source_line,", "SELECT strftime(timezone('UTC', arrived_at), '%Y-%m') AS arrival_month,"
-)
-
-QUALITY_TREND_BY_ARRIVAL_MONTH_SQL = f"""
-WITH c AS ({_ARRIVAL_MONTH_CLAIMS_SQL}), p AS ({POLICYHOLDER_DIMENSION_SQL}),
+def _grouped_report(group_sql: str, group: str) -> str:
+    """The nine-rule report within each value of ``group_sql`` over normalised claims, named ``group``."""
+    claims = NORMALIZED_CLAIMS_SQL.replace("SELECT source_file, source_line,", f"SELECT {group_sql} AS {group},")
+    return f"""
+WITH c AS ({claims}), p AS ({POLICYHOLDER_DIMENSION_SQL}),
 j AS (SELECT c.*, p.region AS policyholder_region FROM c LEFT JOIN p USING (policyholder_id)),
 v AS (
-SELECT arrival_month, 'NOT_NULL_CLAIM_ID' AS rule_id, claim_id AS id FROM c WHERE claim_id IS NULL
-UNION ALL SELECT arrival_month, 'NOT_NULL_POLICYHOLDER_ID', claim_id FROM c WHERE policyholder_id IS NULL
-UNION ALL SELECT arrival_month, 'NOT_NULL_CLAIM_DATE', claim_id FROM c WHERE claim_date IS NULL
-UNION ALL SELECT arrival_month, 'NOT_NULL_CLAIM_AMOUNT', claim_id FROM c WHERE claim_amount IS NULL
-UNION ALL SELECT arrival_month, 'DOMAIN_REGION', claim_id FROM c WHERE {_BAD_REGION}
-UNION ALL SELECT arrival_month, 'VALID_AMOUNT_NON_NEGATIVE', claim_id FROM c WHERE claim_amount < 0
-UNION ALL SELECT arrival_month, 'CONSISTENCY_REGION_MATCH', claim_id FROM j
+SELECT {group}, 'NOT_NULL_CLAIM_ID' AS rule_id, claim_id AS id FROM c WHERE claim_id IS NULL
+UNION ALL SELECT {group}, 'NOT_NULL_POLICYHOLDER_ID', claim_id FROM c WHERE policyholder_id IS NULL
+UNION ALL SELECT {group}, 'NOT_NULL_CLAIM_DATE', claim_id FROM c WHERE claim_date IS NULL
+UNION ALL SELECT {group}, 'NOT_NULL_CLAIM_AMOUNT', claim_id FROM c WHERE claim_amount IS NULL
+UNION ALL SELECT {group}, 'DOMAIN_REGION', claim_id FROM c WHERE {_BAD_REGION}
+UNION ALL SELECT {group}, 'VALID_AMOUNT_NON_NEGATIVE', claim_id FROM c WHERE claim_amount < 0
+UNION ALL SELECT {group}, 'CONSISTENCY_REGION_MATCH', claim_id FROM j
   WHERE region IS NOT NULL AND policyholder_region IS NOT NULL AND region <> policyholder_region
-UNION ALL SELECT arrival_month, 'UNIQUENESS_CLAIM_ID', claim_id FROM c
-  GROUP BY arrival_month, claim_id HAVING count(*) > 1
-UNION ALL SELECT DISTINCT arrival_month, 'RI_CLAIMS_POLICYHOLDER', policyholder_id FROM c
+UNION ALL SELECT {group}, 'UNIQUENESS_CLAIM_ID', claim_id FROM c
+  GROUP BY {group}, claim_id HAVING count(*) > 1
+UNION ALL SELECT DISTINCT {group}, 'RI_CLAIMS_POLICYHOLDER', policyholder_id FROM c
   WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.policyholder_id = c.policyholder_id)
 ),
-m AS (SELECT arrival_month, count(*) AS rows FROM c GROUP BY arrival_month),
-n AS (SELECT arrival_month, rule_id, count(*) AS n FROM v GROUP BY arrival_month, rule_id),
-s AS (SELECT arrival_month, rule_id, list(id ORDER BY id) AS s FROM (
-        SELECT arrival_month, rule_id, id FROM (SELECT DISTINCT arrival_month, rule_id, id FROM v WHERE id IS NOT NULL)
-        QUALIFY row_number() OVER (PARTITION BY arrival_month, rule_id ORDER BY id) <= 10)
-      GROUP BY arrival_month, rule_id)
-SELECT m.arrival_month, t.rule_id, t.severity, m.rows, coalesce(n, 0) = 0 AS passed,
+m AS (SELECT {group}, count(*) AS rows FROM c GROUP BY {group}),
+n AS (SELECT {group}, rule_id, count(*) AS n FROM v GROUP BY {group}, rule_id),
+s AS (SELECT {group}, rule_id, list(id ORDER BY id) AS s FROM (
+        SELECT {group}, rule_id, id FROM (SELECT DISTINCT {group}, rule_id, id FROM v WHERE id IS NOT NULL)
+        QUALIFY row_number() OVER (PARTITION BY {group}, rule_id ORDER BY id) <= 10)
+      GROUP BY {group}, rule_id)
+SELECT m.{group}, t.rule_id, t.severity, m.rows, coalesce(n, 0) = 0 AS passed,
        CAST(coalesce(n, 0) AS BIGINT) AS failed_count, coalesce(s, []::VARCHAR[]) AS sample_ids
 FROM m CROSS JOIN {_CATALOGUE}
-LEFT JOIN n ON n.arrival_month = m.arrival_month AND n.rule_id = t.rule_id
-LEFT JOIN s ON s.arrival_month = m.arrival_month AND s.rule_id = t.rule_id
-ORDER BY m.arrival_month, t.ord
+LEFT JOIN n ON n.{group} = m.{group} AND n.rule_id = t.rule_id
+LEFT JOIN s ON s.{group} = m.{group} AND s.rule_id = t.rule_id
+ORDER BY m.{group}, t.ord
 """
+
+
+QUALITY_TREND_BY_ARRIVAL_MONTH_SQL = _grouped_report("strftime(timezone('UTC', arrived_at), '%Y-%m')", "arrival_month")
+QUALITY_BY_SOURCE_FILE_SQL = _grouped_report("source_file", "source_file")

@@ -37,6 +37,7 @@ CASES = [
     (quality.dq_consistency, quality_sql.REGION_MISMATCH_CLAIMS_SQL, False),
     (quality.dq_rules_by_month, quality_sql.RULE_FAILURES_BY_MONTH_SQL, False),
     (quality.dq_report_trend, quality_sql.QUALITY_TREND_BY_ARRIVAL_MONTH_SQL, True),
+    (quality.dq_report_by_file, quality_sql.QUALITY_BY_SOURCE_FILE_SQL, True),
     (quality.agg_rule_counts, quality_sql.STAGE_ROW_COUNTS_SQL, False),
     (quality.agg_distinct_keys, quality_sql.CLAIM_POLICYHOLDER_KEYS_SQL, False),
     (reports.policyholder_monthly_aggregates, reports_sql.MONTHLY_POLICYHOLDER_TOTALS_SQL, False),
