@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.derive import classify_prefix, currency_display, priority_flag, source_system_id
 from ledgerspark.functions.digest import hash_id, md4_hex_values
 from ledgerspark.functions.parse import amount_malformed, date_malformed, parse_amount, parse_date
-from ledgerspark.functions.text import normalize_region, region_outside_domain
+from ledgerspark.functions.text import normalize_region, region_group, region_outside_domain
 from ledgerspark.sources.landing import split_fields, unquote
 
 AMOUNTS = [
@@ -95,6 +95,13 @@ def test_region_normalisation(spark):
     assert all(r["same"] for r in twice.collect())
 
 
+def test_region_group(spark):
+    values = ["East", "EAST", "north", "West\t", "", "N/A", "Nörth", None]
+    df = spark.createDataFrame([(v,) for v in values], "region string")
+    got = [r["g"] for r in df.select(region_group("region").alias("g")).collect()]
+    assert got == ["EAST", "EAST", "NORTH", "UNASSIGNED", "UNASSIGNED", "UNASSIGNED", "UNASSIGNED", "UNASSIGNED"]
+
+
 def test_gold_derivations(spark):
     rows = [
         ("CL_472", Decimal("1500.75")),
