@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerspark.llm.encoding import TokenTable, byte_batches
 
@@ -210,4 +211,4 @@ def decode_texts(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
     kept = encoded.drop("text")
-    return kept.mapInArrow(decoded, kept.schema.add("text", "string"))
+    return kept.mapInArrow(decoded, StructType([*kept.schema, StructField("text", StringType())]))

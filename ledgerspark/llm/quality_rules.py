@@ -69,12 +69,12 @@ def _repeat_words(windows: Column) -> Column:
     )
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, with_rows: bool = False) -> DataFrame:
     """The measurements of every document: counts of words, characters, symbols, lines and repeats.
 
     Words are runs of characters other than ASCII white space.  A null text has
-    none.  Repeated rows and null ids are kept as they are; other columns are
-    ignored.
+    none.  Repeated rows and null ids are kept as they are.  ``with_rows`` adds
+    the whole input row as the struct ``row``; else other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     bare = F.translate(text, SPACE, "")
@@ -84,15 +84,16 @@ def measure(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)),
         lambda i: F.xxhash64(F.slice(F.col("words"), i, F.lit(WINDOW))),
     )
-    split = docs.select(
-        "doc_id",
+    own = ["doc_id", "row"] if with_rows else ["doc_id"]
+    split = docs.select("*", F.struct("*").alias("row")).select(
+        *own,
         words.alias("words"),
         lines.alias("lines"),
         F.length(bare).cast("long").alias("word_chars"),
         (F.length(bare) - F.length(F.translate(bare, SYMBOLS, ""))).cast("long").alias("n_symbols"),
     )
     hashed = split.select(
-        "doc_id",
+        *own,
         F.size("words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -101,16 +102,16 @@ def measure(docs: DataFrame) -> DataFrame:
         F.when(F.size("words") > WINDOW, hashes).alias("windows"),
     )
     repeats = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _repeat_words(F.col("windows"))).otherwise(0)
-    return hashed.select("doc_id", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", repeats.cast("long").alias("n_repeat_words"))
+    return hashed.select(*own, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", repeats.cast("long").alias("n_repeat_words"))
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
+def rule_ledger(docs: DataFrame, with_rows: bool = False) -> DataFrame:
     """The measurements of every document and ``failed``, with one bit per failed rule."""
     bits = [F.when(F.expr(condition), F.lit(1 << k)).otherwise(0) for k, condition in enumerate(RULES.values())]
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measure(docs).withColumn("failed", failed)
+    return measure(docs, with_rows).withColumn("failed", failed)
 
 
 def passes(policy: Policy) -> Column:
