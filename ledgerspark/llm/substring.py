@@ -9,7 +9,8 @@ last ``window - 1`` words.  A passage that documents share is a path of edges.
   kept as one row, so a text becomes a row per twenty or so words.
 * **Compaction.**  Paths meet at their anchor in a join.  If all documents with
   an anchor read the same words there, the path does not branch, and it is
-  compared as a whole.  Only where documents part are single windows compared.
+  compared as a whole.  Only where documents part are single windows compared,
+  once for each distinct path.
 * **Verification.**  The first document of a path is its source.  A path counts
   as repeated only if a second digest, taken from the bytes of its words, is
   the same at the source's coordinates.
@@ -36,6 +37,7 @@ from ledgerspark.session import run_dir
 WINDOW = 50
 ANCHOR_WORDS = 10
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+EDGES = "words long, place int, doc_id long, edge long"
 PATHS = "doc_id long, version long, start int, n int, anchor long, words long, bytes long"
 
 
@@ -148,12 +150,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, a
 
     def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, version, text, parts in zip(*batch.columns, strict=True):
+            for doc, text, parts in zip(*batch.columns, strict=True):
                 windows = sequence_hashes(word_hashes(text.as_py().split()), window).view(np.int64)
-                runs = parts.values.flatten()
-                at = np.concatenate([np.arange(a, a + n) for a, n in zip(*(c.to_numpy() for c in runs), strict=True)])
-                keys = [np.full(len(at), k.as_py()) for k in (doc, version)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, (*keys, at.astype(np.int32), windows[at]))), ["doc_id", "version", "start", "edge"])
+                start, n, path = (c.to_numpy() for c in parts.values.flatten())
+                place = np.concatenate([np.arange(k) for k in n])
+                at = np.repeat(start, n) + place
+                columns = np.repeat(path, n), place.astype(np.int32), np.full(len(at), doc.as_py()), windows[at]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["words", "place", "doc_id", "edge"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,18 +191,22 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, a
     shared = found.join(anchors.where("source.doc_id < last_doc").drop("last_doc"), "anchor")
     repeated = F.col("doc_id") > F.col("source.doc_id")
     whole = shared.where(~F.col("branches") & repeated & (F.col("bytes") == F.col("source.bytes")))
-    marks = whole.select(*key, run.alias("whole"), F.lit(None).cast("struct<start:int,n:int>").alias("part"))
-    marks = marks.union(shared.where("branches").select(*key, F.lit(None), run))
-    marks.groupBy(*key).agg(F.collect_list("whole").alias("whole"), F.collect_list("part").alias("parts")).write.parquet(f"{folder}/marks")
-    marked = spark.read.parquet(f"{folder}/marks")
-
-    parting = marked.where(F.size("parts") > 0).select(*key, "parts")
-    edges = texts.join(parting, key).mapInArrow(single_windows, "doc_id long, version long, start int, edge long")
-    edges.write.parquet(f"{folder}/edges")
-    edges = spark.read.schema("doc_id long, version long, start int, edge long").parquet(f"{folder}/edges")
-    first = edges.groupBy("edge").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
-    single = edges.join(first, "edge").where("doc_id > first_doc").select(*key, F.struct("start", F.lit(1).alias("n")).alias("run"))
-    runs = single.union(marked.select(*key, F.explode("whole")))
+    whole.select(*key, run.alias("run")).write.parquet(f"{folder}/whole")
+
+    # Each distinct path of a branching anchor is opened once, in its first document.
+    branching = shared.where("branches").select(*key, "start", "n", "words")
+    branching.write.parquet(f"{folder}/branching")
+    branching = spark.read.parquet(f"{folder}/branching")
+    opened = branching.groupBy("words").agg(F.min(F.struct(*key, "start", "n")).alias("at")).select("at.*", "words")
+    parts = opened.groupBy(*key).agg(F.collect_list(F.struct("start", "n", "words")).alias("parts"))
+    windows = texts.join(parts, key).select("doc_id", "text", "parts").mapInArrow(single_windows, EDGES)
+    windows.write.parquet(f"{folder}/edges")
+    edges = spark.read.schema(EDGES).parquet(f"{folder}/edges")
+    first = edges.groupBy("edge").agg(F.min("doc_id").alias("first_doc"))
+    readers = edges.join(first, "edge").groupBy("words").agg(F.collect_list(F.struct("place", "first_doc")).alias("first"))
+    single = branching.join(readers, "words").select(*key, "start", F.explode(F.filter("first", lambda f: f["first_doc"] < F.col("doc_id"))).alias("edge"))
+    runs = single.select(*key, F.struct((F.col("start") + F.col("edge.place")).alias("start"), F.lit(1).alias("n")).alias("run"))
+    runs = runs.union(spark.read.parquet(f"{folder}/whole"))
     repeats = runs.groupBy(*key).agg(F.collect_list("run").alias("repeats"))
     out = typed.join(repeats, key, "left").drop("version")
     schema = StructType([*out.drop("repeats").schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
