@@ -102,7 +102,9 @@ def measure(docs: DataFrame, with_rows: bool = False) -> DataFrame:
         F.when(F.size("words") > WINDOW, hashes).alias("windows"),
     )
     repeats = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _repeat_words(F.col("windows"))).otherwise(0)
-    return hashed.select(*own, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", repeats.cast("long").alias("n_repeat_words"))
+    measures = F.struct("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", repeats.cast("long").alias("n_repeat_words"))
+    # Spark moves no filter below a generator, so a filter on the measurements doesn't make it take them again.
+    return hashed.select(*own, F.inline(F.array(measures)))
 
 
 def rule_ledger(docs: DataFrame, with_rows: bool = False) -> DataFrame:
