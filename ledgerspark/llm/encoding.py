@@ -16,6 +16,7 @@ import numpy as np
 
 BATCH_BYTES = 4 << 20
 TABLE_WORDS = 400_000
+PUNCTUATION = ".,;:!?"
 
 
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -128,24 +129,67 @@ class WordEncoder:
         self.tokenizer.no_padding()
         special = [(t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.mark, self.mark_id = special[0] if special else ("", -1)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        alone = [e.ids for e in self.tokenizer.encode_batch_fast(["Ab,", "ab", ","], add_special_tokens=False)]
+        self.parts_words = alone[0] == alone[1] + alone[2]  # case is dropped, and punctuation is a word of its own
+        self.parts = TokenTable(self._encode_parts)
         self.table = TokenTable(self._encode_words)
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Encodes words in long strings, parted by a special token that none of them holds."""
-        ids, lengths = [], []
-        for group in byte_batches(words, len, 1 << 14):
-            texts = [w.decode("utf-8", "replace") for w in group]
-            joined = self.mark.join(texts)
-            if not self.mark or joined.count(self.mark) != len(texts) - 1:
-                found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                ids += [np.array(f, np.uint32) for f in found]
-                lengths.append(np.array([len(f) for f in found]))
-                continue
-            own = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-            marks = np.flatnonzero(own == self.mark_id)
-            ids.append(np.delete(own, marks))
-            lengths.append(np.diff(marks, prepend=-1, append=len(own)) - 1)
-        return np.concatenate(ids), np.concatenate(lengths)
+        """Encodes words by their parts: letters in lower case, and the punctuation after them."""
+        parts, counts = [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            letters = text.rstrip(PUNCTUATION)
+            if self.parts_words and letters.isalpha() and "\u03a3" not in letters:  # a final sigma has a lower case of its own
+                parts.append(letters.lower())
+                if len(letters) < len(text):
+                    parts.append(text[len(letters) :])
+                    counts.append(2)
+                    continue
+            else:
+                parts.append(text)
+            counts.append(1)
+        self.parts.make_room()
+        numbers = self.parts.look_up(parts)
+        self.parts.learn()
+        starts, lengths = self.parts.starts[numbers], self.parts.lengths[numbers]
+        first = np.cumsum(counts) - counts
+        return ragged_take(self.parts.ids, starts, lengths), np.add.reduceat(lengths, first)
+
+    def _encode_parts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encodes parts in long strings: letters parted by spaces, all else by a special token that none of them holds."""
+        ids, lengths, order = [], [], []
+        plain = np.fromiter(map(str.isalpha, texts), bool, len(texts)) & self.ends_word.any()
+        for letters in (True, False):
+            chosen = np.flatnonzero(plain == letters).tolist()
+            for group in byte_batches(((i, texts[i]) for i in chosen), lambda r: len(r[1]), 1 << 14):
+                order += [i for i, _ in group]
+                own = [text for _, text in group]
+                found = self._joined(own, letters)
+                if found is None:
+                    each = [e.ids for e in self.tokenizer.encode_batch_fast(own, add_special_tokens=False)]
+                    found = np.array([i for e in each for i in e], np.uint32), np.array([len(e) for e in each])
+                ids.append(found[0])
+                lengths.append(found[1])
+        counts = np.concatenate(lengths)
+        back = np.argsort(order)
+        return ragged_take(np.concatenate(ids), (np.cumsum(counts) - counts)[back], counts[back]), counts[back]
+
+    def _joined(self, texts: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of texts encoded as one string, or None if they can't be told apart in it."""
+        joined = (" " if letters else self.mark).join(texts)
+        own = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        if letters:
+            ends = np.flatnonzero(self.ends_word[own])
+            return (own, np.diff(ends, prepend=-1)) if len(ends) == len(texts) else None
+        marks = np.flatnonzero(own == self.mark_id)
+        if not self.mark or len(marks) != len(texts) - 1:
+            return None
+        return np.delete(own, marks), np.diff(marks, prepend=-1, append=len(own)) - 1
 
     def _numbers(self, texts: list[bytes]) -> list[np.ndarray]:
         self.table.make_room()
