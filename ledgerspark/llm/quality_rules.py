@@ -25,6 +25,7 @@ RULES = {
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 20 * n_words",
+    "stuttered_words": "10 * n_stutters > 3 * n_words",
 }
 BASE_RULES = ("few_words", "repeated_words")
 
@@ -99,10 +100,11 @@ def measure(docs: DataFrame, with_rows: bool = False) -> DataFrame:
         "n_symbols",
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.size(F.filter("words", lambda w, i: (i > 0) & (w == F.get("words", i - 1)))).cast("long").alias("n_stutters"),
         F.when(F.size("words") > WINDOW, hashes).alias("windows"),
     )
     repeats = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _repeat_words(F.col("windows"))).otherwise(0)
-    measures = F.struct("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", repeats.cast("long").alias("n_repeat_words"))
+    measures = F.struct("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stutters", repeats.cast("long").alias("n_repeat_words"))
     # Spark moves no filter below a generator, so a filter on the measurements doesn't make it take them again.
     return hashed.select(*own, F.inline(F.array(measures)))
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 FEATURES = 1 << 20
 FIT_ROWS = 6000
 RARE = 3  # features of fewer texts are left out
-CACHED_TOKENS = 500_000
+CACHED_TOKENS = 200_000
 WORD = re.compile(r"\w+")
 
 # Terms of one line can stand for each other in a sentence.
