@@ -13,10 +13,10 @@ from ledgerspark.config import AMOUNT_TYPE
 
 # Optional sign, ASCII digits with at most one point (digits on at least one
 # side), optional signed exponent.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Four digits, dash, two digits, dash, two digits; the calendar check follows.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd"
 
 

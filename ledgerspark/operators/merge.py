@@ -11,15 +11,16 @@ from ledgerspark.operators.history import same_values
 from ledgerspark.sinks.state import VersionedState
 
 
-def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: int | None = None) -> DataFrame:
+def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Merge normalised claim rows into the claim version state; returns the merged state.
 
     Only the hash buckets holding the batch's claim ids are read and rewritten:
     per touched claim the winner among its state row and its batch rows is
     chosen with the same total order as the batch clean-up, so applying the
-    same batch again changes nothing.  A batch id already committed is skipped.
+    same batch again changes nothing.  A batch id already committed is skipped; it must be unique among all
+    writers of the state.
     """
-    if batch_id is not None and batch_id in state.committed_batches():
+    if batch_id is not None and state.has_committed(batch_id):
         return state.read(CLEAN_CLAIMS_SCHEMA)
     rows = batch.select(*CLEAN_CLAIM_COLUMNS)
     touched = state.touched_buckets(rows.select("claim_id"))

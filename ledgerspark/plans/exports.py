@@ -23,9 +23,10 @@ from ledgerspark.sinks.files import (
     write_csv_dataset,
     write_table,
 )
-from ledgerspark.sources.tables import spread_small_scan, table_path
+from ledgerspark.sources.tables import table_path
 
 PARTITION = "claim_period"
+MAX_ROWS_PER_FILE = 1_000_000
 GOLD_DATA_COLUMNS = [c for c in GOLD_COLUMNS if c != PARTITION]
 
 # Fixed read schemas: business fields as text plus the load lineage the jobs order by.
@@ -61,25 +62,27 @@ def run_batch(
     gate: bool = True,
     single_file: bool = False,
     single_file_row_limit: int | None = None,
-    max_rows_per_file: int | None = None,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    mode: str = "overwrite",
 ) -> BatchRunResult:
     """Raw tables -> clean claims and dimension (written) -> report (written) -> gate -> gold (written).
 
     With ``gate`` on, a failed ERROR rule raises ``QualityGateError`` after the
-    report is written and before any gold is written.  Gold is written as CSV
-    partitioned by claim_period with overwrite, so a rerun replaces it.
+    report is written and before any gold is written.  Gold is written as
+    Parquet partitioned by claim_period, which keeps null and empty text apart.
+    A rerun replaces it; with ``mode`` "append" earlier gold stays and this
+    run's rows are added.
     """
-    claims_raw = spread_small_scan(spark.read.schema(CLAIMS_READ_SCHEMA).parquet(table_path(data_dir, "claim_records")))
-    ph_raw = spread_small_scan(
-        spark.read.schema(POLICYHOLDERS_READ_SCHEMA).parquet(table_path(data_dir, "policyholder_records"))
-    )
+    claims_raw = spark.read.schema(CLAIMS_READ_SCHEMA).parquet(table_path(data_dir, "claim_records"))
+    ph_raw = spark.read.schema(POLICYHOLDERS_READ_SCHEMA).parquet(table_path(data_dir, "policyholder_records"))
     clean = write_table(clean_claims(claims_raw), f"{output}/claims_clean")
     dim = write_table(policyholder_dimension(ph_raw), f"{output}/policyholders")
-    joined = left_enrich(clean, dim, with_match_flag=True)
+    joined = write_table(left_enrich(clean, dim, with_match_flag=True), f"{output}/joined")
     report = write_report(quality_report(spark, joined), f"{output}/dq_report")
     decision = enforce_gate(gate_decision(report), enabled=gate)
-    gold = gold_rows(joined)
-    written = write_csv_dataset(gold, f"{output}/gold", [PARTITION], "overwrite", max_rows_per_file)
+    gold = gold_rows(joined).hint("rebalance", PARTITION)
+    write_table(gold, f"{output}/gold", [PARTITION], mode, max_rows_per_file)
+    written = spark.read.schema(gold.schema).parquet(f"{output}/gold")
     if single_file:
         export_single_file(written.select(*GOLD_COLUMNS), f"{output}/gold_single", single_file_row_limit)
     return BatchRunResult(report, decision, written.select(*GOLD_COLUMNS))
@@ -95,7 +98,7 @@ def claims_batch_etl_gate_off(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_batch_etl(spark, data_dir, gate=False)
 
 
-def gold_partitioned_export(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1000) -> DataFrame:
+def gold_partitioned_export(spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Gold as header CSV, one folder per claim_period, bounded files; returns it read back."""
     gold = ClaimRun(spark, data_dir).gold()
     return write_csv_dataset(gold, f"{run_dir(spark, 'gold_export')}/gold", [PARTITION], "overwrite", max_rows_per_file)
@@ -104,15 +107,15 @@ def gold_partitioned_export(spark: SparkSession, data_dir: str, max_rows_per_fil
 REGION_FOLDER = "region_group"
 
 
-def gold_by_region_month_export(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1000) -> DataFrame:
+def gold_by_region_month_export(spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Gold as header CSV in one folder per region group and claim month, bounded files; read back.
 
     Folders are keyed by ``region_group`` (an allowed region in upper case,
     else UNASSIGNED), so a regional team reads only its own folders and the
     folder count stays five per month whatever region text arrives; the
     claim's own region text is kept unchanged inside the files.  Rows are
-    range-clustered by (group, month, claim_id), so the folders of a large
-    region are written by several tasks, each file at most
+    clustered by group and month, and the folders of a large region are
+    written by several tasks, each file at most
     ``max_rows_per_file`` rows.
     """
     gold = ClaimRun(spark, data_dir).gold()
@@ -158,7 +161,7 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_csv_dataset(batch, path, [PARTITION], "append")
 
 
-def compact_partitions(spark: SparkSession, data_dir: str, max_rows_per_file: int = 1000) -> DataFrame:
+def compact_partitions(spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Rewrite a many-file partitioned gold output into the fewest bounded files per folder.
 
     The source is the gold export written the fast way (every task writes its

@@ -95,7 +95,7 @@ def claims_upsert_merge(spark: SparkSession, data_dir: str, buckets: int = 64) -
     state = VersionedState(spark, f"{run_dir(spark, 'claim_state')}/state", "claim_id", buckets)
     state.commit(keep_latest_claims(normalize_claims(tables.claim_records(spark, data_dir))))
     landed = normalize_claims(landed_claim_rows(spark, data_dir))
-    return merge_claim_versions(state, landed, batch_id=0)
+    return merge_claim_versions(state, landed, batch_id="landed")
 
 
 __all__ = [

@@ -70,16 +70,16 @@ def write_csv_dataset(
 ) -> DataFrame:
     """Write header CSV partitioned by ``partition_by`` and return it read back.
 
-    With ``cluster`` rows are first range-partitioned by the partition columns
-    and the row key order, so each folder is written by few tasks and gets few
-    files while a hot month still spreads over several tasks;
+    With ``cluster`` rows are first brought together by the partition columns,
+    so each folder is written by few tasks and gets few files, while adaptive
+    execution splits a hot month over several tasks;
     ``max_records_per_file`` bounds each file.  Without it every task writes
     its own file per folder (fast, many small files; see ``compact_dataset``).
     ``dynamic`` with mode overwrite replaces only the folders the batch has
     rows for.
     """
     if cluster:
-        df = df.repartitionByRange(*partition_by, *[c for c in df.columns if c not in partition_by][:1])
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode(mode).options(**CSV_OPTIONS).partitionBy(*partition_by)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", int(max_records_per_file))

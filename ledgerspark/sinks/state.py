@@ -4,17 +4,19 @@ Rows are spread over ``buckets`` hash buckets of the key
 (``pmod(xxhash64(key), buckets)``), so a key never changes bucket and
 rewriting the touched buckets is complete.  Every commit writes the new rows
 of the touched buckets into a fresh version folder and then appends one small
-log entry per bucket ``(version, bucket, batch_id)``.  Readers take, per
+log entry per bucket ``(version, bucket, batch_id, buckets)``.  Readers take, per
 bucket, the newest logged version:
 
 * a crash while writing data leaves an unlogged folder that nobody reads, so
   the table stays at its last committed version (nothing is lost or doubled);
 * old versions are never modified, so a reader is never disturbed by a writer;
 * a batch id that is already logged is skipped, which makes replays of the
-  same micro-batch after a restart harmless.
+  same micro-batch after a restart harmless.  Batch ids name their stream, as
+  every stream counts its batches from 0;
+* the bucket count is logged too, and a table can't be opened with another one,
+  since a key's rows would then be sought in the wrong bucket.
 
-The log holds at most one row per bucket per commit, so what the driver reads
-from it is bounded by the bucket count, not by the data.
+The driver reads one row per bucket from the log, however many commits it holds.
 """
 
 from __future__ import annotations
@@ -22,13 +24,14 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 LOG_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
         StructField("bucket", LongType(), False),
-        StructField("batch_id", LongType(), True),
+        StructField("batch_id", StringType(), True),
+        StructField("buckets", LongType(), False),
     ]
 )
 BUCKET = "_bucket"
@@ -40,6 +43,9 @@ class VersionedState:
         self.root = root.rstrip("/")
         self.key = key
         self.buckets = buckets
+        stored = self.log().select("buckets").first()
+        if stored and stored["buckets"] != buckets:
+            raise ValueError(f"{self.root} has {stored['buckets']} buckets, not {buckets}")
 
     @property
     def log_path(self) -> str:
@@ -60,9 +66,8 @@ class VersionedState:
         lg = self.log()
         return lg.groupBy("bucket").agg(F.max("version").alias("version")).collect()
 
-    def committed_batches(self) -> set[int]:
-        rows = self.log().where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()
-        return {r["batch_id"] for r in rows}
+    def has_committed(self, batch_id: str) -> bool:
+        return self.log().where(F.col("batch_id") == batch_id).first() is not None
 
     def _next_version(self) -> int:
         row = self.log().agg(F.max("version").alias("v")).first()
@@ -83,7 +88,7 @@ class VersionedState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None, buckets: set[int] | None = None) -> int:
+    def commit(self, rows: DataFrame, batch_id: str | None = None, buckets: set[int] | None = None) -> int:
         """Write ``rows`` as the new content of every bucket they fall in; returns the version.
 
         Buckets without rows in ``rows`` keep their current version.  Callers
@@ -98,7 +103,7 @@ class VersionedState:
         if buckets is None:
             written = self.spark.read.parquet(target).select(BUCKET).distinct().collect()
             buckets = {int(r[BUCKET]) for r in written}
-        entries = [(version, b, batch_id) for b in sorted(buckets)]
+        entries = [(version, b, batch_id, self.buckets) for b in sorted(buckets)]
         if entries:
             self.spark.createDataFrame(entries, LOG_SCHEMA).repartition(1).write.mode("append").parquet(self.log_path)
         return version

@@ -20,8 +20,8 @@ from ledgerspark.functions.parse import amount_malformed, date_malformed
 
 # One CSV field: starts at the line start or after a comma; either a complete
 # double-quoted field (followed by a comma or the line end) or unquoted text.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-BLANK_PATTERN = r"^\s*$"
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+BLANK_PATTERN = r"^\s*\z"
 N_FIELDS = len(CLAIM_TEXT_FIELDS)
 
 HEADER, BLANK, ACCEPTED, REJECTED = "header", "blank", "accepted", "rejected"
@@ -29,7 +29,7 @@ HEADER, BLANK, ACCEPTED, REJECTED = "header", "blank", "accepted", "rejected"
 
 def strip_cr(c: str | Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, "\r$", "")
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:

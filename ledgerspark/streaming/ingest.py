@@ -4,8 +4,8 @@ A file stream over landed line files (one file per landed CSV) feeds
 ``foreachBatch``.  Each micro-batch parses its lines, quarantines rejected
 lines, and merges the accepted claim versions into the hash-bucketed
 :class:`VersionedState`, rewriting only the touched buckets.  The stream's
-checkpoint records which files were taken; the state log records which batch
-ids were committed, so a batch replayed after a crash is skipped or redone
+checkpoint records which files were taken; the state log records which batches
+of which stream were committed, so a batch replayed after a crash is skipped or redone
 with the same outcome.  The clean claim table is the state filtered to
 complete winners, so it is current after every batch.
 """
@@ -33,6 +33,11 @@ LANDING_LINES_SCHEMA = StructType(
 )
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of a checkpoint; a new checkpoint has a new one."""
+    return spark.read.schema("id string").json(f"{checkpoint}/metadata").first()["id"]
+
+
 def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Landed line files as a stream, oldest files first."""
     return (
@@ -47,12 +52,12 @@ def clean_view(state: VersionedState) -> DataFrame:
     return drop_incomplete(state.read(CLEAN_CLAIMS_SCHEMA), CRITICAL_CLAIM_COLUMNS)
 
 
-def ingest_batch(state: VersionedState, quarantine_dir: str, lines: DataFrame, batch_id: int) -> None:
+def ingest_batch(state: VersionedState, quarantine_dir: str, lines: DataFrame, stream: str, batch_id: int) -> None:
     """Parse one micro-batch of landed lines, quarantine rejects, merge accepted versions."""
     classified = classify_lines(lines)
-    rejected_lines(classified).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+    rejected_lines(classified).write.mode("overwrite").parquet(f"{quarantine_dir}/stream={stream}/batch={batch_id}")
     accepted = classified.where(F.col("kind") == ACCEPTED).select(*claim_fields(classified))
-    merge_claim_versions(state, normalize_claims(accepted), batch_id)
+    merge_claim_versions(state, normalize_claims(accepted), f"{stream}/{batch_id}")
 
 
 def run_incremental_ingest(
@@ -75,7 +80,7 @@ def run_incremental_ingest(
     def process(batch: DataFrame, batch_id: int) -> None:
         if max_batches is not None and seen["n"] >= max_batches:
             raise _StopIngest()
-        ingest_batch(state, quarantine_dir, batch, batch_id)
+        ingest_batch(state, quarantine_dir, batch, stream_id(spark, checkpoint), batch_id)
         seen["n"] += 1
 
     query = (

@@ -20,6 +20,7 @@ from ledgerspark.operators.dedup import asc_nulls_last, keep_latest_claims, keep
 from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.sinks.state import VersionedState
 from ledgerspark.sources.landing import classify_lines, file_quality
+from ledgerspark.streaming.ingest import stream_id
 
 BATCH = "_batch"
 
@@ -195,7 +196,8 @@ def run_monthly_aggregates(
     deltas = f"{out}/deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in state.committed_batches():
+        stream = stream_id(spark, checkpoint)
+        if state.has_committed(f"{stream}/{batch_id}"):
             return
         rows = normalize_claims(batch).select(*[f.name for f in CLEAN_CLAIMS_SCHEMA.fields])
         ids = rows.select("claim_id").distinct()
@@ -203,8 +205,8 @@ def run_monthly_aggregates(
         current = state.read(CLEAN_CLAIMS_SCHEMA, touched)
         old = current.join(ids, current["claim_id"].eqNullSafe(ids["claim_id"]), "left_semi")
         new = keep_latest_claims(old.unionByName(rows))
-        _write_batch(_contribution(old, -1).unionByName(_contribution(new, 1)), deltas, batch_id)
-        state.commit(keep_latest_claims(current.unionByName(rows)), batch_id, touched)
+        _write_batch(_contribution(old, -1).unionByName(_contribution(new, 1)), f"{deltas}/stream={stream}", batch_id)
+        state.commit(keep_latest_claims(current.unionByName(rows)), f"{stream}/{batch_id}", touched)
 
     run_batches(claim_stream, handle, checkpoint)
     d = spark.read.parquet(deltas)
@@ -213,12 +215,3 @@ def run_monthly_aggregates(
     )
     return totals.where(F.col("claim_count") > 0)
 
-
-__all__ = [
-    "run_arrival_quality",
-    "run_landing_quality",
-    "run_daily_watermarked",
-    "run_monthly_aggregates",
-    "latest_per_key",
-    "asc_nulls_last",
-]

@@ -13,7 +13,7 @@ from ledgerspark.operators.dedup import keep_latest_claims
 from ledgerspark.operators.merge import merge_claim_versions
 from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.operators.quality import QualityGateError
-from ledgerspark.plans import exports
+from ledgerspark.plans import claims, exports
 from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.stages import ClaimRun
 from ledgerspark.session import run_dir
@@ -94,7 +94,9 @@ def test_batch_run_gate(spark, sf_small):
     assert os.path.isdir(_local(f"{out}/dq_report"))
     second = exports.run_batch(spark, sf_small, out, gate=False).gold
     assert Counter(tuple(r) for r in second.collect()) == first
-    assert second.count() == ClaimRun(spark, sf_small).gold().count()
+    assert first == Counter(tuple(r) for r in claims.gold_enriched(spark, sf_small).select(*second.columns).collect())
+    added = exports.run_batch(spark, sf_small, out, gate=False, mode="append").gold
+    assert Counter(tuple(r) for r in added.collect()) == first + first
 
 
 def test_dynamic_overwrite_keeps_other_months(spark, sf_small):
@@ -106,19 +108,30 @@ def test_dynamic_overwrite_keeps_other_months(spark, sf_small):
     assert _same(out, expected.select(*out.columns))
 
 
+def test_state_takes_the_same_batch_number_of_two_streams(spark, sf_small):
+    root = run_dir(spark, "test_state_streams")
+    state = VersionedState(spark, root, "claim_id", buckets=4)
+    rows = keep_latest_claims(normalize_claims(tables.claim_records(spark, sf_small)).where("claim_id IS NOT NULL")).orderBy("claim_id").limit(2)
+    first, second = (spark.createDataFrame([r], rows.schema) for r in rows.collect())
+    merge_claim_versions(state, first, "a/0")
+    assert _same(merge_claim_versions(state, second, "b/0"), first.union(second))
+    with pytest.raises(ValueError, match="4 buckets"):
+        VersionedState(spark, root, "claim_id", buckets=8)
+
+
 def test_state_merge_is_idempotent_and_ignores_torn_writes(spark, sf_small):
     root = run_dir(spark, "test_state")
     state = VersionedState(spark, root, "claim_id", buckets=8)
     state.commit(keep_latest_claims(normalize_claims(tables.claim_records(spark, sf_small))))
     landed = normalize_claims(landed_claim_rows(spark, sf_small))
-    once = merge_claim_versions(state, landed, batch_id=0)
+    once = merge_claim_versions(state, landed, batch_id="a/0")
     expected = keep_latest_claims(
         normalize_claims(tables.claim_records(spark, sf_small)).unionByName(landed)
     )
     assert _same(once, expected)
     # Same batch id again: skipped.  Same rows under a new id: no change.
-    assert _same(merge_claim_versions(state, landed, batch_id=0), expected)
-    assert _same(merge_claim_versions(state, landed, batch_id=1), expected)
+    assert _same(merge_claim_versions(state, landed, batch_id="a/0"), expected)
+    assert _same(merge_claim_versions(state, landed, batch_id="a/1"), expected)
     # Made-up torn write: data of a next version without a log entry is never read.
     expected.withColumn("claim_amount", F.col("claim_amount") * 3).write.parquet(f"{root}/v=999/_bucket=0")
     assert _same(state.read(CLEAN_CLAIMS_SCHEMA), expected)

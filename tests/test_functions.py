@@ -12,7 +12,7 @@ from ledgerspark.functions.derive import classify_prefix, currency_display, prio
 from ledgerspark.functions.digest import hash_id, md4_hex_values
 from ledgerspark.functions.parse import amount_malformed, date_malformed, parse_amount, parse_date
 from ledgerspark.functions.text import normalize_region, region_group, region_outside_domain
-from ledgerspark.sources.landing import split_fields, unquote
+from ledgerspark.sources.landing import split_fields, strip_cr, unquote
 
 AMOUNTS = [
     ("1500.75", Decimal("1500.75"), False),
@@ -184,3 +184,14 @@ def test_unquote_empty_is_null(spark):
     df = spark.createDataFrame([('""',), ("",), ('"a""b"',), ("plain",)], "f string")
     got = [r[0] for r in df.select(unquote(F.col("f"))).collect()]
     assert got == [None, None, 'a"b', "plain"]
+
+
+def test_line_breaks_are_no_part_of_values(spark):
+    row = spark.createDataFrame([("12\n", "2024-01-02\n", "a\r\r")], "a string, d string, line string")
+    assert tuple(row.select(parse_amount("a"), parse_date("d"), strip_cr("line")).first()) == (None, None, "a\r")
+
+
+def test_very_long_quoted_field(spark):
+    long = "x" * 50_000 + '""' + "y," * 25_000
+    fields = spark.createDataFrame([(f'1,"{long}",z',)], "line string").select(split_fields(F.col("line")).alias("f")).first()["f"]
+    assert fields == ["1", f'"{long}"', "z"]

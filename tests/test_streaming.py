@@ -57,7 +57,9 @@ def test_incremental_ingest_restart_equals_batch(spark):
     state.commit(keep_latest_claims(normalize_claims(raw)))
     args = (spark, f"{base}/landing", state, f"{base}/ckpt", f"{base}/quarantine")
     run_incremental_ingest(*args, max_files_per_trigger=1, max_batches=1)
-    result = run_incremental_ingest(*args, max_files_per_trigger=1)
+    run_incremental_ingest(*args, max_files_per_trigger=1)
+    # A lost checkpoint starts over with batch 0; nothing is skipped or doubled.
+    result = run_incremental_ingest(spark, f"{base}/landing", state, f"{base}/other", f"{base}/quarantine")
     landed = accepted_rows(classify_lines(lines)).drop("file_name", "line_no")
     expected = clean_claims(raw.select(*landed.columns).unionByName(landed))
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
