@@ -28,6 +28,9 @@ from ledgerspark.llm.encoding import TokenTable, byte_batches
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+KNOWN = 150_000  # words, and pieces, that a worker remembers; two workers share each core of an executor
+
+
 def byte_symbols() -> list[str]:
     """The character that stands for each byte: itself if it is printable, else the next one from U+0100 on."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -103,8 +106,8 @@ class PairIndexCodec:
         self.special = regex.compile(special)
         self.split = regex.compile(SPLIT)
         self.joins_space = regex.compile(rf"$|\s|{special}")
-        self.words = TokenTable(self._encode_words)
-        self.pieces = TokenTable(self._encode_pieces)
+        self.words = TokenTable(self._encode_words, KNOWN)
+        self.pieces = TokenTable(self._encode_pieces, KNOWN)
         self.uncut = bytearray()
 
     def _encode_words(self, words: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +186,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+            rows = zip(batch.column(0).to_pylist(), (t.as_py() for t in batch.column(1)), strict=True)
             for group in byte_batches(rows, lambda r: len(r[1])):
                 ids, counts = codec(vocabulary_path).encode([text for _, text in group])
                 data, ends = ids.astype("<u4"), np.cumsum(counts)
