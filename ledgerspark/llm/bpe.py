@@ -27,7 +27,7 @@ from ledgerspark.llm.encoding import TokenTable, byte_batches
 # The public split pattern of byte-level BPE vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-
+GROUP_BYTES = 1 << 19  # of text encoded together; the index of their new words takes a few hundred times a word's length
 KNOWN = 150_000  # words, and pieces, that a worker remembers; two workers share each core of an executor
 
 
@@ -187,7 +187,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column(0).to_pylist(), (t.as_py() for t in batch.column(1)), strict=True)
-            for group in byte_batches(rows, lambda r: len(r[1])):
+            for group in byte_batches(rows, lambda r: len(r[1]), GROUP_BYTES):
                 ids, counts = codec(vocabulary_path).encode([text for _, text in group])
                 data, ends = ids.astype("<u4"), np.cumsum(counts)
                 own = [data[a:b].tobytes() for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
