@@ -74,18 +74,42 @@ def claim_version_sort() -> list[Column]:
     ]
 
 
+def claim_version() -> Column:
+    """A claim row as a struct whose minimum is the version that ``keep_latest_claims`` keeps."""
+    order = desc_nulls_last_date("claim_date") + desc_nulls_last_number("claim_amount")
+    for c in ("policyholder_id", "region", "claim_priority", "claim_type"):
+        order += asc_nulls_last(c)
+    return F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *CLEAN_CLAIM_COLUMNS[1:])
+
+
+def winner_changes(rows: DataFrame, step: str) -> DataFrame:
+    """Per claim_id and value of ``step``, the version that stood before that step and the one after it.
+
+    Null steps come first.  Each step's rows are reduced to one version before
+    the window, so a claim costs at most one row per step, however often it was sent.
+    """
+    own = rows.groupBy("claim_id", step).agg(F.min(claim_version()).alias("own"))
+    w = Window.partitionBy("claim_id").orderBy(step)
+    return own.select(
+        "claim_id",
+        step,
+        F.min("own").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.min("own").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("after"),
+    )
+
+
 def keep_latest_claims(df: DataFrame) -> DataFrame:
     """One row per claim_id (null ids form one group) in clean-claim column order."""
     return keep_top_by(df.select(*CLEAN_CLAIM_COLUMNS), ["claim_id"], claim_version_sort())
 
 
-def keep_latest_extract(df: DataFrame, key: str = "policyholder_id") -> DataFrame:
-    """Per key, the row of the latest extracted_at, then the lowest source_line."""
-    order = (
-        desc_nulls_last_timestamp("extracted_at")
-        + asc_nulls_last("source_line")
-        + asc_nulls_last("source_file")
-    )
+def keep_latest_extract(
+    df: DataFrame, key: str = "policyholder_id", tie_break: tuple[str, ...] = ("source_line", "source_file")
+) -> DataFrame:
+    """Per key, the row of the latest extracted_at, then the smallest ``tie_break`` columns."""
+    order = desc_nulls_last_timestamp("extracted_at")
+    for c in tie_break:
+        order += asc_nulls_last(c)
     return keep_min_by(df, [key], order, ["policyholder_name", "region"])
 
 

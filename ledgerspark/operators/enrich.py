@@ -40,6 +40,16 @@ def _dimension_side(dim: DataFrame, broadcast: str) -> DataFrame:
     return right
 
 
+def match_policyholders(rows: DataFrame, dim: DataFrame, broadcast: str = "auto") -> DataFrame:
+    """Any rows with a policyholder_id plus policyholder_name, policyholder_region and ``_matched``.
+
+    For totals per policyholder: aggregate the claims first and match the
+    totals, so that a fleet account's claims never meet in one join task.
+    """
+    joined = rows.join(_dimension_side(dim, broadcast), "policyholder_id", "left")
+    return joined.withColumn(MATCHED, F.coalesce(F.col(MATCHED), F.lit(False)))
+
+
 def left_enrich(
     claims: DataFrame,
     dim: DataFrame,

@@ -219,6 +219,44 @@ def quality_report(spark: SparkSession, joined: DataFrame, allowed=ALLOWED_REGIO
     return report_from_units(spark, violation_units(joined, allowed), rule_catalogue(allowed))
 
 
+def tolerated_report(joined: DataFrame, tolerances: dict[str, float], allowed=ALLOWED_REGIONS) -> DataFrame:
+    """Per rule, the share of what it checks that fails, and whether that is within its tolerance.
+
+    ``tolerances`` maps rule ids to shares from 0 to 1; rules not named
+    tolerate nothing.  Uniqueness checks distinct claim ids and referential
+    integrity distinct policyholder ids (null is one value), the others rows.
+    """
+    rules = rule_catalogue(allowed)
+    unknown = set(tolerances) - {r.rule_id for r in rules}
+    if unknown:
+        raise ValueError(f"no such rules: {sorted(unknown)}")
+    if not all(0 <= t <= 1 for t in tolerances.values()):
+        raise ValueError("tolerances must lie between 0 and 1")
+    units = {UNIQUENESS.rule_id: "claim_ids", REFERENTIAL.rule_id: "policyholder_ids"}
+    checked = joined.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct("claim_id")).alias("claim_ids"),
+        F.count_distinct(F.struct("policyholder_id")).alias("policyholder_ids"),
+    )
+    entries = [
+        F.struct(
+            F.lit(r.rule_id).alias("rule_id"),
+            F.lit(r.severity).alias("severity"),
+            F.lit(float(tolerances.get(r.rule_id, 0))).alias("tolerance"),
+            F.col(units.get(r.rule_id, "rows")).alias("checked_count"),
+        )
+        for r in rules
+    ]
+    failed = violation_units(joined, allowed).groupBy("rule_id").agg(F.sum("weight").alias("failed_count"))
+    report = checked.select(F.inline(F.array(*entries))).join(failed, "rule_id", "left")
+    report = report.withColumn("failed_count", F.coalesce("failed_count", F.lit(0)).cast("bigint"))
+    share = F.when(F.col("checked_count") == 0, F.lit(0.0)).otherwise(F.try_divide("failed_count", "checked_count"))
+    return report.withColumn("failed_share", share).select(
+        "rule_id", "severity", "tolerance", "checked_count", "failed_count", "failed_share",
+        (F.col("failed_share") <= F.col("tolerance")).alias("passed"),
+    )
+
+
 def summarize(report: DataFrame) -> DataFrame:
     """total_rules, errors (failed ERROR rules), warnings (failed WARNING rules)."""
     failed = ~F.col("passed")

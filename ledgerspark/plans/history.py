@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.config import CLEAN_CLAIM_COLUMNS
-from ledgerspark.operators.dedup import keep_latest_claims, keep_latest_extract
+from ledgerspark.config import CLEAN_CLAIM_COLUMNS, CRITICAL_CLAIM_COLUMNS
+from ledgerspark.operators.dedup import drop_incomplete, keep_latest_claims, keep_latest_extract, winner_changes
 from ledgerspark.operators.history import attribute_history, changed_months
 from ledgerspark.operators.merge import merge_claim_versions, upsert_dimension
 from ledgerspark.operators.normalize import normalize_claims, normalize_policyholders
@@ -29,16 +29,20 @@ def _cleaned_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_policyholders(raw, keep=("source_file", "source_line", "extracted_at"))
 
 
-def policyholder_region_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versioned policyholder dimension (valid_from / valid_to / is_current), written as a table."""
-    history = attribute_history(
+def policyholder_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per period in which a policyholder's name and region stayed the same."""
+    return attribute_history(
         _cleaned_extract_rows(spark, data_dir),
         key="policyholder_id",
         time_col="extracted_at",
         attrs=["policyholder_name", "region"],
         tie_break=["source_line", "source_file"],
     )
-    return write_table(history, f"{run_dir(spark, 'policyholder_history')}/history")
+
+
+def policyholder_region_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versioned policyholder dimension (valid_from / valid_to / is_current), written as a table."""
+    return write_table(policyholder_versions(spark, data_dir), f"{run_dir(spark, 'policyholder_history')}/history")
 
 
 def policyholder_upsert_merge(
@@ -82,10 +86,16 @@ def policyholder_dimension_as_of(
 
 
 def late_affected_months(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Claim months whose clean claims changed because of rows that arrived after ``cutoff``."""
-    raw = tables.claim_records(spark, data_dir)
-    old = claims_as_of(raw, cutoff)
-    new = clean_claims(raw)
+    """Claim months whose clean claims changed because of rows that arrived after ``cutoff``.
+
+    Only claims with a later row can change, so only they are compared.
+    """
+    late = F.coalesce(F.col("arrived_at") > F.lit(cutoff), F.lit(True))
+    rows = normalize_claims(tables.claim_records(spark, data_dir).withColumn("late", late), keep=("late",))
+    changes = winner_changes(rows, "late").where("late")
+    old, new = (
+        drop_incomplete(changes.select("claim_id", f"{side}.*"), CRITICAL_CLAIM_COLUMNS) for side in ("before", "after")
+    )
     compare = [c for c in CLEAN_CLAIM_COLUMNS if c != "claim_id"]
     return changed_months(old, new, "claim_id", "claim_date", compare)
 
@@ -97,13 +107,3 @@ def claims_upsert_merge(spark: SparkSession, data_dir: str, buckets: int = 64) -
     landed = normalize_claims(landed_claim_rows(spark, data_dir))
     return merge_claim_versions(state, landed, batch_id="landed")
 
-
-__all__ = [
-    "policyholder_region_history",
-    "policyholder_upsert_merge",
-    "claims_as_of_snapshot",
-    "late_affected_months",
-    "claims_upsert_merge",
-    "policyholder_dimension",
-    "policyholder_dimension_as_of",
-]

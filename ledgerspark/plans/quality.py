@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.config import SEVERITY_ERROR, SEVERITY_WARNING
+from ledgerspark.config import CRITICAL_CLAIM_COLUMNS, SEVERITY_ERROR, SEVERITY_WARNING
 from ledgerspark.functions.parse import utc_date, year_month
-from ledgerspark.functions.text import region_outside_domain
-from ledgerspark.operators.enrich import MATCHED, left_enrich, missing_policyholder
+from ledgerspark.functions.text import region_outside_domain, trim_spaces
+from ledgerspark.operators.dedup import claim_version
+from ledgerspark.operators.enrich import left_enrich, missing_policyholder
 from ledgerspark.operators.quality import (
     enforce_gate,
     gate_decision,
@@ -17,6 +18,7 @@ from ledgerspark.operators.quality import (
     rule_catalogue,
     rules_by_month,
     summarize,
+    tolerated_report,
     violations,
 )
 from ledgerspark.plans.stages import ClaimRun, normalized_claims
@@ -120,8 +122,8 @@ def dq_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policyholder ids named by clean claims but absent from the dimension, with claim counts."""
     run = ClaimRun(spark, data_dir)
-    orphans = missing_policyholder(run.clean(), run.dimension(), run.broadcast)
-    return orphans.groupBy("policyholder_id").agg(F.count(F.lit(1)).alias("claim_count"))
+    counts = run.clean().groupBy("policyholder_id").agg(F.count(F.lit(1)).alias("claim_count"))
+    return missing_policyholder(counts, run.dimension(), run.broadcast)
 
 
 def dq_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,31 +167,43 @@ def dq_report_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of each stage of the claim run, computed in one job."""
+    """Row counts of each stage of the claim run, from one scan of each table.
+
+    Claims are reduced to their winning version and then to counts per
+    policyholder id, which meet the extract rows of the same id.
+    """
     run = ClaimRun(spark, data_dir)
-    latest = run.latest()
-    complete = F.col("claim_id").isNotNull() & F.col("policyholder_id").isNotNull()
-    complete = complete & F.col("claim_date").isNotNull() & F.col("claim_amount").isNotNull()
-    j = run.joined(with_match_flag=True)
-    parts = [
-        run.claim_records().agg(F.count(F.lit(1)).alias("raw_claims")),
-        run.policyholder_records().agg(F.count(F.lit(1)).alias("raw_policyholders")),
-        run.dimension().agg(F.count(F.lit(1)).alias("clean_policyholders")),
-        latest.agg(F.count(F.lit(1)).alias("deduplicated"), F.count_if(complete).alias("clean_claims")),
-        j.agg(
-            F.count(F.lit(1)).alias("joined"),
-            F.count_if(~F.col(MATCHED)).alias("unmatched"),
-            F.count(F.lit(1)).alias("gold"),
-        ),
-    ]
-    frames = []
-    for p in parts:
-        pairs = F.array(*[F.struct(F.lit(c).alias("stage"), F.col(c).cast("bigint").alias("row_count")) for c in p.columns])
-        frames.append(p.select(F.inline(pairs)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    versions = run.normalized().groupBy("claim_id").agg(F.count(F.lit(1)).alias("rows"), F.min(claim_version()).alias("v"))
+    complete = F.col("claim_id").isNotNull()
+    for c in CRITICAL_CLAIM_COLUMNS[1:]:
+        complete = complete & F.col(f"v.{c}").isNotNull()
+    claims = versions.groupBy("v.policyholder_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("latest"), F.count_if(complete).alias("clean")
+    )
+    extracts = run.policyholder_records().groupBy(trim_spaces("policyholder_id").alias("policyholder_id")).agg(
+        F.count(F.lit(1)).alias("extracts")
+    )
+    known = F.coalesce(F.col("extracts").isNotNull() & (F.col("policyholder_id") != ""), F.lit(False))
+    stages = {
+        "raw_claims": F.sum("rows"),
+        "raw_policyholders": F.sum("extracts"),
+        "clean_policyholders": F.count_if(known),
+        "deduplicated": F.sum("latest"),
+        "clean_claims": F.sum("clean"),
+        "joined": F.sum("clean"),
+        "unmatched": F.sum(F.when(~known, F.col("clean"))),
+        "gold": F.sum("clean"),
+    }
+    counts = claims.join(extracts, "policyholder_id", "full").agg(*[c.alias(name) for name, c in stages.items()])
+    pairs = [F.struct(F.lit(name).alias("stage"), F.coalesce(name, F.lit(0)).alias("row_count")) for name in stages]
+    return counts.select(F.inline(F.array(*pairs)))
+
+
+def dq_rule_tolerance(spark: SparkSession, data_dir: str, tolerances: dict[str, float] | None = None) -> DataFrame:
+    """The nine rules, each passing while its failed share is at most its tolerance (2 % by default)."""
+    if tolerances is None:
+        tolerances = {r.rule_id: 0.02 for r in rule_catalogue()}
+    return tolerated_report(_clean_join(ClaimRun(spark, data_dir)), tolerances)
 
 
 def agg_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:

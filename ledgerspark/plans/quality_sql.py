@@ -177,3 +177,18 @@ ORDER BY m.{group}, t.ord
 
 QUALITY_TREND_BY_ARRIVAL_MONTH_SQL = _grouped_report("strftime(timezone('UTC', arrived_at), '%Y-%m')", "arrival_month")
 QUALITY_BY_SOURCE_FILE_SQL = _grouped_report("source_file", "source_file")
+
+# Each rule tolerates two failures in a hundred.
+TOLERATED_RULES_SQL = f"""
+WITH j AS ({JOINED_CLAIMS_SQL}),
+n AS (SELECT count(*) AS all_rows, count(DISTINCT policyholder_id) + CAST(count(*) > count(policyholder_id) AS INT) AS holders,
+             count(DISTINCT claim_id) + CAST(count(*) > count(claim_id) AS INT) AS claims FROM j),
+r AS (
+  SELECT rule_id, severity, CAST(0.02 AS DOUBLE) AS tolerance,
+         CAST(CASE rule_id WHEN 'UNIQUENESS_CLAIM_ID' THEN claims WHEN 'RI_CLAIMS_POLICYHOLDER' THEN holders ELSE all_rows END AS BIGINT)
+           AS checked_count, failed_count
+  FROM ({QUALITY_REPORT_SQL}) q, n)
+SELECT *, CASE WHEN checked_count = 0 THEN 0 ELSE failed_count / checked_count END AS failed_share,
+       CASE WHEN checked_count = 0 THEN true ELSE failed_count / checked_count <= tolerance END AS passed
+FROM r
+"""

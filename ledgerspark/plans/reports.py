@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.config import TOTAL_TYPE, URGENT_THRESHOLD
 from ledgerspark.functions.derive import classify_prefix, is_urgent, priority_flag, source_system_id
 from ledgerspark.functions.parse import amount_malformed, parse_amount, parse_date, utc_date, year_month
 from ledgerspark.functions.text import normalize_region, region_allowed
-from ledgerspark.operators.enrich import MATCHED
+from ledgerspark.operators.enrich import MATCHED, match_policyholders
 from ledgerspark.plans.stages import ClaimRun
 from ledgerspark.sources import tables
 
@@ -123,31 +123,48 @@ def policyholder_cumulative_amount(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def _region_totals(run: ClaimRun) -> DataFrame:
+    """Clean claims per (policyholder_id, region) with the policyholder's home region."""
+    totals = run.clean().groupBy("policyholder_id", "region").agg(
+        F.count(F.lit(1)).alias("claims"),
+        _total("claim_amount").alias("amount"),
+        F.max("claim_amount").alias("largest"),
+        F.min("claim_date").alias("first_date"),
+        F.max("claim_date").alias("last_date"),
+    )
+    return match_policyholders(totals, run.dimension(), run.broadcast)
+
+
+def _claims_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("claims"))), F.lit(0))
+
+
+def _regions_differ() -> Column:
+    return F.col("region") != F.col("policyholder_region")
+
+
 def policyholder_claim_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim policyholder id: counts, amounts, date span, regions used, mismatches, known."""
-    j = ClaimRun(spark, data_dir).joined(with_match_flag=True)
-    return j.groupBy("policyholder_id").agg(
-        F.count(F.lit(1)).alias("claim_count"),
-        _total("claim_amount").alias("total_amount"),
-        F.max("claim_amount").alias("max_amount"),
-        F.min("claim_date").alias("first_claim_date"),
-        F.max("claim_date").alias("last_claim_date"),
-        F.count_distinct("region").alias("region_count"),
-        F.count_if(~F.col("region_matches_policyholder")).alias("mismatched_claims"),
+    return _region_totals(ClaimRun(spark, data_dir)).groupBy("policyholder_id").agg(
+        F.sum("claims").alias("claim_count"),
+        _total("amount").alias("total_amount"),
+        F.max("largest").alias("max_amount"),
+        F.min("first_date").alias("first_claim_date"),
+        F.max("last_date").alias("last_claim_date"),
+        F.count("region").alias("region_count"),
+        _claims_where(_regions_differ()).alias("mismatched_claims"),
         F.max(MATCHED).alias("known"),
     )
 
 
 def top_policyholders_by_amount(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` policyholders with the largest total clean claim amount (top-k, not a full sort)."""
-    j = ClaimRun(spark, data_dir).joined()
-    totals = j.groupBy("policyholder_id").agg(
-        F.max("policyholder_name").alias("policyholder_name"),
-        _total("claim_amount").alias("total_amount"),
-        F.count(F.lit(1)).alias("claim_count"),
+    run = ClaimRun(spark, data_dir)
+    totals = run.clean().groupBy("policyholder_id").agg(
+        _total("claim_amount").alias("total_amount"), F.count(F.lit(1)).alias("claim_count")
     )
     order = [F.col("total_amount").desc(), F.col("policyholder_id").asc_nulls_last()]
-    top = totals.orderBy(*order).limit(k)
+    top = match_policyholders(totals.orderBy(*order).limit(k), run.dimension(), run.broadcast)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "policyholder_id",
@@ -159,13 +176,11 @@ def top_policyholders_by_amount(spark: SparkSession, data_dir: str, k: int = 10)
 
 def policyholder_mismatch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per matched policyholder: claims, region mismatches and unknown comparisons."""
-    j = ClaimRun(spark, data_dir).joined(with_match_flag=True).where(F.col(MATCHED))
-    flag = F.col("region_matches_policyholder")
-    return j.groupBy("policyholder_id").agg(
+    return _region_totals(ClaimRun(spark, data_dir)).where(F.col(MATCHED)).groupBy("policyholder_id").agg(
         F.max("policyholder_region").alias("policyholder_region"),
-        F.count(F.lit(1)).alias("claim_count"),
-        F.count_if(~flag).alias("mismatch_count"),
-        F.count_if(flag.isNull()).alias("unknown_count"),
+        F.sum("claims").alias("claim_count"),
+        _claims_where(_regions_differ()).alias("mismatch_count"),
+        _claims_where(_regions_differ().isNull()).alias("unknown_count"),
     )
 
 

@@ -36,10 +36,10 @@ def clean_claims(raw: DataFrame) -> DataFrame:
     return drop_incomplete(latest_claims(raw), CRITICAL_CLAIM_COLUMNS)
 
 
-def policyholder_dimension(raw: DataFrame) -> DataFrame:
+def policyholder_dimension(raw: DataFrame, tie_break: tuple[str, ...] = ("source_line", "source_file")) -> DataFrame:
     """One cleaned row per policyholder id from the latest extract that has it."""
     cleaned = normalize_policyholders(raw, keep=("source_file", "source_line", "extracted_at"))
-    return keep_latest_extract(cleaned)
+    return keep_latest_extract(cleaned, tie_break=tie_break)
 
 
 class ClaimRun:
