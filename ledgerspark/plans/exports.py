@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerspark.config import CLAIM_TEXT_FIELDS, GOLD_COLUMNS, POLICYHOLDER_TEXT_FIELDS
+from ledgerspark.functions.parse import amount_malformed, date_malformed
 from ledgerspark.functions.text import region_group
 from ledgerspark.operators.enrich import gold_rows, left_enrich, typed_gold_rows
 from ledgerspark.operators.quality import enforce_gate, gate_decision, quality_report
@@ -23,7 +24,8 @@ from ledgerspark.sinks.files import (
     write_csv_dataset,
     write_table,
 )
-from ledgerspark.sources.tables import table_path
+from ledgerspark.sources.landing import ACCEPTED, REJECTED, classify_lines
+from ledgerspark.sources.tables import read_table, table_path
 
 PARTITION = "claim_period"
 MAX_ROWS_PER_FILE = 1_000_000
@@ -55,28 +57,54 @@ class BatchRunResult:
     gold: DataFrame | None
 
 
-def run_batch(
-    spark: SparkSession,
-    data_dir: str,
+class MalformedValueError(ValueError):
+    """Raised when a run that allows no malformed text meets a malformed amount or date."""
+
+
+def refuse_malformed(claims: DataFrame) -> None:
+    """Raise ``MalformedValueError`` if any raw claim row has an amount or date that does not parse."""
+    bad = claims.where(amount_malformed("claim_amount") | date_malformed("claim_date"))
+    row = bad.select("source_file", "source_line", "claim_amount", "claim_date").first()
+    if row:
+        raise MalformedValueError(
+            f"{row['source_file']}, line {row['source_line']}: amount {row['claim_amount']!r}, date {row['claim_date']!r}"
+        )
+
+
+def run_batch(spark: SparkSession, data_dir: str, output: str, **options) -> BatchRunResult:
+    """The batch run over the raw tables of ``data_dir``; options as in ``run_batch_rows``."""
+    claims_raw = spark.read.schema(CLAIMS_READ_SCHEMA).parquet(table_path(data_dir, "claim_records"))
+    ph_raw = spark.read.schema(POLICYHOLDERS_READ_SCHEMA).parquet(table_path(data_dir, "policyholder_records"))
+    return run_batch_rows(claims_raw, policyholder_dimension(ph_raw), output, **options)
+
+
+def run_batch_rows(
+    claims_raw: DataFrame,
+    dimension: DataFrame,
     output: str,
     gate: bool = True,
     single_file: bool = False,
     single_file_row_limit: int | None = None,
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
     mode: str = "overwrite",
+    on_malformed: str = "reject",
 ) -> BatchRunResult:
-    """Raw tables -> clean claims and dimension (written) -> report (written) -> gate -> gold (written).
+    """Raw claims -> clean claims and dimension (written) -> report (written) -> gate -> gold (written).
 
-    With ``gate`` on, a failed ERROR rule raises ``QualityGateError`` after the
+    A malformed amount or date counts as missing; with ``on_malformed``
+    "fail" it ends the run before anything is written.  With ``gate`` on, a failed ERROR rule raises ``QualityGateError`` after the
     report is written and before any gold is written.  Gold is written as
     Parquet partitioned by claim_period, which keeps null and empty text apart.
     A rerun replaces it; with ``mode`` "append" earlier gold stays and this
     run's rows are added.
     """
-    claims_raw = spark.read.schema(CLAIMS_READ_SCHEMA).parquet(table_path(data_dir, "claim_records"))
-    ph_raw = spark.read.schema(POLICYHOLDERS_READ_SCHEMA).parquet(table_path(data_dir, "policyholder_records"))
+    if on_malformed not in ("reject", "fail"):
+        raise ValueError("on_malformed must be 'reject' or 'fail'")
+    if on_malformed == "fail":
+        refuse_malformed(claims_raw)
+    spark = claims_raw.sparkSession
     clean = write_table(clean_claims(claims_raw), f"{output}/claims_clean")
-    dim = write_table(policyholder_dimension(ph_raw), f"{output}/policyholders")
+    dim = write_table(dimension, f"{output}/policyholders")
     joined = write_table(left_enrich(clean, dim, with_match_flag=True), f"{output}/joined")
     report = write_report(quality_report(spark, joined), f"{output}/dq_report")
     decision = enforce_gate(gate_decision(report), enabled=gate)
@@ -98,6 +126,47 @@ def claims_batch_etl_gate_off(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_batch_etl(spark, data_dir, gate=False)
 
 
+CLAIMS_FILE_END = "claims_data.csv"
+POLICYHOLDERS_FILE_END = "policyholder_data.csv"
+
+
+def run_delivered_files(lines: DataFrame, output: str, **options) -> BatchRunResult:
+    """The batch run over delivered CSV files, given as raw text lines; options as in ``run_batch_rows``.
+
+    Claims and policyholder files are told apart by the end of their names;
+    other files are ignored.  Lines with a wrong field count go to
+    ``output``/quarantine.  Per policyholder the latest file wins, then the
+    smallest file name, then the lowest line.
+    """
+    claims, holders = (
+        classify_lines(lines.where(F.col("file_name").endswith(end)), names)
+        for end, names in ((CLAIMS_FILE_END, CLAIM_TEXT_FIELDS), (POLICYHOLDERS_FILE_END, POLICYHOLDER_TEXT_FIELDS))
+    )
+    refused = [
+        rows.where(F.col("kind") == REJECTED).select(
+            "file_name",
+            "line_no",
+            "line_text",
+            F.when(F.col("n_fields") > len(names), F.lit("long_row")).otherwise(F.lit("short_row")).alias("reason"),
+        )
+        for rows, names in ((claims, CLAIM_TEXT_FIELDS), (holders, POLICYHOLDER_TEXT_FIELDS))
+    ]
+    write_table(refused[0].unionByName(refused[1]), f"{output}/quarantine")
+    lineage = {"file_name": "source_file", "line_no": "source_line"}
+    holders = holders.where(F.col("kind") == ACCEPTED).withColumnsRenamed(lineage | {"file_arrived_at": "extracted_at"})
+    claims = claims.where(F.col("kind") == ACCEPTED).withColumnsRenamed(lineage)
+    dimension = policyholder_dimension(holders, tie_break=("source_file", "source_line"))
+    return run_batch_rows(claims, dimension, output, **options)
+
+
+def csv_batch_run(
+    spark: SparkSession, data_dir: str, gate: bool = False, mode: str = "overwrite", on_malformed: str = "reject"
+) -> DataFrame:
+    """Gold from the delivered claims and policyholder files, written and returned."""
+    lines = read_table(spark, data_dir, "delivery_lines")
+    return run_delivered_files(lines, run_dir(spark, "csv_batch"), gate=gate, mode=mode, on_malformed=on_malformed).gold
+
+
 def gold_partitioned_export(spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Gold as header CSV, one folder per claim_period, bounded files; returns it read back."""
     gold = ClaimRun(spark, data_dir).gold()

@@ -50,8 +50,8 @@ def unquote(field: Column) -> Column:
     return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every landed line with its cleaned text, field count, kind and unquoted claim fields.
+def classify_lines(lines: DataFrame, names: tuple[str, ...] = CLAIM_TEXT_FIELDS) -> DataFrame:
+    """Every landed line with its cleaned text, field count, kind and unquoted fields, ``names`` by position.
 
     Built in stages (text, then fields, then field values) so each costly
     expression is computed once per line rather than once per reference.
@@ -63,13 +63,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
         .when(F.col("text").rlike(BLANK_PATTERN), F.lit(BLANK))
-        .when(n == N_FIELDS, F.lit(ACCEPTED))
+        .when(n == len(names), F.lit(ACCEPTED))
         .otherwise(F.lit(REJECTED))
     )
-    raw = [F.get(F.col("fields"), i).alias(f"_raw{i}") for i in range(N_FIELDS)]
+    raw = [F.get(F.col("fields"), i).alias(f"_raw{i}") for i in range(len(names))]
     keep = ["file_name", "line_no", "line_text", "file_arrived_at", "text"]
     staged = staged.select(*keep, n.alias("n_fields"), kind.alias("kind"), *raw)
-    values = [unquote(F.col(f"_raw{i}")).alias(name) for i, name in enumerate(CLAIM_TEXT_FIELDS)]
+    values = [unquote(F.col(f"_raw{i}")).alias(name) for i, name in enumerate(names)]
     parsed = F.struct(F.col("n_fields"), F.col("kind"), *values)
     # A one-row generator: Spark never pushes later filters below it, so the
     # split and the classification are computed once per line, not re-inlined
