@@ -12,6 +12,9 @@ Each module is one operation on a table of texts, vectors or conversations:
 * ``packing``        - best-fit-decreasing packing into training windows
 * ``simhash``        - SimHash near-duplicates by a binary trie self-join
 * ``token_counts``   - token counts per text
+* ``vector_duplicates`` - near-duplicate vectors by cross-polytope hashing
+* ``divergence``     - how far sources of a language lie apart in their vocabulary
+* ``repetition``     - periodic runs of words, found through string synchronising sets
 
 ``queries`` applies each to whole tables with production parameters.
 """

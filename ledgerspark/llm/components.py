@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +35,19 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         now = small.union(low).distinct()
+
+
+def joined_lows(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``n`` positions, the lowest position that the pairs connect it to."""
+    low = np.arange(n)
+    for a, b in pairs:
+        while True:
+            to = np.minimum(low[a], low[b])
+            if (low[a] == to).all() and (low[b] == to).all():
+                break
+            for x in (low[a], low[b], a, b):
+                np.minimum.at(low, x, to)
+            low = low[low]
+    while (low[low] != low).any():
+        low = low[low]
+    return low

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import ann, bpe, chat, packing, quality_rules, simhash, substring, token_blocks, token_counts, toxicity
+from ledgerspark.llm import ann, bpe, chat, divergence, packing, quality_rules, repetition, simhash, substring, token_blocks, token_counts, toxicity
+from ledgerspark.llm import vector_duplicates
 from ledgerspark.session import run_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -80,11 +81,15 @@ def formatted_conversations(conversations: DataFrame, tokenizer_dir: str | None
     )
 
 
+def single_spaced(text: str) -> Column:
+    """A text's words with one space between them; a null text has none."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), "[ \\t-\\r]+", " "))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeats of earlier documents, and a digest of the words it keeps."""
     kept = substring.remove_repeats(spark, documents(spark, data_dir).select("doc_id", "text"))
-    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text").cast("binary"), 256).alias("kept_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +113,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a window of 2048 tokens."""
     return token_counts.count_tokens(documents(spark, data_dir), _tokenizer(WORD_VOCABULARY, tokenizer_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, by a cosine of 0.95 or more."""
+    return vector_duplicates.near_duplicate_vectors(spark, spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def source_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their vocabulary, and the terms that mark each source."""
+    return divergence.source_divergence(spark, documents(spark, data_dir))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one with most repetitions, and digests of all runs and of the text without repetitions."""
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = repetition.collapse_runs(docs.select("doc_id", "text")).withColumn("top", repetition.strongest_run())
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(single_spaced("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.components import connected_components
+from ledgerspark.llm.components import connected_components, joined_lows
 from ledgerspark.session import run_dir
 
 SEED = 42
@@ -120,22 +120,6 @@ def trie_pairs(values: np.ndarray, groups: np.ndarray, depth: int, max_bits: int
         stack.append((level, inner[:, inner[1] - inner[0] > 1], met))
 
 
-def _joined_lows(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """For each of ``n`` positions, the lowest position that the pairs connect it to."""
-    low = np.arange(n)
-    for a, b in pairs:
-        while True:
-            to = np.minimum(low[a], low[b])
-            if (low[a] == to).all() and (low[b] == to).all():
-                break
-            for x in (low[a], low[b], a, b):
-                np.minimum.at(low, x, to)
-            low = low[low]
-    while (low[low] != low).any():
-        low = low[low]
-    return low
-
-
 def links(values: DataFrame, max_bits: int = 2) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same distinct ``bits`` as all pairs within ``max_bits`` do."""
     layout = block_layout(max_bits)
@@ -154,7 +138,7 @@ def links(values: DataFrame, max_bits: int = 2) -> DataFrame:
         order = np.lexsort((lower, upper, table))
         bits, lower, upper, table = bits[order], lower[order], upper[order], table[order]
         new = np.concatenate([[True], (upper[1:] != upper[:-1]) | (table[1:] != table[:-1])])
-        low = _joined_lows(len(bits), trie_pairs(lower, np.cumsum(new), depth, max_bits))
+        low = joined_lows(len(bits), trie_pairs(lower, np.cumsum(new), depth, max_bits))
         at = np.flatnonzero(low != np.arange(len(low)))
         return pa.RecordBatch.from_arrays([pa.array(bits[at]), pa.array(bits[low[at]])], ["a", "b"])
 
