@@ -1,10 +1,11 @@
 """Nearest neighbours by Euclidean distance through a permutation index.
 
-A few vectors serve as pivots.  Each vector is described by the order in which
-it sees them, nearest first.  The index keeps one inverted file per pivot: for
-every vector, the pivot's place in its order.  Near vectors see the pivots in
-nearly the same order, so the footrule distance (the sum of the differences in
-place) ranks all vectors for a query.  The best share is then measured exactly.
+A few hundred vectors serve as pivots.  Each vector is described by its nearest
+pivots in order.  The index keeps an inverted file per pivot: the vectors that
+have it among their nearest, and its place there.  A query reads the files of
+its own nearest pivots only.  They give the footrule distance to every vector,
+the sum of the differences in place, where a pivot that is not among a vector's
+nearest takes the last place.  The best share by footrule is measured exactly.
 
 Vectors are dealt into shards and queries into blocks, both of bounded size.
 Each task searches one shard for one block.
@@ -19,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 64
+PIVOTS = 512
+NEAREST_PIVOTS = 0.375  # of all pivots, posted for each vector
 PIVOT_SAMPLE = 4096
-RERANKED = 0.35
-SHARD_ROWS = 1 << 16
+RERANKED = 0.15
+SHARD_ROWS = 1 << 14
 BLOCK_QUERIES = 1 << 13
 FOUND = "query_id long, vec_id long, score double"
 
@@ -32,12 +34,13 @@ def usable_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
 
     Rows without an id, and null, empty or zero vectors and those with null or
     non-finite parts are left out, as are vectors of another length than most.
+    Rows of one id count as one vector, the least of them.
     """
     whole = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     typed = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
     good = typed.where(F.col("vec_id").isNotNull() & whole & F.exists("vector", lambda x: x != 0))
     sizes = good.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return good.where(F.size("vector") == (sizes["size"] if sizes else 0))
+    return good.where(F.size("vector") == (sizes["size"] if sizes else 0)).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def choose_pivots(vectors: DataFrame, n: int = PIVOTS, sample: int = PIVOT_SAMPLE) -> np.ndarray:
@@ -49,24 +52,37 @@ def choose_pivots(vectors: DataFrame, n: int = PIVOTS, sample: int = PIVOT_SAMPL
     return distinct[np.random.default_rng(7).permutation(len(distinct))[:n]]
 
 
-def pivot_places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """(vectors, pivots): the place of each pivot in each vector's order, nearest first."""
+def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The nearest pivots of each vector, nearest first."""
     order = np.argsort((pivots**2).sum(axis=1) - 2 * vectors @ pivots.T, axis=1, kind="stable")
-    places = np.empty(order.shape, np.int16)
-    np.put_along_axis(places, order, np.arange(len(pivots), dtype=np.int16)[None], axis=1)
-    return places
+    return order[:, : ceil(NEAREST_PIVOTS * len(pivots))]
+
+
+class InvertedFiles:
+    """For each pivot the vectors that have it among their nearest, and its place there."""
+
+    def __init__(self, vectors: np.ndarray, pivots: np.ndarray) -> None:
+        near = nearest_pivots(vectors, pivots)
+        self.size, self.last = near.shape
+        order = np.argsort(near.reshape(-1), kind="stable")
+        self.vectors, self.places = np.divmod(order, self.last)
+        self.ends = np.cumsum(np.bincount(near.reshape(-1), minlength=len(pivots)))
+
+    def footrule(self, own: np.ndarray) -> np.ndarray:
+        """The footrule distance of every vector to a query, by the query's nearest pivots."""
+        files = [slice(self.ends[p - 1] if p else 0, self.ends[p]) for p in own.tolist()]
+        closer = [self.last - place - np.abs(self.places[file] - place) for place, file in enumerate(files)]
+        found = np.bincount(np.concatenate([self.vectors[file] for file in files]), np.concatenate(closer), self.size)
+        return self.last * (self.last + 1) // 2 - found
 
 
 def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, k: int, reranked: float) -> list[np.ndarray]:
     """Query id, vector id and distance of each query's ``k`` nearest found among ``vectors``."""
-    inverted = np.ascontiguousarray(pivot_places(vectors, pivots).T)
-    places = pivot_places(queries, pivots)
-    share = min(len(ids), max(ceil(reranked * len(ids)), 20 * k))
+    index = InvertedFiles(vectors, pivots)
+    share = min(len(ids), max(ceil(reranked * len(ids)), k + 1))
     found: list[list[np.ndarray]] = [[], [], []]
-    for query_id, query, place in zip(query_ids, queries, places, strict=True):
-        footrule = np.abs(inverted - place[:, None]).sum(axis=0, dtype=np.int32)
-        footrule[ids == query_id] = np.iinfo(np.int32).max
-        near = np.argpartition(footrule, share - 1)[:share]
+    for query_id, query, own in zip(query_ids, queries, nearest_pivots(queries, pivots), strict=True):
+        near = np.argpartition(index.footrule(own), share - 1)[:share]
         near = near[ids[near] != query_id]
         distance = np.sqrt(((vectors[near] - query) ** 2).sum(axis=1))
         best = np.lexsort((ids[near], distance))[:k]
@@ -83,7 +99,7 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int
     all candidates if there are fewer than ``k``.
     """
     pivots = choose_pivots(vectors)
-    shards = max(ceil(vectors.count() / SHARD_ROWS), spark.sparkContext.defaultParallelism)
+    shards = max(1, ceil(vectors.count() / SHARD_ROWS))
     blocks = max(1, ceil(queries.count() / BLOCK_QUERIES))
 
     def dealt(table: DataFrame, own: str, n: int, other: str, copies: int) -> DataFrame:

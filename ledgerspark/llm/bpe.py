@@ -1,20 +1,20 @@
 """Byte-pair encoding and decoding through a pair occurrence index.
 
-All new words of a batch lie in one array of symbols.  An index maps each
-mergeable pair to every position where it occurs.  Merges run once per active
-rank in ascending order, over all positions of the pair, and each merge updates
-the lists of the neighbouring pairs.  That gives each word the same merges as
-when it is encoded alone.
+All new words of a batch lie in one array of symbols.  An index holds the rank
+of the pair at every position, so that a range of ranks leads to all positions
+where its pairs occur.  Active ranks are applied in ascending order, each at all
+its positions at once, and each merge enters the neighbouring pairs anew.  That
+gives each word the same merges as when it is encoded alone.
+
+Ranks are taken in bands.  No merge of a band forms a pair of the same band, so
+its merges only compete for symbols, and there the lower rank wins.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerspark.llm.encoding import TokenTable, byte_batches
+from ledgerspark.llm.encoding import TokenTable, byte_batches, ragged_take
 
 # The public split pattern of byte-level BPE vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-GROUP_BYTES = 1 << 19  # of text encoded together; the index of their new words takes a few hundred times a word's length
+GROUP_BYTES = 1 << 20  # of text encoded together
 KNOWN = 150_000  # words, and pieces, that a worker remembers; two workers share each core of an executor
 
 
@@ -38,49 +38,55 @@ def byte_symbols() -> list[str]:
     return [chr(b) if b in shown else chr(256 + hidden.index(b)) for b in range(256)]
 
 
-def merge_words(words: list[list[int]], merges: dict[tuple[int, int], int], by_rank: list[tuple[int, int, int]]) -> list[list[int]]:
-    """Merges the symbols of each word.
-
-    ``merges`` gives a pair's rank, and ``by_rank`` the pair and its merged symbol.
-    """
-    symbols: list[int] = []
-    for word in words:
-        symbols.append(-1)  # parts the words and is in no pair
-        symbols += word
-    symbols.append(-1)
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    places: defaultdict[int, list[int]] = defaultdict(list)
-    rank_of = merges.get
-    for place, rank in enumerate(map(rank_of, zip(symbols, islice(symbols, 1, None), strict=False))):
-        if rank is not None:
-            places[rank].append(place)
-    active = list(places)
-    heapify(active)
-    while active:
-        rank = heappop(active)
-        left, right, merged = by_rank[rank]
-        for place in sorted(places.pop(rank)):
-            gone = after[place]
-            if symbols[place] != left or symbols[gone] != right:
-                continue  # an earlier merge took one of the two
-            symbols[place], symbols[gone] = merged, -2
-            after[place] = following = after[gone]
-            before[following] = place
-            previous = before[place]
-            for at, pair in ((previous, (symbols[previous], merged)), (place, (merged, symbols[following]))):
-                new = rank_of(pair)
-                if new is not None:
-                    if new not in places:
-                        heappush(active, new)
-                    places[new].append(at)
-    out: list[list[int]] = []
-    for symbol in symbols[:-1]:
-        if symbol == -1:
-            out.append([])
-        elif symbol >= 0:
-            out[-1].append(symbol)
-    return out
+class MergeRules:
+    """The merges of a vocabulary, given in ascending rank as left, right and merged symbol."""
+
+    def __init__(self, merges: np.ndarray) -> None:
+        left, right, self.merged = merges.T
+        pairs = left << 32 | right
+        order = np.argsort(pairs, kind="stable")
+        self.pairs, self.ranks = pairs[order], order
+        self.none = len(merges)
+        first_use = np.full(int(merges.max(initial=0)) + 1, self.none)
+        np.minimum.at(first_use, np.concatenate([left, right]), np.tile(np.arange(self.none), 2))
+        ends, end = [], self.none
+        for rank, use in enumerate(first_use[self.merged].tolist()):
+            if rank >= end:
+                ends.append(rank)
+                end = self.none
+            end = min(end, max(use, rank + 1))
+        self.band_ends = np.array([*ends, self.none])
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols, or ``none``."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), self.none - 1)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], self.none)
+
+    def apply(self, symbols: np.ndarray) -> np.ndarray:
+        """Merges the symbols of words that are parted by -1, which also stands at both ends; merged ones leave -2 behind."""
+        if not self.none:
+            return symbols
+        ranks = np.append(self.rank(symbols[:-1], symbols[1:]), self.none)
+        after, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+        while (lowest := int(ranks.min())) < self.none:
+            end = self.band_ends[np.searchsorted(self.band_ends, lowest, "right")]
+            places = np.flatnonzero(ranks < end)
+            while len(places):
+                own = ranks[places]
+                # Of two pairs that share a symbol the lower rank wins, of equal ones the first.
+                wins = (ranks[before[places]] > own) & (ranks[after[places]] >= own)
+                won = places[wins]
+                gone = after[won]
+                following = after[gone]
+                symbols[won], symbols[gone] = self.merged[own[wins]], -2
+                ranks[gone] = self.none
+                after[won], before[following] = following, won
+                previous = before[won]
+                ranks[won] = self.rank(symbols[won], symbols[following])
+                ranks[previous] = self.rank(symbols[previous], symbols[won])
+                places = places[ranks[places] < end]
+        return symbols
 
 
 class PairIndexCodec:
@@ -93,10 +99,9 @@ class PairIndexCodec:
             data = json.load(file)
         vocabulary = data["model"]["vocab"]
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in data["model"]["merges"]]
-        self.by_rank = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
-        self.merges = {(a, b): rank for rank, (a, b, _) in enumerate(self.by_rank)}
+        self.merges = MergeRules(np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], np.int64).reshape(-1, 3))
         symbols = byte_symbols()
-        self.first = [vocabulary[s] for s in symbols]
+        self.first = np.array([vocabulary[s] for s in symbols])
         value = {s: b for b, s in enumerate(symbols)}
         self.added = {t["content"]: t["id"] for t in data["added_tokens"]}
         self.bytes = {i: bytes(value[c] for c in token) for token, i in vocabulary.items() if token not in self.added}
@@ -112,11 +117,14 @@ class PairIndexCodec:
 
     def _encode_words(self, words: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words; a number stands for the special string of that id."""
-        first = self.first
-        symbols = [[word] if isinstance(word, int) else [first[b] for b in word.encode()] for word in words]
-        merged = merge_words(symbols, self.merges, self.by_rank)
-        lengths = np.fromiter(map(len, merged), np.int64, len(merged))
-        return np.fromiter(chain.from_iterable(merged), np.uint32, int(lengths.sum())), lengths
+        special = [k for k, word in enumerate(words) if isinstance(word, int)]
+        data = [b" " if isinstance(word, int) else word.encode() for word in words]
+        starts = np.cumsum([0, *map(len, data)]) + np.arange(len(data) + 1)  # of the marks before the words and at the end
+        symbols = np.insert(self.first[np.frombuffer(b"".join(data), np.uint8)], starts - np.arange(len(starts)), -1)
+        symbols[starts[special] + 1] = [words[k] for k in special]
+        merged = self.merges.apply(symbols)
+        kept = np.flatnonzero(merged >= 0)
+        return merged[kept].astype(np.uint32), np.diff(np.searchsorted(kept, starts))
 
     def _words(self, text: str) -> list[str | int]:
         """A text's special strings, as ids, and the words between them."""
@@ -132,18 +140,22 @@ class PairIndexCodec:
         """Ids of pieces; a piece in bytes follows a space, which belongs to it."""
         self.words.make_room()
         del self.uncut[self.pieces.known :]
-        numbers = []
+        words, ends = [], []
         for piece in pieces:
             text = piece.decode("utf-8", "replace") if isinstance(piece, bytes) else piece
             spaced = isinstance(piece, bytes)
             if isinstance(text, int) or text.isalpha():
-                words, joins = [" " + text if spaced else text], False
+                words.append(" " + text if spaced else text)
+                self.uncut.append(False)
             else:
-                words, joins = self._words(" " + text if spaced else text), spaced and self.joins_space.match(text) is not None
-            self.uncut.append(joins)
-            numbers.append(self.words.look_up(words))
+                words += self._words(" " + text if spaced else text)
+                self.uncut.append(spaced and self.joins_space.match(text) is not None)
+            ends.append(len(words))
+        numbers = self.words.look_up(words)
         self.words.learn()
-        return self.words.gather(numbers)
+        lengths = self.words.lengths[numbers]
+        upto = np.concatenate([[0], np.cumsum(lengths)])[ends]
+        return ragged_take(self.words.ids, self.words.starts[numbers], lengths), np.diff(upto, prepend=0)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and the number of ids of each text.

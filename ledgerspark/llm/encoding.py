@@ -11,6 +11,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
+from unicodedata import normalize
 
 import numpy as np
 
@@ -144,8 +145,10 @@ class WordEncoder:
         for word in words:
             text = word.decode("utf-8", "replace")
             letters = text.rstrip(PUNCTUATION)
-            if self.parts_words and letters.isalpha() and "\u03a3" not in letters:  # a final sigma has a lower case of its own
-                parts.append(letters.lower())
+            small = normalize("NFC", letters.lower())
+            # A final sigma has a lower case of its own, and some letters turn into a letter and a mark, which joins what follows.
+            if self.parts_words and letters.isalpha() and small.isalpha() and "\u03a3" not in letters:
+                parts.append(small)
                 if len(letters) < len(text):
                     parts.append(text[len(letters) :])
                     counts.append(2)

@@ -156,7 +156,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, min_cosine:
     kept and have no component.  Other columns are ignored.
     """
     folder = run_dir(spark, "vector_duplicates")
-    usable = usable_vectors(vectors, id_col, vector_col).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    usable = usable_vectors(vectors, id_col, vector_col)
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct.mapInArrow(hashed, HASHED).write.parquet(f"{folder}/vectors")
     nodes = spark.read.schema(HASHED).parquet(f"{folder}/vectors")
