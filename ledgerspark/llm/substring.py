@@ -13,7 +13,8 @@ last ``window - 1`` words.  A passage that documents share is a path of edges.
   once for each distinct path.
 * **Verification.**  The first document of a path is its source.  A path counts
   as repeated only if a second digest, taken from the bytes of its words, is
-  the same at the source's coordinates.
+  the same at the source's coordinates.  Single windows must agree in a second
+  digest too.
 
 No group of copies is ever gathered: documents meet only in aggregates that
 Spark combines before the shuffle, and in joins whose hot keys it can split.
@@ -22,7 +23,7 @@ Spark combines before the shuffle, and in joins whose hot keys it can split.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from ledgerspark.session import run_dir
 WINDOW = 50
 ANCHOR_WORDS = 10
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-EDGES = "words long, place int, doc_id long, edge long"
+EDGES = "words long, place int, doc_id long, edge long, digest long"
 PATHS = "doc_id long, version long, start int, n int, anchor long, words long, bytes long"
 
 
@@ -72,8 +73,8 @@ def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def word_hashes(words: list[bytes], digest: Callable[[bytes], int] = xxhash.xxh3_64_intdigest) -> np.ndarray:
+    return np.fromiter(map(digest, words), np.uint64, len(words))
 
 
 def graph_paths(texts: list[bytes], window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> tuple[np.ndarray, ...]:
@@ -151,12 +152,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, a
     def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, parts in zip(*batch.columns, strict=True):
-                windows = sequence_hashes(word_hashes(text.as_py().split()), window).view(np.int64)
+                words = text.as_py().split()
+                windows, digests = (sequence_hashes(word_hashes(words, h), window).view(np.int64) for h in (xxhash.xxh3_64_intdigest, xxhash.xxh64_intdigest))
                 start, n, path = (c.to_numpy() for c in parts.values.flatten())
                 place = np.concatenate([np.arange(k) for k in n])
                 at = np.repeat(start, n) + place
-                columns = np.repeat(path, n), place.astype(np.int32), np.full(len(at), doc.as_py()), windows[at]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["words", "place", "doc_id", "edge"])
+                columns = np.repeat(path, n), place.astype(np.int32), np.full(len(at), doc.as_py()), windows[at], digests[at]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), [c.split()[0] for c in EDGES.split(", ")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,8 +204,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, a
     windows = texts.join(parts, key).select("doc_id", "text", "parts").mapInArrow(single_windows, EDGES)
     windows.write.parquet(f"{folder}/edges")
     edges = spark.read.schema(EDGES).parquet(f"{folder}/edges")
-    first = edges.groupBy("edge").agg(F.min("doc_id").alias("first_doc"))
-    readers = edges.join(first, "edge").groupBy("words").agg(F.collect_list(F.struct("place", "first_doc")).alias("first"))
+    first = edges.groupBy("edge", "digest").agg(F.min("doc_id").alias("first_doc"))
+    readers = edges.join(first, ["edge", "digest"]).groupBy("words").agg(F.collect_list(F.struct("place", "first_doc")).alias("first"))
     single = branching.join(readers, "words").select(*key, "start", F.explode(F.filter("first", lambda f: f["first_doc"] < F.col("doc_id"))).alias("edge"))
     runs = single.select(*key, F.struct((F.col("start") + F.col("edge.place")).alias("start"), F.lit(1).alias("n")).alias("run"))
     runs = runs.union(spark.read.parquet(f"{folder}/whole"))
