@@ -8,26 +8,44 @@ from pyspark.sql import functions as F
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA, CLEAN_CLAIM_COLUMNS
 from ledgerspark.operators.dedup import keep_latest_claims
 from ledgerspark.operators.history import same_values
+from ledgerspark.session import run_dir
+from ledgerspark.sinks.files import write_table
 from ledgerspark.sinks.state import VersionedState
 
 
+def changed_claims(state: VersionedState, batch: DataFrame) -> DataFrame:
+    """The winning version of every claim that normalised rows change, one row per claim_id.
+
+    Only the hash buckets of the batch's claim ids are read, and only their
+    claims are compared, by the same total order as in the batch clean-up.  Rows
+    that lose to a stored version, or repeat it, change nothing.
+    """
+    rows = batch.select(*CLEAN_CLAIM_COLUMNS)
+    ids = rows.select(F.col("claim_id").alias("_id")).distinct()
+    stored = state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(ids, "_id"))
+    before = stored.join(ids, F.col("claim_id").eqNullSafe(F.col("_id")), "left_semi")
+    return keep_latest_claims(before.unionByName(rows)).subtract(before)
+
+
+def store_claims(state: VersionedState, changed: DataFrame, batch_id: str | None = None) -> None:
+    """Replace the state's versions of the ``changed`` claims, rewriting only the buckets that hold one."""
+    buckets = state.touched_buckets(changed.select("claim_id"))
+    if buckets:
+        ids = changed.select(F.col("claim_id").alias("_id"))
+        others = state.read(CLEAN_CLAIMS_SCHEMA, buckets).join(ids, F.col("claim_id").eqNullSafe(F.col("_id")), "left_anti")
+        state.commit(others.unionByName(changed), batch_id, buckets)
+
+
 def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Merge normalised claim rows into the claim version state; returns the merged state.
 
-    Only the hash buckets holding the batch's claim ids are read and rewritten:
-    per touched claim the winner among its state row and its batch rows is
-    chosen with the same total order as the batch clean-up, so applying the
-    same batch again changes nothing.  A batch id already committed is skipped; it must be unique among all
-    writers of the state.
+    Applying the same batch again changes nothing and writes nothing.  A batch
+    id already committed is skipped; it must be unique among all writers of the
+    state.
     """
-    if batch_id is not None and state.has_committed(batch_id):
-        return state.read(CLEAN_CLAIMS_SCHEMA)
-    rows = batch.select(*CLEAN_CLAIM_COLUMNS)
-    touched = state.touched_buckets(rows.select("claim_id"))
-    if touched:
-        current = state.read(CLEAN_CLAIMS_SCHEMA, touched)
-        merged = keep_latest_claims(current.unionByName(rows))
-        state.commit(merged, batch_id, touched)
+    if batch_id is None or not state.has_committed(batch_id):
+        changed = write_table(changed_claims(state, batch), f"{run_dir(state.spark, 'changed_claims')}/claims")
+        store_claims(state, changed, batch_id)
     return state.read(CLEAN_CLAIMS_SCHEMA)
 
 

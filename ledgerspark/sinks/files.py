@@ -40,7 +40,8 @@ def write_table(
     max_records_per_file: int | None = None,
 ) -> DataFrame:
     """Write Parquet (optionally partitioned) and return the table read back."""
-    w = df.write.mode(mode).format("parquet")
+    # Static, whatever the session says: an overwrite leaves no partition of an earlier run behind.
+    w = df.write.mode(mode).format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if max_records_per_file:
@@ -54,9 +55,12 @@ def text_schema(columns: list[str]) -> StructType:
 
 
 def read_csv_dataset(spark: SparkSession, path: str, data_columns: list[str], partition_by: list[str]) -> DataFrame:
-    """Read a CSV dataset with explicit all-text schema; partition folders become columns."""
+    """Read a CSV dataset with explicit all-text schema; partition folders become columns.
+
+    Values may hold line breaks, so each file is read by one task; exports bound their files.
+    """
     schema = text_schema([*data_columns, *partition_by])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 
 def write_csv_dataset(
@@ -105,7 +109,7 @@ def export_single_file(df: DataFrame, path: str, row_limit: int | None = None) -
         if n > row_limit:
             raise ExportTooLargeError(f"{n} rows exceed the single-file limit of {row_limit}")
     df.repartition(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return df.sparkSession.read.options(**CSV_OPTIONS).schema(text_schema(df.columns)).csv(path)
+    return read_csv_dataset(df.sparkSession, path, df.columns, [])
 
 
 def compact_dataset(

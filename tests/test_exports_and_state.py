@@ -17,7 +17,7 @@ from ledgerspark.plans import claims, exports
 from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.stages import ClaimRun
 from ledgerspark.session import run_dir
-from ledgerspark.sinks.files import ExportTooLargeError, compact_dataset, export_single_file, write_csv_dataset
+from ledgerspark.sinks.files import ExportTooLargeError, compact_dataset, export_single_file, write_csv_dataset, write_table
 from ledgerspark.sinks.state import VersionedState
 from ledgerspark.sources import tables
 
@@ -41,8 +41,8 @@ def gold(spark, sf_small):
 
 
 def test_partitioned_csv_round_trip_with_quotes(spark, tmp_path):
-    # Made-up rows with quotes, commas, padding, tabs and empty text.
-    rows = [("a\"b", "x, y", " pad ", "2023-01"), ("", None, "t\tab", "2023-01"), ("c", "d", "e", "2023-02")]
+    # Made-up rows with quotes, commas, padding, tabs, line breaks and empty text.
+    rows = [("a\"b", "x,\ny", " pad ", "2023-01"), ("", None, "t\tab", "2023-01"), ("c", "d", "e", "2023-02")]
     df = spark.createDataFrame(rows, "k string, v string, w string, claim_period string")
     back = write_csv_dataset(df, str(tmp_path / "out"), ["claim_period"], "overwrite", 1)
     assert _same(back, _as_read_back(df))
@@ -99,6 +99,16 @@ def test_batch_run_gate(spark, sf_small):
     assert Counter(tuple(r) for r in added.collect()) == first + first
 
 
+def test_overwritten_table_keeps_no_old_month(spark, tmp_path):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for month in ("2023-01", "2023-02"):
+            rows = write_table(spark.createDataFrame([(1, month)], "k int, claim_period string"), str(tmp_path / "out"), ["claim_period"])
+        assert [r.claim_period for r in rows.collect()] == ["2023-02"]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
 def test_dynamic_overwrite_keeps_other_months(spark, sf_small):
     out = exports.sink_dynamic_overwrite(spark, sf_small)
     batch = exports.landed_gold(spark, sf_small)
