@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerspark.config import (
+    AMOUNT_TYPE,
     CLAIM_TYPE_PREFIXES,
     DEFAULT_CLAIM_TYPE,
     URGENT_THRESHOLD,
@@ -47,3 +48,8 @@ def source_system_id(claim_id: str | Column) -> Column:
 def currency_display(amount: str | Column) -> Column:
     """'$' + amount with comma thousands groups and two decimals ('$-5.00')."""
     return F.concat(F.lit("$"), F.format_number(_col(amount), 2))
+
+
+def displayed_amount(display: str | Column) -> Column:
+    """The amount that a ``currency_display`` text stands for."""
+    return F.translate(_col(display), "$,", "").cast(AMOUNT_TYPE)

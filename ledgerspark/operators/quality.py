@@ -25,9 +25,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.config import ALLOWED_REGIONS, SEVERITY_ERROR, SEVERITY_WARNING
+from ledgerspark.config import ALLOWED_REGIONS, CRITICAL_CLAIM_COLUMNS, SEVERITY_ERROR, SEVERITY_WARNING
 from ledgerspark.functions.text import region_outside_domain
-from ledgerspark.operators.enrich import MATCHED
+from ledgerspark.operators.dedup import drop_incomplete, winner_changes
+from ledgerspark.operators.enrich import MATCHED, left_enrich
 
 SAMPLE_SIZE = 10
 
@@ -363,3 +364,53 @@ def report_by_group(
             F.coalesce(F.col("sample_ids"), F.array().cast("array<string>")).alias("sample_ids"),
         )
     )
+
+
+def report_after_loads(rows: DataFrame, dimension: DataFrame, loads: DataFrame, allowed=ALLOWED_REGIONS) -> DataFrame:
+    """The nine rules after each load of claims, with the ids whose failures the load brought and cleared.
+
+    ``rows`` are normalised claims with the ``load_date`` that brought them, null
+    for those there before the first load.  ``loads`` lists all load dates; each
+    has nine rows, also if it changed nothing.
+
+    Only versions that a load makes or unmakes count: a claim's old version
+    withdraws its failures and the new one adds its own.  The running sum of
+    both gives an id's failures after each load, so no claim is checked again.
+    """
+    changes = winner_changes(rows, "load_date").where(~F.col("before").eqNullSafe(F.col("after")))
+    old, new = (
+        changes.where(F.col(side).isNotNull()).select("load_date", F.lit(sign).alias("_sign"), "claim_id", f"{side}.*")
+        for side, sign in (("before", -1), ("after", 1))
+    )
+    claims = drop_incomplete(old.unionByName(new), CRITICAL_CLAIM_COLUMNS)
+    joined = left_enrich(claims, dimension, with_match_flag=True, carry=("load_date", "_sign"))
+    signed = _candidate_counts(joined, allowed, keys=("load_date", "_sign"))
+    units = signed.groupBy("rule_id", "id", "load_date").agg(F.sum(F.col("_sign") * F.col("n")).alias("change"))
+    after = F.sum("change").over(Window.partitionBy("rule_id", "id").orderBy("load_date"))
+    units = units.select("rule_id", "load_date", after.alias("after"), (after - F.col("change")).alias("before"))
+
+    def failures(n: Column) -> Column:
+        return F.when((n > 0) & _failing(n), _weight(n)).otherwise(0)
+
+    now, then = failures(F.col("after")), failures(F.col("before"))
+    per_load = units.groupBy(F.col("load_date").alias("_load"), F.col("rule_id").alias("_rule")).agg(
+        F.sum(now - then).alias("change"),
+        F.count_if((now > 0) & (then == 0)).alias("new"),
+        F.count_if((now == 0) & (then > 0)).alias("cleared"),
+    )
+    rules = [F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.severity).alias("severity")) for r in rule_catalogue(allowed)]
+    start = loads.sparkSession.range(1).select(F.lit(None).cast("date").alias("load_date"))
+    every = loads.select("load_date").where("load_date IS NOT NULL").distinct().union(start).select("load_date", F.inline(F.array(*rules)))
+    found = every.join(per_load, F.col("load_date").eqNullSafe(F.col("_load")) & (F.col("rule_id") == F.col("_rule")), "left")
+    # Nine rows for each load, so these windows stay small.
+    failed = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("rule_id").orderBy("load_date"))
+    report = found.select(
+        "load_date",
+        "rule_id",
+        "severity",
+        (failed == 0).alias("passed"),
+        failed.alias("failed_count"),
+        F.coalesce("new", F.lit(0)).alias("new_failures"),
+        F.coalesce("cleared", F.lit(0)).alias("cleared_failures"),
+    )
+    return report.where(F.col("load_date").isNotNull())

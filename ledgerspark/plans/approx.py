@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.parse import year_month
 from ledgerspark.functions.text import trim_spaces
 from ledgerspark.plans.stages import ClaimRun
+from ledgerspark.session import run_dir
+from ledgerspark.sinks.files import write_table
 from ledgerspark.sources import tables
 
 
@@ -68,3 +70,40 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+SKETCH_BITS = 14  # a standard error of 0.8 %
+
+
+def monthly_summaries(claims: DataFrame) -> DataFrame:
+    """Per claim month: number of rows, and sketches of the distinct policyholder and claim ids.
+
+    Sketches of any months can be merged, and an id that several of them have
+    still counts once.  Rows without a date are left out.
+    """
+    # Hashed first, since sketches pass over empty text.
+    sketches = [
+        F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), SKETCH_BITS).alias(name)
+        for c, name in (("policyholder_id", "policyholders"), ("claim_id", "claims"))
+    ]
+    dated = claims.where(F.col("claim_date").isNotNull())
+    return dated.groupBy(F.trunc("claim_date", "month").alias("month")).agg(F.count("*").alias("rows"), *sketches)
+
+
+def counts_over_periods(summaries: DataFrame, spans: tuple[int, ...]) -> DataFrame:
+    """Rows and distinct ids in the ``months`` calendar months up to each month that has rows, from stored summaries alone."""
+    ends = summaries.select(F.col("month").alias("last"))
+    span = F.explode(F.array(*map(F.lit, spans))).alias("months")
+    reach = F.explode(F.sequence(F.lit(0), F.col("months") - 1)).alias("ahead")
+    parts = summaries.select("*", span).select("*", reach).withColumn("last", F.add_months("month", F.col("ahead")))
+    merged = parts.join(ends, "last").groupBy("last", "months").agg(
+        F.sum("rows").alias("row_count"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(f"distinct_{c}") for c in ("policyholders", "claims")],
+    )
+    return merged.select(year_month("last").alias("last_month"), "months", "row_count", "distinct_policyholders", "distinct_claims")
+
+
+def distinct_counts_any_period(spark: SparkSession, data_dir: str, spans: tuple[int, ...] = (3, 12, 36)) -> DataFrame:
+    """Approximate distinct policyholders and claims over the last quarter, year and three years of every month."""
+    summaries = monthly_summaries(ClaimRun(spark, data_dir).normalized())
+    return counts_over_periods(write_table(summaries, f"{run_dir(spark, 'monthly_summaries')}/summaries"), spans)

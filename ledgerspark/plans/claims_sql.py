@@ -126,3 +126,9 @@ FROM (
   FROM claim_records) r
 WHERE bad_amount OR bad_date
 """
+
+CONTROL_TOTALS_SQL = " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, strftime(claim_date, '%Y-%m') AS claim_period, count(*) AS row_count, "
+    f"CAST(coalesce(sum(claim_amount), 0) AS DECIMAL(38, 2)) AS amount_total FROM ({sql}) GROUP BY 2"
+    for stage, sql in (("loaded", NORMALIZED_CLAIMS_SQL), ("latest", LATEST_CLAIMS_SQL), ("clean", CLEAN_CLAIMS_SQL), ("gold", CLEAN_CLAIMS_SQL))
+)

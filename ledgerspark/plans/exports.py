@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from ledgerspark.config import CLAIM_TEXT_FIELDS, GOLD_COLUMNS, POLICYHOLDER_TEXT_FIELDS
-from ledgerspark.functions.parse import amount_malformed, date_malformed
+from ledgerspark.config import CLAIM_TEXT_FIELDS, CRITICAL_CLAIM_COLUMNS, GOLD_COLUMNS, POLICYHOLDER_TEXT_FIELDS, TOTAL_TYPE
+from ledgerspark.functions.derive import displayed_amount
+from ledgerspark.functions.parse import amount_malformed, date_malformed, year_month
 from ledgerspark.functions.text import region_group
+from ledgerspark.operators.dedup import drop_incomplete
 from ledgerspark.operators.enrich import gold_rows, left_enrich, typed_gold_rows
+from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.operators.quality import enforce_gate, gate_decision, quality_report
 from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.quality import write_report
-from ledgerspark.plans.stages import ClaimRun, clean_claims, policyholder_dimension
+from ledgerspark.plans.stages import ClaimRun, clean_claims, latest_claims, policyholder_dimension
 from ledgerspark.session import run_dir
 from ledgerspark.sinks.files import (
     compact_dataset,
@@ -55,6 +59,7 @@ class BatchRunResult:
     report: DataFrame
     decision: dict
     gold: DataFrame | None
+    totals: DataFrame | None = None
 
 
 class MalformedValueError(ValueError):
@@ -88,6 +93,7 @@ def run_batch_rows(
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
     mode: str = "overwrite",
     on_malformed: str = "reject",
+    control_totals: bool = False,
 ) -> BatchRunResult:
     """Raw claims -> clean claims and dimension (written) -> report (written) -> gate -> gold (written).
 
@@ -97,13 +103,20 @@ def run_batch_rows(
     Parquet partitioned by claim_period, which keeps null and empty text apart.
     A rerun replaces it; with ``mode`` "append" earlier gold stays and this
     run's rows are added.
+
+    ``control_totals`` adds rows and claimed money per claim month after each
+    stage, written too.  The latest version of every claim is then stored on
+    the way, so that no stage is computed twice.
     """
     if on_malformed not in ("reject", "fail"):
         raise ValueError("on_malformed must be 'reject' or 'fail'")
     if on_malformed == "fail":
         refuse_malformed(claims_raw)
     spark = claims_raw.sparkSession
-    clean = write_table(clean_claims(claims_raw), f"{output}/claims_clean")
+    latest = latest_claims(claims_raw)
+    if control_totals:
+        latest = write_table(latest, f"{output}/claims_latest")
+    clean = write_table(drop_incomplete(latest, CRITICAL_CLAIM_COLUMNS), f"{output}/claims_clean")
     dim = write_table(dimension, f"{output}/policyholders")
     joined = write_table(left_enrich(clean, dim, with_match_flag=True), f"{output}/joined")
     report = write_report(quality_report(spark, joined), f"{output}/dq_report")
@@ -113,7 +126,27 @@ def run_batch_rows(
     written = spark.read.schema(gold.schema).parquet(f"{output}/gold")
     if single_file:
         export_single_file(written.select(*GOLD_COLUMNS), f"{output}/gold_single", single_file_row_limit)
-    return BatchRunResult(report, decision, written.select(*GOLD_COLUMNS))
+    totals = None
+    if control_totals:
+        stages = {"loaded": normalize_claims(claims_raw), "latest": latest, "clean": clean}
+        amounts = written.select(PARTITION, displayed_amount("claim_amount").alias("claim_amount"))
+        by_stage = [monthly_control_totals(rows, year_month("claim_date"), stage) for stage, rows in stages.items()]
+        by_stage.append(monthly_control_totals(amounts, F.col(PARTITION), "gold"))
+        totals = write_table(reduce(DataFrame.unionByName, by_stage), f"{output}/control_totals")
+    return BatchRunResult(report, decision, written.select(*GOLD_COLUMNS), totals)
+
+
+def monthly_control_totals(rows: DataFrame, month: Column, stage: str) -> DataFrame:
+    """Number of rows and exact sum of ``claim_amount`` per month; rows without a date are one group."""
+    total = F.coalesce(F.sum(F.col("claim_amount").cast(TOTAL_TYPE)), F.lit(0)).cast(TOTAL_TYPE)
+    return rows.groupBy(month.alias(PARTITION)).agg(F.count("*").alias("row_count"), total.alias("amount_total")).select(
+        F.lit(stage).alias("stage"), PARTITION, "row_count", "amount_total"
+    )
+
+
+def batch_run_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and claimed money per claim month from load to written gold, as the batch run itself reports them."""
+    return run_batch(spark, data_dir, run_dir(spark, "control_totals"), gate=False, control_totals=True).totals
 
 
 def claims_batch_etl(spark: SparkSession, data_dir: str, gate: bool = True) -> DataFrame:

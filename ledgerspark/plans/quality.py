@@ -14,6 +14,7 @@ from ledgerspark.operators.quality import (
     enforce_gate,
     gate_decision,
     quality_report,
+    report_after_loads,
     report_by_group,
     rule_catalogue,
     rules_by_month,
@@ -21,8 +22,12 @@ from ledgerspark.operators.quality import (
     tolerated_report,
     violations,
 )
+from ledgerspark.operators.normalize import normalize_claims
+from ledgerspark.operators.spelling import one_error_apart
+from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.stages import ClaimRun, normalized_claims
 from ledgerspark.session import run_dir
+from ledgerspark.sources import tables
 
 REPORT_JSON_SCHEMA = (
     "summary struct<total_rules: bigint, errors: bigint, warnings: bigint>, "
@@ -214,3 +219,35 @@ def agg_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.join(known_ids, "policyholder_id", "left").select(
         "policyholder_id", F.coalesce(F.col("_known"), F.lit(False)).alias("known"), "claim_rows"
     )
+
+
+def dq_report_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine rules after each day's landed files, with the failures that the day brought and cleared.
+
+    A file belongs to the UTC day of its first arrival.
+    """
+    run = ClaimRun(spark, data_dir)
+    lines = tables.landing_lines(spark, data_dir)
+    loads = lines.groupBy(F.col("file_name").alias("source_file")).agg(utc_date(F.min("file_arrived_at")).alias("load_date"))
+    before = normalize_claims(run.claim_records()).withColumn("load_date", F.lit(None).cast("date"))
+    landed = normalize_claims(landed_claim_rows(spark, data_dir), keep=("source_file",)).join(loads, "source_file")
+    return report_after_loads(before.unionByName(landed.drop("source_file")), run.dimension(), loads)
+
+
+def unknown_policyholder_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known policyholder ids at most one typing error from each unknown one, with the claims that speak for them.
+
+    Claims are counted per unknown id and region first, so a frequent id costs
+    no more than a rare one.
+    """
+    run = ClaimRun(spark, data_dir)
+    dimension = run.dimension()
+    counts = run.clean().groupBy("policyholder_id", F.col("region").alias("claim_region")).agg(F.count(F.lit(1)).alias("n"))
+    unknown = missing_policyholder(counts, dimension, run.broadcast).withColumnRenamed("policyholder_id", "unknown_id")
+    known = dimension.select(F.col("policyholder_id").alias("known_id"), "region")
+    pairs = one_error_apart(unknown.select("unknown_id"), known.select("known_id"), "unknown_id", "known_id")
+    evidence = pairs.join(known, "known_id").join(unknown, "unknown_id")
+    return evidence.groupBy("unknown_id", "known_id", "distance").agg(
+        F.sum("n").alias("claim_count"),
+        F.coalesce(F.sum(F.when(F.col("claim_region") == F.col("region"), F.col("n"))), F.lit(0)).alias("region_claims"),
+    )

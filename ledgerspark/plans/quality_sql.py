@@ -192,3 +192,15 @@ SELECT *, CASE WHEN checked_count = 0 THEN 0 ELSE failed_count / checked_count E
        CASE WHEN checked_count = 0 THEN true ELSE failed_count / checked_count <= tolerance END AS passed
 FROM r
 """
+
+_FOLDED = "translate({x}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+_ERRORS = f"levenshtein({_FOLDED.format(x='c.policyholder_id')}, {_FOLDED.format(x='d.policyholder_id')})"
+
+UNKNOWN_POLICYHOLDER_SUGGESTIONS_SQL = f"""
+WITH d AS ({POLICYHOLDER_DIMENSION_SQL}),
+c AS (SELECT * FROM ({CLEAN_CLAIMS_SQL}) WHERE policyholder_id NOT IN (SELECT policyholder_id FROM d))
+SELECT c.policyholder_id AS unknown_id, d.policyholder_id AS known_id, CAST({_ERRORS} AS INTEGER) AS distance,
+       count(*) AS claim_count, count(*) FILTER (c.region = d.region) AS region_claims
+FROM c JOIN d ON {_ERRORS} <= 1
+GROUP BY 1, 2, 3
+"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ledgerspark.plans import claim_versions, claim_versions_sql, claims, claims_sql, history, history_sql, landing, landing_sql
+from ledgerspark.plans import claim_versions, claim_versions_sql, claims, claims_sql, exports, history, history_sql, landing, landing_sql
 from ledgerspark.plans import quality, quality_sql, reports, reports_sql
 from oracle import assert_same, duck
 
@@ -67,6 +67,8 @@ CASES = [
     (history.policyholder_region_history, history_sql.POLICYHOLDER_HISTORY_SQL, False),
     (history.policyholder_upsert_merge, history_sql.POLICYHOLDER_UPSERT_SQL, False),
     (quality.dq_rule_tolerance, quality_sql.TOLERATED_RULES_SQL, False),
+    (quality.unknown_policyholder_suggestions, quality_sql.UNKNOWN_POLICYHOLDER_SUGGESTIONS_SQL, False),
+    (exports.batch_run_control_totals, claims_sql.CONTROL_TOTALS_SQL, False),
     (claim_versions.claim_row_outcome, claim_versions_sql.CLAIM_LINE_OUTCOMES_SQL, False),
     (claim_versions.region_match_at_loss, claim_versions_sql.REGION_AT_LOSS_SQL, False),
     (claim_versions.loss_development_triangle, claim_versions_sql.LOSS_DEVELOPMENT_SQL, False),
