@@ -68,3 +68,17 @@ def upsert_dimension(state: DataFrame, batch_latest: DataFrame, key: str, attrs:
         .otherwise(F.lit("unchanged"))
     )
     return both.select(key, *merged, change.alias("change"))
+
+
+def merge_policyholders(state: VersionedState, batch_latest: DataFrame) -> DataFrame:
+    """Merge the latest batch row per policyholder into the stored dimension; returns all of it with each row's change.
+
+    Only buckets with an inserted or updated policyholder are written.
+    """
+    stored = state.read(batch_latest.schema)
+    attrs = [c for c in batch_latest.columns if c != state.key]
+    merged = write_table(upsert_dimension(stored, batch_latest, state.key, attrs), f"{run_dir(state.spark, 'merged_policyholders')}/rows")
+    buckets = state.touched_buckets(merged.where("change <> 'unchanged'").select(state.key))
+    if buckets:
+        state.commit(merged.drop("change").where(state.bucket_of().isin(buckets)), buckets=buckets)
+    return merged

@@ -234,7 +234,7 @@ def gold_single_file_export(spark: SparkSession, data_dir: str, row_limit: int =
 
 def gold_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold with decimal amount and date, written as Parquet partitioned by claim_period."""
-    typed = typed_gold_rows(ClaimRun(spark, data_dir).joined())
+    typed = typed_gold_rows(ClaimRun(spark, data_dir).joined()).hint("rebalance", PARTITION)
     return write_table(typed, f"{run_dir(spark, 'gold_typed')}/gold", partition_by=[PARTITION])
 
 
@@ -264,18 +264,9 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_partitions(spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
-    """Rewrite a many-file partitioned gold output into the fewest bounded files per folder.
-
-    The source is the gold export written the fast way (every task writes its
-    own file per month), which leaves many small files per folder.
-    """
-    base = run_dir(spark, "gold_compact")
-    source = write_csv_dataset(
-        ClaimRun(spark, data_dir).gold(), f"{base}/source", [PARTITION], "overwrite", max_rows_per_file, cluster=False
-    )
-    return compact_dataset(
-        spark, source, f"{base}/target", PARTITION, ["claim_id"], max_rows_per_file, f"{base}/staging"
-    )
+    """The partitioned gold export rewritten into the fewest bounded files per folder."""
+    source = gold_partitioned_export(spark, data_dir, max_rows_per_file)
+    return compact_dataset(source, f"{run_dir(spark, 'gold_compact')}/gold", PARTITION, max_rows_per_file)
 
 
 def read_gold_export(spark: SparkSession, path: str) -> DataFrame:

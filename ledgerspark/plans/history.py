@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark.config import CLEAN_CLAIM_COLUMNS, CRITICAL_CLAIM_COLUMNS
 from ledgerspark.operators.dedup import drop_incomplete, keep_latest_claims, keep_latest_extract, winner_changes
 from ledgerspark.operators.history import attribute_history, changed_months
-from ledgerspark.operators.merge import merge_claim_versions, upsert_dimension
+from ledgerspark.operators.merge import merge_claim_versions, merge_policyholders
 from ledgerspark.operators.normalize import normalize_claims, normalize_policyholders
 from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.stages import clean_claims, policyholder_dimension
@@ -48,19 +48,12 @@ def policyholder_region_history(spark: SparkSession, data_dir: str) -> DataFrame
 def policyholder_upsert_merge(
     spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Merge extracts from ``cutoff`` on into the dimension built from earlier extracts.
-
-    The dimension table is written, merged, and rewritten; applying the same
-    batch a second time leaves it equal and reports every key 'unchanged'.
-    """
+    """Merge extracts from ``cutoff`` on into the stored dimension of earlier extracts."""
     rows = _cleaned_extract_rows(spark, data_dir)
     before = F.col("extracted_at") < F.lit(cutoff)
-    path = run_dir(spark, "policyholder_upsert")
-    state = write_table(keep_latest_extract(rows.where(before)), f"{path}/v0")
-    batch = keep_latest_extract(rows.where(~before))
-    attrs = ["policyholder_name", "region"]
-    merged = write_table(upsert_dimension(state, batch, "policyholder_id", attrs), f"{path}/v1")
-    return merged
+    state = VersionedState(spark, f"{run_dir(spark, 'policyholder_upsert')}/policyholders", "policyholder_id")
+    state.commit(keep_latest_extract(rows.where(before)))
+    return merge_policyholders(state, keep_latest_extract(rows.where(~before)))
 
 
 def claims_as_of(raw: DataFrame, as_of: dt.datetime) -> DataFrame:

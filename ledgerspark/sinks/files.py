@@ -112,46 +112,17 @@ def export_single_file(df: DataFrame, path: str, row_limit: int | None = None) -
     return read_csv_dataset(df.sparkSession, path, df.columns, [])
 
 
-def compact_dataset(
-    spark: SparkSession,
-    source: DataFrame,
-    target: str,
-    partition_by: str,
-    order_by: list[str],
-    max_rows_per_file: int,
-    staging: str,
-) -> DataFrame:
-    """Rewrite ``source`` into ``target`` with the fewest files of at most ``max_rows_per_file`` rows per folder.
-
-    Rows are range-sorted by (partition, ``order_by``) so a hot folder is spread
-    over many tasks; the sorted rows get a position within their folder from
-    per-task counts (a table of at most tasks + folders rows, broadcast), and
-    position // max_rows_per_file names the output file.  Each file bucket is
-    then written by exactly one task.  ``staging`` receives the sorted rows so
-    the positions stay stable if a task is retried.
+def compact_dataset(source: DataFrame, target: str, partition_by: str, max_rows_per_file: int) -> DataFrame:
+    """Rewrite a dataset as read from its files into ``target``, with the fewest files of at most ``max_rows_per_file`` rows per folder.
+
+    Nothing is sorted.  A first pass counts the rows of each source file, which
+    gives every row its place in its folder; the place names the output file,
+    and each of those is written by one task.
     """
-    sorted_rows = source.orderBy(partition_by, *order_by).withColumn("_idx", F.monotonically_increasing_id())
-    sorted_rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    task = (F.col("_idx") / F.lit(1 << 33)).cast("long")
-    spans = (
-        staged.groupBy(partition_by, task.alias("_task"))
-        .agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    )
-    before = Window.partitionBy(partition_by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = spans.select(
-        partition_by, "_task", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    positioned = staged.withColumn("_task", task).join(F.broadcast(offsets), [partition_by, "_task"])
-    bucket = ((F.col("_offset") + F.col("_idx") - F.col("_first")) / F.lit(max_rows_per_file)).cast("long")
-    out = positioned.withColumn("_bucket", bucket).repartition(partition_by, "_bucket")
-    data_columns = [c for c in source.columns if c != partition_by]
-    (
-        out.select(*data_columns, partition_by)
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .option("maxRecordsPerFile", int(max_rows_per_file))
-        .partitionBy(partition_by)
-        .csv(target)
-    )
-    return read_csv_dataset(spark, target, data_columns, [partition_by])
+    placed = source.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+    files = placed.groupBy(partition_by, "_file").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(partition_by).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    shift = files.select("_file", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    bucket = F.floor((F.col("_id") + F.col("_shift")) / max_rows_per_file)
+    rows = placed.join(shift, "_file").withColumn("_bucket", bucket).repartition(partition_by, "_bucket")
+    return write_csv_dataset(rows.select(*source.columns), target, [partition_by], "overwrite", max_rows_per_file, cluster=False)

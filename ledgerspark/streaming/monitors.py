@@ -12,12 +12,16 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA, CRITICAL_CLAIM_COLUMNS, TOTAL_TYPE
 from ledgerspark.functions.parse import utc_date, year_month
 from ledgerspark.functions.text import region_outside_domain
-from ledgerspark.operators.dedup import asc_nulls_last, keep_latest_claims, keep_min_by
+from ledgerspark.operators.dedup import keep_min_by
+from ledgerspark.operators.merge import changed_claims, store_claims
 from ledgerspark.operators.normalize import normalize_claims
+from ledgerspark.session import run_dir
+from ledgerspark.sinks.files import write_table
 from ledgerspark.sinks.state import VersionedState
 from ledgerspark.sources.landing import classify_lines, file_quality
 from ledgerspark.streaming.ingest import stream_id
@@ -177,41 +181,48 @@ def _contribution(winners: DataFrame, sign: int) -> DataFrame:
     return winners.where(complete).select(
         "policyholder_id",
         year_month("claim_date").alias("year_month"),
-        (F.col("claim_amount") * sign).cast(TOTAL_TYPE).alias("d_amount"),
-        F.lit(sign).cast("bigint").alias("d_count"),
+        (F.col("claim_amount") * sign).cast(TOTAL_TYPE).alias("total_amount"),
+        F.lit(sign).cast("bigint").alias("claim_count"),
     )
 
 
+TOTALS = "policyholder_id string, year_month string, total_amount decimal(38,2), claim_count bigint"
+
+
 def run_monthly_aggregates(
     spark: SparkSession, claim_stream: DataFrame, state: VersionedState, out: str, checkpoint: str
 ) -> DataFrame:
     """Policyholder-month totals kept current while claim versions stream in.
 
-    Per batch, the touched claims' previous winners are subtracted and their
-    new winners added (incomplete winners count nowhere), as one delta folder
-    per batch; then the claim state is merged.  The delta is written before
-    the state commit and the commit is skipped for an already committed batch
-    id, so a replay after a crash neither loses nor doubles a delta.
+    Per batch, the changed claims' previous winners are subtracted and their
+    new winners added (incomplete winners count nowhere), and the totals of the
+    policyholders concerned are rewritten under ``out``.  The claim state is
+    merged last.  Each of the two commits is skipped for a batch that it
+    already holds, so a replay after a crash neither loses nor doubles a change.
     """
-    deltas = f"{out}/deltas"
+    totals = VersionedState(spark, f"{out}/totals", "policyholder_id", state.buckets)
+    schema = StructType.fromDDL(TOTALS)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("policyholder_id", "year_month").agg(
+            F.sum("total_amount").cast(TOTAL_TYPE).alias("total_amount"), F.sum("claim_count").alias("claim_count")
+        )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = stream_id(spark, checkpoint)
-        if state.has_committed(f"{stream}/{batch_id}"):
+        name = f"{stream_id(spark, checkpoint)}/{batch_id}"
+        if state.has_committed(name):
             return
-        rows = normalize_claims(batch).select(*[f.name for f in CLEAN_CLAIMS_SCHEMA.fields])
-        ids = rows.select("claim_id").distinct()
-        touched = state.touched_buckets(ids)
-        current = state.read(CLEAN_CLAIMS_SCHEMA, touched)
-        old = current.join(ids, current["claim_id"].eqNullSafe(ids["claim_id"]), "left_semi")
-        new = keep_latest_claims(old.unionByName(rows))
-        _write_batch(_contribution(old, -1).unionByName(_contribution(new, 1)), f"{deltas}/stream={stream}", batch_id)
-        state.commit(keep_latest_claims(current.unionByName(rows)), f"{stream}/{batch_id}", touched)
+        staging = run_dir(spark, "monthly_totals")
+        changed = write_table(changed_claims(state, normalize_claims(batch)), f"{staging}/claims")
+        if not totals.has_committed(name):
+            ids = changed.select(F.col("claim_id").alias("_id"))
+            stored = state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(ids, "_id"))
+            old = stored.join(ids, F.col("claim_id").eqNullSafe(F.col("_id")), "left_semi")
+            change = write_table(summed(_contribution(old, -1).unionByName(_contribution(changed, 1))), f"{staging}/change")
+            touched = totals.touched_buckets(change.select("policyholder_id"))
+            if touched:
+                totals.commit(summed(totals.read(schema, touched).unionByName(change)), name, touched)
+        store_claims(state, changed, name)
 
     run_batches(claim_stream, handle, checkpoint)
-    d = spark.read.parquet(deltas)
-    totals = d.groupBy("policyholder_id", "year_month").agg(
-        F.sum("d_amount").cast(TOTAL_TYPE).alias("total_amount"), F.sum("d_count").cast("bigint").alias("claim_count")
-    )
-    return totals.where(F.col("claim_count") > 0)
-
+    return totals.read(schema).where(F.col("claim_count") > 0)

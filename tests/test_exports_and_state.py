@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
 from ledgerspark.operators.dedup import keep_latest_claims
-from ledgerspark.operators.merge import merge_claim_versions
+from ledgerspark.operators.merge import merge_claim_versions, merge_policyholders
 from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.operators.quality import QualityGateError
 from ledgerspark.plans import claims, exports
@@ -54,7 +54,7 @@ def test_gold_export_bounds_and_compaction(spark, gold, tmp_path):
     base = str(tmp_path)
     src = write_csv_dataset(gold, f"{base}/src", ["claim_period"], "overwrite", 7)
     assert _same(src, _as_read_back(gold).select(*src.columns))
-    out = compact_dataset(spark, src, f"{base}/dst", "claim_period", ["claim_id"], 20, f"{base}/stage")
+    out = compact_dataset(src, f"{base}/dst", "claim_period", 20)
     assert _same(out, src)
     for folder in glob.glob(f"{base}/dst/claim_period=*"):
         files = glob.glob(f"{folder}/*.csv")
@@ -145,3 +145,17 @@ def test_state_merge_is_idempotent_and_ignores_torn_writes(spark, sf_small):
     # Made-up torn write: data of a next version without a log entry is never read.
     expected.withColumn("claim_amount", F.col("claim_amount") * 3).write.parquet(f"{root}/v=999/_bucket=0")
     assert _same(state.read(CLEAN_CLAIMS_SCHEMA), expected)
+
+
+def test_policyholder_batch_applied_twice(spark):
+    """The second run of a batch finds every policyholder unchanged and writes nothing."""
+    schema = "policyholder_id string, policyholder_name string, region string"
+    state = VersionedState(spark, run_dir(spark, "test_policyholders"), "policyholder_id", buckets=4)
+    state.commit(spark.createDataFrame([("P1", "Ann", "East"), ("P2", None, "West"), ("P3", "Cy", None)], schema))
+    batch = spark.createDataFrame([("P2", None, "West"), ("P3", "Cy", "North"), ("P4", "Di", "East")], schema)
+    rows = [("P1", "Ann", "East"), ("P2", None, "West"), ("P3", "Cy", "North"), ("P4", "Di", "East")]
+    first = merge_policyholders(state, batch)
+    assert sorted(map(tuple, first.collect())) == [(*r, c) for r, c in zip(rows, ("unchanged", "unchanged", "updated", "inserted"), strict=True)]
+    versions = state.log().count()
+    assert sorted(map(tuple, merge_policyholders(state, batch).collect())) == [(*r, "unchanged") for r in rows]
+    assert state.log().count() == versions
