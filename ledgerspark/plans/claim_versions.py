@@ -91,24 +91,33 @@ def _booking(version: str, sign: int) -> Column:
     )
 
 
-def loss_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Claims and amounts per loss month as known at the end of each month with arrivals, for reserving.
+def _arrived_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw claim rows with ``month``, the first day of the UTC month they arrived in."""
+    raw = tables.claim_records(spark, data_dir).where(F.col("arrived_at").isNotNull())
+    return raw.withColumn("month", F.trunc(utc_date("arrived_at"), "month"))
+
+
+def _booked(arrived: DataFrame) -> DataFrame:
+    """What each month of arrivals adds to the claims and amounts of each loss month.
 
     When a claim's standing version changes, the old one is taken out of its
-    loss month and the new one added; running sums of these bookings give
-    every month-end without computing the clean table once per month.
+    loss month and the new one added.  Sums of these bookings give every
+    month-end without computing the clean table once per month.
     """
-    raw = tables.claim_records(spark, data_dir).where(F.col("arrived_at").isNotNull())
-    raw = raw.withColumn("month", F.trunc(utc_date("arrived_at"), "month"))
-    months = raw.select("month").distinct()
-    last = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
-    changes = winner_changes(normalize_claims(raw, keep=("month",)).where(F.col("claim_id").isNotNull()), "month")
+    changes = winner_changes(normalize_claims(arrived, keep=("month",)).where(F.col("claim_id").isNotNull()), "month")
     changes = changes.where(~F.col("before").eqNullSafe(F.col("after")))
     bookings = changes.select("month", F.inline(F.array_compact(F.array(_booking("before", -1), _booking("after", 1)))))
-    booked = bookings.groupBy("loss", "month").agg(F.sum("claims").alias("claims"), F.sum("amount").alias("amount"))
+    return bookings.groupBy("loss", "month").agg(F.sum("claims").alias("claims"), F.sum("amount").alias("amount"))
+
+
+def loss_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and amounts per loss month as known at the end of each month with arrivals, for reserving."""
+    arrived = _arrived_claims(spark, data_dir)
+    months = arrived.select("month").distinct()
+    last = F.lit(months.agg(F.max("month")).first()[0]).cast("date")
     by_month = Window.partitionBy("loss").orderBy("month")
     until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), last)
-    standing = booked.select(
+    standing = _booked(arrived).select(
         "loss",
         F.sum("claims").over(by_month).alias("claim_count"),
         F.sum("amount").over(by_month).cast(TOTAL_TYPE).alias("incurred_amount"),
@@ -124,6 +133,42 @@ def loss_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def loss_reserve_projection(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
+    """Expected final amount and reserve of the last ``horizon`` loss months, by the chain-ladder method.
+
+    The factor of age ``d`` is the growth from age ``d`` to ``d + 1`` of all loss
+    months since the first arrivals that have reached both ages.  Everything
+    after the bookings works on one row per loss month and month of arrivals.
+    """
+    arrived = _arrived_claims(spark, data_dir)
+    first, last = (F.lit(m).cast("date") for m in arrived.agg(F.min("month"), F.max("month")).first())
+    # Rows that came before their own loss month ended belong to age 0.
+    age = F.greatest(F.months_between("month", "loss").cast("int"), F.lit(0))
+    booked = _booked(arrived).select("loss", "claims", "amount", age.alias("age"), F.months_between(last, "loss").cast("int").alias("reached"))
+
+    ages = F.sequence(F.greatest(F.col("age") - 1, F.lit(0)), F.least(F.col("reached"), F.lit(horizon)) - 1)
+    growing = booked.where((F.col("loss") >= first) & (F.col("reached") >= F.greatest("age", F.lit(1))) & (F.col("age") <= horizon))
+    grown = growing.withColumn("d", F.explode(ages)).groupBy("d").agg(
+        F.sum("amount").alias("later"), F.sum(F.when(F.col("age") <= F.col("d"), F.col("amount"))).alias("sooner")
+    )
+    factor = F.when(F.col("sooner") > 0, F.col("later").cast("double") / F.col("sooner").cast("double")).otherwise(1.0)
+    steps = spark.range(horizon).select(F.col("id").cast("int").alias("d")).join(grown, "d", "left").select("d", factor.alias("factor"))
+    to_final = steps.select(F.explode(F.sequence(F.lit(0), "d")).alias("reached"), "factor").groupBy("reached").agg(F.product("factor").alias("factor_to_final"))
+
+    known = booked.where(F.col("reached").between(0, horizon - 1)).groupBy("loss", "reached").agg(
+        F.sum("claims").alias("claims"), F.sum("amount").cast(TOTAL_TYPE).alias("known_amount")
+    )
+    final = F.col("known_amount").cast("double") * F.col("factor_to_final")
+    return known.where("claims > 0").join(to_final, "reached").select(
+        year_month("loss").alias("loss_month"),
+        F.col("reached").alias("development_months"),
+        "known_amount",
+        "factor_to_final",
+        final.alias("final_amount"),
+        (final - F.col("known_amount").cast("double")).alias("reserve"),
+    )
+
+
 def claims_upsert_touched_buckets(
     spark: SparkSession, data_dir: str, bucket_counts: tuple[int, ...] = (64, 1024, 16384)
 ) -> DataFrame:

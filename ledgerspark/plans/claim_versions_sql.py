@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs on claim versions; see ``claims_sql``."""
 
-from ledgerspark.plans.claims_sql import CLEAN_CLAIMS_SQL, LATEST_CLAIMS_SQL, NORMALIZED_CLAIMS_SQL
+from ledgerspark.plans.claims_sql import _AMOUNT, _AMOUNT_TEXT, _DATE, CLEAN_CLAIMS_SQL, LATEST_CLAIMS_SQL, NORMALIZED_CLAIMS_SQL
 from ledgerspark.plans.history_sql import POLICYHOLDER_HISTORY_SQL
 
 CLAIM_LINE_OUTCOMES_SQL = f"""
@@ -48,3 +48,53 @@ FROM known
 WHERE claim_id IS NOT NULL AND policyholder_id IS NOT NULL AND claim_date IS NOT NULL AND claim_amount IS NOT NULL
 GROUP BY ALL
 """
+
+# Reads every cell of the chain ladder from the development table above.
+LOSS_RESERVE_SQL = f"""
+WITH t AS (SELECT CAST(loss_month || '-01' AS DATE) AS loss, CAST(valuation_month || '-01' AS DATE) AS valued, claim_count, incurred_amount
+           FROM ({LOSS_DEVELOPMENT_SQL})),
+arrivals AS (SELECT DISTINCT CAST(date_trunc('month', arrived_at) AS DATE) AS month FROM claim_records WHERE arrived_at IS NOT NULL),
+span AS (SELECT min(month) AS f, max(month) AS n FROM arrivals),
+cells AS (
+  SELECT CAST(l.loss AS DATE) AS loss, d.d, (SELECT max(month) FROM arrivals WHERE month <= l.loss + to_months(CAST(d.d AS INT))) AS valued
+  FROM span, (SELECT unnest(generate_series(f, n, INTERVAL 1 MONTH)) AS loss FROM span) l, range(25) d(d)
+  WHERE l.loss + to_months(CAST(d.d AS INT)) <= n),
+known AS (SELECT c.loss, c.d, coalesce(t.incurred_amount, 0) AS amount FROM cells c LEFT JOIN t ON t.loss = c.loss AND t.valued = c.valued),
+sums AS (SELECT a.d, sum(b.amount) AS later, sum(a.amount) AS sooner FROM known a JOIN known b ON a.loss = b.loss AND b.d = a.d + 1 GROUP BY a.d),
+factors AS (
+  SELECT r.d, CASE WHEN sooner > 0 THEN CAST(later AS DOUBLE) / CAST(sooner AS DOUBLE) ELSE 1 END AS factor
+  FROM range(24) r(d) LEFT JOIN sums ON sums.d = r.d),
+recent AS (
+  SELECT loss, date_diff('month', loss, n) AS age, incurred_amount FROM t, span WHERE valued = n AND date_diff('month', loss, n) BETWEEN 0 AND 23),
+final AS (SELECT loss, age, incurred_amount, product(factor) AS factor FROM recent JOIN factors ON d >= age GROUP BY ALL)
+SELECT strftime(loss, '%Y-%m') AS loss_month, CAST(age AS INT) AS development_months, incurred_amount AS known_amount, factor AS factor_to_final,
+       CAST(incurred_amount AS DOUBLE) * factor AS final_amount,
+       CAST(incurred_amount AS DOUBLE) * factor - CAST(incurred_amount AS DOUBLE) AS reserve
+FROM final
+"""
+
+_REPAIRED_DATE = "regexp_replace(trim(claim_date, ' '), 'T.*', '', 's')"
+_REPAIRED_CLAIMS_SQL = f"""
+SELECT * REPLACE (
+  CASE WHEN {_AMOUNT.format(x="claim_amount")} IS NULL AND {_AMOUNT_TEXT.format(x="claim_amount")} <> ''
+       THEN replace(replace(claim_amount, '$', ''), ' ', '') ELSE claim_amount END AS claim_amount,
+  CASE WHEN {_DATE.format(x="claim_date")} IS NOT NULL THEN claim_date
+       WHEN regexp_full_match({_REPAIRED_DATE}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+       THEN concat(split_part({_REPAIRED_DATE}, '/', 3), '-', lpad(split_part({_REPAIRED_DATE}, '/', 2), 2, '0'), '-',
+                   lpad(split_part({_REPAIRED_DATE}, '/', 1), 2, '0'))
+       WHEN regexp_full_match({_REPAIRED_DATE}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+       THEN concat(split_part({_REPAIRED_DATE}, '-', 1), '-', lpad(split_part({_REPAIRED_DATE}, '-', 2), 2, '0'), '-',
+                   lpad(split_part({_REPAIRED_DATE}, '-', 3), 2, '0'))
+       END AS claim_date)
+FROM claim_records
+"""
+
+REPAIRED_CLAIMS_SQL = f"""
+WITH repaired AS ({_REPAIRED_CLAIMS_SQL}), b AS ({CLEAN_CLAIMS_SQL}), a AS ({CLEAN_CLAIMS_SQL.replace("FROM claim_records", "FROM repaired")})
+SELECT coalesce(a.claim_id, b.claim_id) AS claim_id,
+       CASE WHEN b.claim_id IS NULL THEN 'recovered' WHEN a.claim_id IS NULL THEN 'lost' ELSE 'changed' END AS change,
+       b.claim_amount AS amount_before, a.claim_amount AS amount_after, b.claim_date AS date_before, a.claim_date AS date_after
+FROM b FULL JOIN a ON a.claim_id = b.claim_id
+WHERE (a.claim_id, a.policyholder_id, a.region, a.claim_priority, a.claim_amount, a.claim_date)
+      IS DISTINCT FROM (b.claim_id, b.policyholder_id, b.region, b.claim_priority, b.claim_amount, b.claim_date)
+"""

@@ -103,14 +103,13 @@ def hash_id_md5(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select("claim_id", hash_id("claim_id", "md5").alias("hash_id"))
 
 
-def claims_raw_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded claim rows whose amount or date text is malformed, with the reasons.
+def malformed_rows(raw: DataFrame) -> DataFrame:
+    """Claim rows whose amount or date text is malformed, with the reasons.
 
     Quarantine instead of failure: the run keeps going and the bad rows stay
     visible.  Rows are filtered before the copies of a file line are merged,
     so only the rejected rows reach the shuffle on the line identity.
     """
-    raw = tables.claim_records(spark, data_dir)
     bad_amount = amount_malformed("claim_amount")
     bad_date = date_malformed("claim_date")
     flagged = raw.select(
@@ -128,6 +127,11 @@ def claims_raw_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def claims_raw_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded claim rows whose amount or date text is malformed, with the reasons."""
+    return malformed_rows(tables.claim_records(spark, data_dir))
+
+
 def digest_service(ids: pd.Series) -> pd.Series:
     """Local stand-in for a remote digest service: MD4 hex per id.
 

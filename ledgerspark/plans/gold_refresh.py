@@ -27,7 +27,7 @@ from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.stages import ClaimRun
 from ledgerspark.session import run_dir
-from ledgerspark.sinks.files import write_table
+from ledgerspark.sinks.files import folder_values, replace_folders, write_table
 from ledgerspark.sinks.state import VersionedState
 
 MONTH = "claim_period"
@@ -51,11 +51,6 @@ def build_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame, p
     write_table(gold.hint("rebalance", MONTH), path, [MONTH], max_records_per_file=MAX_ROWS_PER_FILE)
 
 
-def _months(rows: DataFrame) -> list[str]:
-    """The distinct claim months of some rows; a calendar bounds their number."""
-    return sorted(r[0] for r in rows.select(MONTH).where(F.col(MONTH).isNotNull()).distinct().collect())
-
-
 def refresh_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame, path: str, batch_id: str | None = None) -> list[str]:
     """Bring the gold at ``path`` up to date with normalised claim rows; returns the months that changed.
 
@@ -67,20 +62,15 @@ def refresh_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame,
     changed = write_table(changed_claims(state, claims), f"{staging}/claims")
     ids = changed.select("claim_id")
     before = state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(ids)).join(ids, "claim_id", "left_semi")
-    near = _months(before.union(changed).select(year_month("claim_date").alias(MONTH)))
+    near = folder_values(before.union(changed).select(year_month("claim_date").alias(MONTH)), MONTH)
     stored = read_gold(spark, path).where(F.col(MONTH).isin(near))
     old = stored.join(ids, "claim_id", "left_semi")
     new = write_table(gold_of(changed, dimension), f"{staging}/gold")
-    months = _months(old.subtract(new).union(new.subtract(old)))
+    months = folder_values(old.subtract(new).union(new.subtract(old)), MONTH)
     if months:
         rewritten = F.col(MONTH).isin(months)
         rows = stored.where(rewritten).join(ids, "claim_id", "left_anti").union(new.where(rewritten))
-        # Written aside first, since a folder can't be read and replaced at once.
-        ready = write_table(rows, f"{staging}/months")
-        writer = ready.hint("rebalance", MONTH).write.mode("overwrite").partitionBy(MONTH).option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-        for month in set(months) - set(_months(ready)):
-            ready.where("1 = 0").drop(MONTH).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
+        replace_folders(rows, path, MONTH, months, f"{staging}/months", MAX_ROWS_PER_FILE)
     store_claims(state, changed, batch_id)
     return months
 

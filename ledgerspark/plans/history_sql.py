@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the history and snapshot jobs; see ``claims_sql``."""
 
-from ledgerspark.plans.claims_sql import CLEAN_POLICYHOLDER_ROWS_SQL, _AMOUNT, _DATE, _title
+from ledgerspark.plans.claims_sql import CLEAN_POLICYHOLDER_ROWS_SQL, JOINED_CLAIMS_SQL, POLICYHOLDER_DIMENSION_SQL, _AMOUNT, _DATE, _title
 
 _CLEAN_FROM = """
 SELECT claim_id, policyholder_id, region, claim_type, claim_priority, claim_amount, claim_date FROM (
@@ -85,3 +85,18 @@ QUALIFY row_number() OVER (
   ORDER BY extracted_at DESC, source_line ASC, source_file ASC,
            policyholder_name ASC NULLS LAST, region ASC NULLS LAST) = 1
 """
+
+_ERASED_IDS = ", ".join(f"'PH_{n}'" for n in range(501, 521))
+ERASURE_REPORT_SQL = f"""
+WITH stored AS (
+  SELECT 'raw' AS table_name, coalesce(trim(policyholder_id, ' ') IN ({_ERASED_IDS}), false) AS erased FROM policyholder_records
+  UNION ALL SELECT 'dimension', policyholder_id IN ({_ERASED_IDS}) FROM ({POLICYHOLDER_DIMENSION_SQL})
+  UNION ALL SELECT 'history', policyholder_id IN ({_ERASED_IDS}) FROM ({POLICYHOLDER_HISTORY_SQL}))
+SELECT table_name, NULL AS claim_period, count(*) AS rows_before, count(*) FILTER (WHERE NOT erased) AS rows_after,
+       count(*) FILTER (WHERE erased) AS rows_changed
+FROM stored GROUP BY table_name
+UNION ALL
+SELECT 'gold', strftime(claim_date, '%Y-%m'), count(*), count(*),
+       count(*) FILTER (WHERE policyholder_id IN ({_ERASED_IDS}) AND policyholder_name IS NOT NULL)
+FROM ({JOINED_CLAIMS_SQL}) GROUP BY 2
+"""

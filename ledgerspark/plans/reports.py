@@ -16,7 +16,9 @@ from ledgerspark.config import TOTAL_TYPE, URGENT_THRESHOLD
 from ledgerspark.functions.derive import classify_prefix, is_urgent, priority_flag, source_system_id
 from ledgerspark.functions.parse import amount_malformed, parse_amount, parse_date, utc_date, year_month
 from ledgerspark.functions.text import normalize_region, region_allowed
+from ledgerspark.operators.closeness import close_groups
 from ledgerspark.operators.enrich import MATCHED, match_policyholders
+from ledgerspark.plans.claims import claims_silver_build
 from ledgerspark.plans.stages import ClaimRun
 from ledgerspark.sources import tables
 
@@ -272,6 +274,17 @@ def duplicate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suspected_double_claims(spark: SparkSession, data_dir: str, max_gap: int = 30) -> DataFrame:
+    """Clean claims that may have been submitted twice under different ids.
+
+    They name the same policyholder and amount, and their loss dates follow each
+    other by at most ``max_gap`` days.
+    """
+    claims = claims_silver_build(spark, data_dir).where("policyholder_id <> ''")
+    claims = claims.select("claim_id", "policyholder_id", "claim_amount", "claim_date")
+    return close_groups(claims, ["policyholder_id", "claim_amount"], "claim_date", "claim_id", max_gap)
+
+
 def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per claim id: rows loaded, distinct versions, distinct amounts and dates, arrival span."""
     raw = tables.claim_records(spark, data_dir)

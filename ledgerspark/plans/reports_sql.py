@@ -174,3 +174,15 @@ CLAIM_RECORDS_PROFILE_SQL = "\nUNION ALL\n".join(
     f"CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count FROM claim_records"
     for c in _PROFILED_COLUMNS
 )
+
+DOUBLE_CLAIMS_SQL = f"""
+WITH c AS (
+  SELECT *, coalesce(claim_date - lag(claim_date) OVER w > 30, true) AS starts FROM ({CLEAN_CLAIMS_SQL}) x WHERE policyholder_id <> ''
+  WINDOW w AS (PARTITION BY policyholder_id, claim_amount ORDER BY claim_date, claim_id)),
+g AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY policyholder_id, claim_amount ORDER BY claim_date, claim_id) AS run FROM c)
+SELECT claim_id, policyholder_id, claim_amount, claim_date,
+       min(claim_id) OVER (PARTITION BY policyholder_id, claim_amount, run) AS group_id,
+       count(*) OVER (PARTITION BY policyholder_id, claim_amount, run) AS group_size
+FROM g QUALIFY group_size > 1
+"""

@@ -50,6 +50,27 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
+def folder_values(rows: DataFrame, column: str) -> list:
+    """The distinct values of a partition column; a calendar or a bucket count bounds their number."""
+    return sorted(r[0] for r in rows.select(column).where(F.col(column).isNotNull()).distinct().collect())
+
+
+def replace_folders(rows: DataFrame, path: str, column: str, values: list, staging: str, max_records_per_file: int | None = None) -> None:
+    """Put ``rows`` in place of the folders ``column=value`` of a stored Parquet table; all other folders keep their files.
+
+    ``rows`` may come from that table: they are written to ``staging`` first,
+    since a folder can't be read and replaced at once.  A folder left without
+    rows keeps one empty file.
+    """
+    ready = write_table(rows, staging)
+    writer = ready.hint("rebalance", column).write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", "dynamic")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
+    writer.parquet(path)
+    for value in set(values) - set(folder_values(ready, column)):
+        ready.where("1 = 0").drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 

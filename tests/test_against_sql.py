@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ledgerspark.plans import claim_versions, claim_versions_sql, claims, claims_sql, exports, history, history_sql, landing, landing_sql
+from ledgerspark.plans import claim_repair, claim_versions, claim_versions_sql, claims, claims_sql, erasure, exports, history, history_sql, landing, landing_sql
 from ledgerspark.plans import quality, quality_sql, reports, reports_sql
 from oracle import assert_same, duck
 
@@ -72,6 +72,10 @@ CASES = [
     (claim_versions.claim_row_outcome, claim_versions_sql.CLAIM_LINE_OUTCOMES_SQL, False),
     (claim_versions.region_match_at_loss, claim_versions_sql.REGION_AT_LOSS_SQL, False),
     (claim_versions.loss_development_triangle, claim_versions_sql.LOSS_DEVELOPMENT_SQL, False),
+    (claim_versions.loss_reserve_projection, claim_versions_sql.LOSS_RESERVE_SQL, False),
+    (claim_repair.claims_repair_replay, claim_versions_sql.REPAIRED_CLAIMS_SQL, False),
+    (reports.suspected_double_claims, reports_sql.DOUBLE_CLAIMS_SQL, False),
+    (erasure.policyholder_erasure, history_sql.ERASURE_REPORT_SQL, False),
 ]
 
 
