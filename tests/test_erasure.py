@@ -3,7 +3,6 @@
 import glob
 import os
 
-
 from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.plans import erasure
 from ledgerspark.plans.gold_refresh import MONTH, gold_of, read_gold
