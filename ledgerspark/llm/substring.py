@@ -190,7 +190,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, a
         F.max("doc_id").alias("last_doc"),
         (F.min("words") != F.max("words")).alias("branches"),
     )
-    shared = found.join(anchors.where("source.doc_id < last_doc").drop("last_doc"), "anchor")
+    # Stored, so that the join meets two plain shuffles: only then can Spark split an anchor that many documents have.
+    anchors.where("source.doc_id < last_doc").drop("last_doc").write.parquet(f"{folder}/anchors")
+    shared = found.join(spark.read.parquet(f"{folder}/anchors").hint("merge"), "anchor")
     repeated = F.col("doc_id") > F.col("source.doc_id")
     whole = shared.where(~F.col("branches") & repeated & (F.col("bytes") == F.col("source.bytes")))
     whole.select(*key, run.alias("run")).write.parquet(f"{folder}/whole")
@@ -206,6 +208,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = WINDOW, a
     edges = spark.read.schema(EDGES).parquet(f"{folder}/edges")
     first = edges.groupBy("edge", "digest").agg(F.min("doc_id").alias("first_doc"))
     readers = edges.join(first, ["edge", "digest"]).groupBy("words").agg(F.collect_list(F.struct("place", "first_doc")).alias("first"))
+    readers.write.parquet(f"{folder}/readers")
+    readers = spark.read.parquet(f"{folder}/readers").hint("merge")
     single = branching.join(readers, "words").select(*key, "start", F.explode(F.filter("first", lambda f: f["first_doc"] < F.col("doc_id"))).alias("edge"))
     runs = single.select(*key, F.struct((F.col("start") + F.col("edge.place")).alias("start"), F.lit(1).alias("n")).alias("run"))
     runs = runs.union(spark.read.parquet(f"{folder}/whole"))
