@@ -24,15 +24,20 @@ def _clean(version: str) -> Column:
     return F.when(complete, F.col(version)).alias(version)
 
 
+def _computed(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a generator: Spark then computes their columns once instead of repeating them in each later expression."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def repair_effects(raw: DataFrame) -> DataFrame:
     """The claims whose clean row differs once malformed texts are repaired.
 
     Both winners of a claim, with and without repairs, come from one aggregate over its rows.
     """
     repairs = {"_amount": repaired_amount("claim_amount"), "_date": repaired_date("claim_date")}
-    rows = normalize_claims(raw.withColumns(repairs), keep=tuple(repairs)).where(F.col("claim_id").isNotNull())
-    rows = rows.withColumn("before", claim_version())
-    rows = rows.withColumns({"claim_amount": parse_amount("_amount"), "claim_date": parse_date("_date")}).withColumn("after", claim_version())
+    rows = normalize_claims(_computed(raw.withColumns(repairs)), keep=tuple(repairs)).where(F.col("claim_id").isNotNull())
+    rows = _computed(rows.withColumns({"_amount": parse_amount("_amount"), "_date": parse_date("_date")})).withColumn("before", claim_version())
+    rows = rows.withColumns({"claim_amount": F.col("_amount"), "claim_date": F.col("_date")}).withColumn("after", claim_version())
     winners = rows.groupBy("claim_id").agg(F.min("before").alias("before"), F.min("after").alias("after"))
     both = winners.select("claim_id", _clean("before"), _clean("after")).where(~F.col("before").eqNullSafe(F.col("after")))
     change = F.when(F.col("before").isNull(), "recovered").when(F.col("after").isNull(), "lost").otherwise("changed")
@@ -49,7 +54,7 @@ def repair_effects(raw: DataFrame) -> DataFrame:
 def replay_repaired(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """The effects of repairing ``raw``, and the rows that stay in quarantine with their reasons; both are stored under ``path``."""
     effects = write_table(repair_effects(raw), f"{path}/effects")
-    return effects, write_table(malformed_rows(repair_claims(raw)), f"{path}/quarantine")
+    return effects, write_table(malformed_rows(_computed(repair_claims(raw))), f"{path}/quarantine")
 
 
 def claims_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
