@@ -88,14 +88,14 @@ def run_arrival_quality(spark: SparkSession, claim_stream: DataFrame, out: str,
 
 
 def run_landing_quality(spark: SparkSession, line_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Per landed file: accepted, skipped and rejected lines, kept current as files stream in."""
-    run_batches(
-        file_quality(classify_lines(line_stream)),
-        lambda df, bid: _write_batch(df, out, bid),
-        checkpoint,
-        mode="update",
-    )
-    return latest_per_key(spark, out, ["file_name"])
+    """Per landed file: accepted, skipped and rejected lines, kept current as files stream in.
+
+    Each batch stores the counts of its own lines.  Counts add up, so a file that
+    spans several batches needs no state in the stream.
+    """
+    run_batches(line_stream, lambda df, bid: _write_batch(file_quality(classify_lines(df)), out, bid), checkpoint)
+    counts = _read_batches(spark, out).drop(BATCH)
+    return counts.groupBy("file_name").agg(*[F.sum(c).alias(c) for c in counts.columns if c != "file_name"])
 
 
 # --- daily claims with a lateness cut ----------------------------------------------------

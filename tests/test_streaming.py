@@ -73,6 +73,7 @@ def test_landing_quality_stream(spark):
     got = run_landing_quality(spark, landed_stream(spark, f"{base}/landing", 1), f"{base}/out", f"{base}/ckpt")
     expected = file_quality(classify_lines(lines))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
+    assert not os.path.exists(_local(f"{base}/ckpt/state"))  # counts add up, so batches keep no state
     for r in got.collect():
         assert r["accepted"] + r["skipped"] + r["rejected_count"] == r["line_count"]
 
