@@ -141,8 +141,10 @@ def _candidate_counts(joined: DataFrame, allowed=ALLOWED_REGIONS, keys: tuple[st
 
     Every joined row emits its row-rule failures, a uniqueness candidate (its
     claim_id) and, when unmatched, a referential candidate (its
-    policyholder_id).  The aggregate is combined map-side, so a hot id (or
-    the null id) reaches the reducer as one row per map task.
+    policyholder_id).  Nearly every claim_id occurs once, so counting before the
+    shuffle would keep a task's whole input in memory and save nothing.  The
+    candidates are dealt by id first and counted there.  The number of parts is
+    given, as adaptive execution would merge them into few large ones.
     """
     rules = [*row_rules(allowed), consistency_rule()]
     items = [
@@ -154,6 +156,8 @@ def _candidate_counts(joined: DataFrame, allowed=ALLOWED_REGIONS, keys: tuple[st
         F.when(~F.col(MATCHED), F.struct(F.lit(REFERENTIAL.rule_id).alias("rule_id"), F.col("policyholder_id").alias("id")))
     )
     candidates = joined.select(*keys, F.inline(F.array_compact(F.array(*items))))
+    parts = int(joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = candidates.repartition(parts, "id")
     return candidates.groupBy(*keys, "rule_id", "id").agg(F.count(F.lit(1)).alias("n"))
 
 
