@@ -3,10 +3,12 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
 from ledgerspark.operators.enrich import left_enrich
 from ledgerspark.operators.quality import violation_units
+from ledgerspark.plans.reports import claim_version_history
 
 
 def plan(df):
@@ -25,3 +27,15 @@ def test_candidates_are_counted_after_the_shuffle(spark):
     assert "HashAggregate" not in plan(units).split("Exchange hashpartitioning", 1)[1]
     found = {(r["id"], r["n"]) for r in units.collect()}
     assert found == {("CL_1", 2), ("CL_1", 1), ("PH_9", 1)}
+
+
+def test_version_history_shuffles_each_row_once(spark, tmp_path):
+    rows = [("CL_1", "PH_1", "East", "Low", amount, date, "f.csv", i, dt.datetime(2025, 3, i))
+            for i, (amount, date) in enumerate([("5", "2025-01-01"), ("5", "2025-01-01"), ("6", "2025-01-01"), (None, None)], 1)]
+    schema = ("claim_id string, policyholder_id string, region string, claim_urgency string, claim_amount string, "
+              "claim_date string, source_file string, source_line long, arrived_at timestamp")
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/claim_records.parquet")
+    history = claim_version_history(spark, str(tmp_path))
+    assert plan(history).count("Exchange hashpartitioning") == 1 and "Expand" not in plan(history)
+    got = history.select("row_count", "distinct_versions", "amount_values", "date_values", F.dayofmonth("last_arrival")).first()
+    assert tuple(got) == (4, 3, 2, 1, 4)
