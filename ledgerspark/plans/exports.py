@@ -200,10 +200,18 @@ def csv_batch_run(
     return run_delivered_files(lines, run_dir(spark, "csv_batch"), gate=gate, mode=mode, on_malformed=on_malformed).gold
 
 
+def gold_by_month(joined: DataFrame) -> DataFrame:
+    """Gold rows of joined claims, brought together by claim month.
+
+    Digests and display texts are made after the shuffle, so that it carries neither.
+    """
+    return gold_rows(joined.withColumn(PARTITION, year_month("claim_date")).hint("rebalance", PARTITION))
+
+
 def gold_partitioned_export(spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:
     """Gold as header CSV, one folder per claim_period, bounded files; returns it read back."""
-    gold = ClaimRun(spark, data_dir).gold()
-    return write_csv_dataset(gold, f"{run_dir(spark, 'gold_export')}/gold", [PARTITION], "overwrite", max_rows_per_file)
+    gold = gold_by_month(ClaimRun(spark, data_dir).joined())
+    return write_csv_dataset(gold, f"{run_dir(spark, 'gold_export')}/gold", [PARTITION], "overwrite", max_rows_per_file, cluster=False)
 
 
 REGION_FOLDER = "region_group"
@@ -247,7 +255,7 @@ def landed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _existing_and_batch(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
     path = f"{run_dir(spark, job)}/gold"
-    write_csv_dataset(ClaimRun(spark, data_dir).gold(), path, [PARTITION], "overwrite")
+    write_csv_dataset(gold_by_month(ClaimRun(spark, data_dir).joined()), path, [PARTITION], "overwrite", cluster=False)
     return path, landed_gold(spark, data_dir)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
 from ledgerspark.operators.enrich import left_enrich
 from ledgerspark.operators.quality import violation_units
+from ledgerspark.plans.exports import gold_by_month
 from ledgerspark.plans.reports import claim_version_history
 
 
@@ -29,6 +30,13 @@ def test_candidates_are_counted_after_the_shuffle(spark):
     assert found == {("CL_1", 2), ("CL_1", 1), ("PH_9", 1)}
 
 
+def test_gold_digests_are_made_after_the_shuffle(spark):
+    gold = gold_by_month(joined_claims(spark))
+    above, below = plan(gold).split("Exchange hashpartitioning", 1)
+    assert "ArrowEvalPython" in above and "ArrowEvalPython" not in below
+    assert {r["claim_period"] for r in gold.collect()} == {"2025-01", "2025-02"}
+
+
 def test_version_history_shuffles_each_row_once(spark, tmp_path):
     rows = [("CL_1", "PH_1", "East", "Low", amount, date, "f.csv", i, dt.datetime(2025, 3, i))
             for i, (amount, date) in enumerate([("5", "2025-01-01"), ("5", "2025-01-01"), ("6", "2025-01-01"), (None, None)], 1)]
