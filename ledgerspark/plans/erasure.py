@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import trim_spaces
+from ledgerspark.operators.enrich import left_enrich
 from ledgerspark.plans.claims import claims_silver_build
-from ledgerspark.plans.gold_refresh import MAX_ROWS_PER_FILE, MONTH, gold_of, read_gold
+from ledgerspark.plans.exports import gold_by_month
+from ledgerspark.plans.gold_refresh import MAX_ROWS_PER_FILE, MONTH, read_gold
 from ledgerspark.plans.history import policyholder_versions
 from ledgerspark.plans.stages import policyholder_dimension
 from ledgerspark.session import run_dir
@@ -83,6 +85,8 @@ def erase_policyholders(spark: SparkSession, path: str, claims: DataFrame, ids:
     month of gold.  ``work`` is a new folder for this run.  Ids that occur
     nowhere are no error, and a second run writes nothing.
     """
+    # Stored, these few claims have a known size, so stored gold is not shuffled to meet them.
+    claims = write_table(claims.where(_named(ids)).select("claim_id", "policyholder_id"), f"{work}/claims")
     before = write_table(_row_counts(spark, path, claims, ids), f"{work}/before")
     for name in BY_POLICYHOLDER:
         erase_rows(spark, f"{path}/{name}", ids, f"{work}/{name}")
@@ -103,5 +107,5 @@ def policyholder_erasure(spark: SparkSession, data_dir: str, erase_ids: tuple[st
     store_by_policyholder(raw, f"{base}/stored/raw")
     dimension = store_by_policyholder(policyholder_dimension(raw), f"{base}/stored/dimension").drop(BUCKET)
     store_by_policyholder(policyholder_versions(spark, data_dir), f"{base}/stored/history")
-    write_table(gold_of(claims, dimension).hint("rebalance", MONTH), f"{base}/stored/gold", [MONTH], max_records_per_file=MAX_ROWS_PER_FILE)
+    write_table(gold_by_month(left_enrich(claims, dimension)), f"{base}/stored/gold", [MONTH], max_records_per_file=MAX_ROWS_PER_FILE)
     return erase_policyholders(spark, f"{base}/stored", claims, list(erase_ids), f"{base}/run")

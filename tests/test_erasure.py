@@ -42,6 +42,8 @@ def test_erasure_of_made_up_people(spark, tmp_path):
         ("gold", "2024-02", 1, 1, 0),
         ("gold", "2024-03", 1, 1, 0),
     }
+    owned = spark.read.parquet(str(tmp_path / "first" / "claims"))
+    assert {r.claim_id for r in owned.collect()} == {"CL_1", "CL_4"}  # only these meet the stored gold
     left = {r.policyholder_id for r in spark.read.parquet(f"{path}/raw").collect()}
     assert left == {"P2", "p1", None}
     names = {(r.claim_id, r.policyholder_name) for r in read_gold(spark, f"{path}/gold").collect()}
