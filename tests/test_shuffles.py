@@ -10,6 +10,7 @@ from ledgerspark.operators.enrich import left_enrich
 from ledgerspark.operators.quality import violation_units
 from ledgerspark.plans.exports import gold_by_month
 from ledgerspark.plans.reports import claim_version_history
+from ledgerspark.sinks.files import dealt_to_files, write_table
 
 
 def plan(df):
@@ -47,3 +48,14 @@ def test_version_history_shuffles_each_row_once(spark, tmp_path):
     assert plan(history).count("Exchange hashpartitioning") == 1 and "Expand" not in plan(history)
     got = history.select("row_count", "distinct_versions", "amount_values", "date_values", F.dayofmonth("last_arrival")).first()
     assert tuple(got) == (4, 3, 2, 1, 4)
+
+
+def test_compaction_shuffles_rows_once(spark, tmp_path):
+    source = write_table(spark.range(10).selectExpr("id", "'m' AS month"), str(tmp_path / "rows"), ["month"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dealt = dealt_to_files(source, "month", 4)
+        assert "BroadcastHashJoin" in plan(dealt) and "SortMergeJoin" not in plan(dealt)
+        assert sorted(r["id"] for r in dealt.collect()) == list(range(10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
