@@ -247,10 +247,10 @@ def gold_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold rows built from the accepted landed rows alone, joined to the same policyholders."""
+    """Gold rows built from the accepted landed rows alone, joined to the same policyholders and brought together by claim month."""
     run = ClaimRun(spark, data_dir)
     landed_clean = clean_claims(landed_claim_rows(spark, data_dir))
-    return gold_rows(left_enrich(landed_clean, run.dimension(), run.broadcast))
+    return gold_by_month(left_enrich(landed_clean, run.dimension(), run.broadcast))
 
 
 def _existing_and_batch(spark: SparkSession, data_dir: str, job: str) -> tuple[str, DataFrame]:
@@ -262,13 +262,13 @@ def _existing_and_batch(spark: SparkSession, data_dir: str, job: str) -> tuple[s
 def sink_dynamic_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace only the claim_period folders the landed batch has rows for; returns the whole output."""
     path, batch = _existing_and_batch(spark, data_dir, "gold_dynamic")
-    return write_csv_dataset(batch, path, [PARTITION], "overwrite", dynamic=True)
+    return write_csv_dataset(batch, path, [PARTITION], "overwrite", dynamic=True, cluster=False)
 
 
 def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed batch to the partitioned gold output; returns the whole output."""
     path, batch = _existing_and_batch(spark, data_dir, "gold_append")
-    return write_csv_dataset(batch, path, [PARTITION], "append")
+    return write_csv_dataset(batch, path, [PARTITION], "append", cluster=False)
 
 
 def compact_partitions(spark: SparkSession, data_dir: str, max_rows_per_file: int = MAX_ROWS_PER_FILE) -> DataFrame:

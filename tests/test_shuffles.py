@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
 from ledgerspark.operators.enrich import left_enrich
 from ledgerspark.operators.quality import violation_units
-from ledgerspark.plans.exports import gold_by_month
+from ledgerspark.plans.exports import gold_by_month, landed_gold
 from ledgerspark.plans.reports import claim_version_history
 from ledgerspark.sinks.files import dealt_to_files, write_table
 
@@ -59,3 +59,7 @@ def test_compaction_shuffles_rows_once(spark, tmp_path):
         assert sorted(r["id"] for r in dealt.collect()) == list(range(10))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_landed_gold_digests_are_made_after_the_shuffle(spark, sf_small):
+    assert "ArrowEvalPython" in plan(landed_gold(spark, sf_small)).split("Exchange", 1)[0]
