@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.config import CRITICAL_CLAIM_COLUMNS
-from ledgerspark.functions.parse import parse_amount, parse_date
+from ledgerspark.functions.parse import amount_malformed, date_malformed, parse_amount, parse_date
+from ledgerspark.functions.text import trim_spaces
 from ledgerspark.operators.dedup import claim_version
 from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.operators.repair import repair_claims, repaired_amount, repaired_date
@@ -32,10 +33,14 @@ def _computed(rows: DataFrame) -> DataFrame:
 def repair_effects(raw: DataFrame) -> DataFrame:
     """The claims whose clean row differs once malformed texts are repaired.
 
+    Only claims with a malformed text can differ, so the others' rows are left out first.
     Both winners of a claim, with and without repairs, come from one aggregate over its rows.
     """
+    raw = raw.withColumn("claim_id", trim_spaces("claim_id"))
+    malformed = raw.where(amount_malformed("claim_amount") | date_malformed("claim_date")).select("claim_id").distinct()
+    raw = raw.join(malformed.hint("shuffle_hash"), "claim_id", "left_semi")
     repairs = {"_amount": repaired_amount("claim_amount"), "_date": repaired_date("claim_date")}
-    rows = normalize_claims(_computed(raw.withColumns(repairs)), keep=tuple(repairs)).where(F.col("claim_id").isNotNull())
+    rows = normalize_claims(_computed(raw.withColumns(repairs)), keep=tuple(repairs))
     rows = _computed(rows.withColumns({"_amount": parse_amount("_amount"), "_date": parse_date("_date")})).withColumn("before", claim_version())
     rows = rows.withColumns({"claim_amount": F.col("_amount"), "claim_date": F.col("_date")}).withColumn("after", claim_version())
     winners = rows.groupBy("claim_id").agg(F.min("before").alias("before"), F.min("after").alias("after"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
 from ledgerspark.operators.enrich import left_enrich
 from ledgerspark.operators.quality import violation_units
+from ledgerspark.plans.claim_repair import repair_effects
 from ledgerspark.plans.exports import gold_by_month, landed_gold
 from ledgerspark.plans.reports import claim_version_history
 from ledgerspark.sinks.files import dealt_to_files, write_table
@@ -63,3 +64,12 @@ def test_compaction_shuffles_rows_once(spark, tmp_path):
 
 def test_landed_gold_digests_are_made_after_the_shuffle(spark, sf_small):
     assert "ArrowEvalPython" in plan(landed_gold(spark, sf_small)).split("Exchange", 1)[0]
+
+
+def test_repair_compares_only_claims_with_malformed_texts(spark):
+    rows = [("CL_1", "P1", "East", "Low", "5", "2025-01-01"), (" CL_2", "P1", "East", "Low", "$5", "2025-01-01"), ("CL_2", "P1", "East", "Low", "4", "2025-01-01")]
+    schema = "claim_id string, policyholder_id string, region string, claim_urgency string, claim_amount string, claim_date string"
+    effects = repair_effects(spark.createDataFrame(rows, schema))
+    aggregate, join = plan(effects).split("LeftSemi", 1)
+    assert "min(" in aggregate and "min(" not in join
+    assert [tuple(r)[:4] for r in effects.collect()] == [("CL_2", "changed", Decimal("4.00"), Decimal("5.00"))]
