@@ -1,11 +1,10 @@
 """Claim-to-policyholder joins and the gold projection.
 
 The dimension is one row per policyholder id.  With ``broadcast="auto"``
-Spark decides at run time (AQE measures the shuffled dimension and switches
-to a broadcast join only when it is below the broadcast threshold), so a
-dimension that grows with the data can never exhaust executor memory; the
-skew-join rule splits the partition of a hot fleet account.  ``"force"`` is
-for callers who know the dimension is small.
+both sides are shuffled by policyholder and the dimension's part is hashed, so
+the claims are neither sorted nor held: a hot fleet account costs a task no more
+memory than any other, and a dimension that grows with the data is never sent
+whole to an executor.  ``"force"`` is for callers who know the dimension is small.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ def _dimension_side(dim: DataFrame, broadcast: str) -> DataFrame:
         return F.broadcast(right)
     if broadcast not in ("auto", "never"):
         raise ValueError("broadcast must be 'auto', 'force' or 'never'")
-    return right
+    return right.hint("shuffle_hash")
 
 
 def match_policyholders(rows: DataFrame, dim: DataFrame, broadcast: str = "auto") -> DataFrame:

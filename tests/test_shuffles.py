@@ -18,11 +18,11 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def joined_claims(spark):
+def joined_claims(spark, broadcast="force"):
     claims = [("CL_1", "PH_1", "East", None, "Low", Decimal("5.00"), dt.date(2025, 1, 1)),
               ("CL_1", "PH_9", "Moon", None, "Low", Decimal("-5.00"), dt.date(2025, 2, 1))]
     dimension = spark.createDataFrame([("PH_1", "Ann", "East")], "policyholder_id string, policyholder_name string, region string")
-    return left_enrich(spark.createDataFrame(claims, CLEAN_CLAIMS_SCHEMA), dimension, "force", with_match_flag=True)
+    return left_enrich(spark.createDataFrame(claims, CLEAN_CLAIMS_SCHEMA), dimension, broadcast, with_match_flag=True)
 
 
 def test_candidates_are_counted_after_the_shuffle(spark):
@@ -51,6 +51,21 @@ def test_version_history_shuffles_each_row_once(spark, tmp_path):
     assert tuple(got) == (4, 3, 2, 1, 4)
 
 
+def test_claims_are_not_sorted_to_meet_policyholders(spark):
+    joined = joined_claims(spark, "auto")
+    assert "ShuffledHashJoin" in plan(joined) and "Sort " not in plan(joined)
+    assert {(r["policyholder_id"], r["policyholder_name"], r["_matched"]) for r in joined.collect()} == {("PH_1", "Ann", True), ("PH_9", None, False)}
+
+
+def test_repair_compares_only_claims_with_malformed_texts(spark):
+    rows = [("CL_1", "P1", "East", "Low", "5", "2025-01-01"), (" CL_2", "P1", "East", "Low", "$5", "2025-01-01"), ("CL_2", "P1", "East", "Low", "4", "2025-01-01")]
+    schema = "claim_id string, policyholder_id string, region string, claim_urgency string, claim_amount string, claim_date string"
+    effects = repair_effects(spark.createDataFrame(rows, schema))
+    aggregate, join = plan(effects).split("LeftSemi", 1)
+    assert "min(" in aggregate and "min(" not in join
+    assert [tuple(r)[:4] for r in effects.collect()] == [("CL_2", "changed", Decimal("4.00"), Decimal("5.00"))]
+
+
 def test_compaction_shuffles_rows_once(spark, tmp_path):
     source = write_table(spark.range(10).selectExpr("id", "'m' AS month"), str(tmp_path / "rows"), ["month"])
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -64,12 +79,3 @@ def test_compaction_shuffles_rows_once(spark, tmp_path):
 
 def test_landed_gold_digests_are_made_after_the_shuffle(spark, sf_small):
     assert "ArrowEvalPython" in plan(landed_gold(spark, sf_small)).split("Exchange", 1)[0]
-
-
-def test_repair_compares_only_claims_with_malformed_texts(spark):
-    rows = [("CL_1", "P1", "East", "Low", "5", "2025-01-01"), (" CL_2", "P1", "East", "Low", "$5", "2025-01-01"), ("CL_2", "P1", "East", "Low", "4", "2025-01-01")]
-    schema = "claim_id string, policyholder_id string, region string, claim_urgency string, claim_amount string, claim_date string"
-    effects = repair_effects(spark.createDataFrame(rows, schema))
-    aggregate, join = plan(effects).split("LeftSemi", 1)
-    assert "min(" in aggregate and "min(" not in join
-    assert [tuple(r)[:4] for r in effects.collect()] == [("CL_2", "changed", Decimal("4.00"), Decimal("5.00"))]
