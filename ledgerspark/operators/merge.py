@@ -5,35 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.config import CLEAN_CLAIMS_SCHEMA, CLEAN_CLAIM_COLUMNS
-from ledgerspark.operators.dedup import keep_latest_claims
+from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
+from ledgerspark.operators.dedup import claim_version_sort, keep_latest_claims, keep_top_by
 from ledgerspark.operators.history import same_values
 from ledgerspark.session import run_dir
 from ledgerspark.sinks.files import write_table
 from ledgerspark.sinks.state import VersionedState
 
 
-def changed_claims(state: VersionedState, batch: DataFrame) -> DataFrame:
-    """The winning version of every claim that normalised rows change, one row per claim_id.
+def stored_versions(state: VersionedState, incoming: DataFrame) -> DataFrame:
+    """The state's versions of the ``incoming`` claims; only the hash buckets of their ids are read."""
+    return state.only(state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(incoming)), incoming)
 
-    Only the hash buckets of the batch's claim ids are read, and only their
-    claims are compared, by the same total order as in the batch clean-up.  Rows
-    that lose to a stored version, or repeat it, change nothing.
-    """
-    rows = batch.select(*CLEAN_CLAIM_COLUMNS)
-    ids = rows.select(F.col("claim_id").alias("_id")).distinct()
-    stored = state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(ids, "_id"))
-    before = stored.join(ids, F.col("claim_id").eqNullSafe(F.col("_id")), "left_semi")
-    return keep_latest_claims(before.unionByName(rows)).subtract(before)
 
+def changed_claims(before: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` claim versions that win against the stored ones ``before``.
 
-def store_claims(state: VersionedState, changed: DataFrame, batch_id: str | None = None) -> None:
-    """Replace the state's versions of the ``changed`` claims, rewriting only the buckets that hold one."""
-    buckets = state.touched_buckets(changed.select("claim_id"))
-    if buckets:
-        ids = changed.select(F.col("claim_id").alias("_id"))
-        others = state.read(CLEAN_CLAIMS_SCHEMA, buckets).join(ids, F.col("claim_id").eqNullSafe(F.col("_id")), "left_anti")
-        state.commit(others.unionByName(changed), batch_id, buckets)
+    They are compared by the same total order as in the batch clean-up.  Rows
+    that lose to a stored version, or repeat it, change nothing.
+    """
+    both = before.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+    return keep_top_by(both, ["claim_id"], [*claim_version_sort(), F.col("_new")]).where("_new").drop("_new")
 
 
 def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
@@ -44,8 +36,9 @@ def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: str
     state.
     """
     if batch_id is None or not state.has_committed(batch_id):
-        changed = write_table(changed_claims(state, batch), f"{run_dir(state.spark, 'changed_claims')}/claims")
-        store_claims(state, changed, batch_id)
+        staging = run_dir(state.spark, "changed_claims")
+        incoming = write_table(keep_latest_claims(batch), f"{staging}/incoming")
+        state.upsert(write_table(changed_claims(stored_versions(state, incoming), incoming), f"{staging}/claims"), batch_id)
     return state.read(CLEAN_CLAIMS_SCHEMA)
 
 

@@ -22,7 +22,7 @@ from ledgerspark.config import CLEAN_CLAIMS_SCHEMA, CRITICAL_CLAIM_COLUMNS, GOLD
 from ledgerspark.functions.parse import year_month
 from ledgerspark.operators.dedup import drop_incomplete, keep_latest_claims
 from ledgerspark.operators.enrich import gold_rows, left_enrich
-from ledgerspark.operators.merge import changed_claims, store_claims
+from ledgerspark.operators.merge import changed_claims, stored_versions
 from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.stages import ClaimRun
@@ -59,9 +59,11 @@ def refresh_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame,
     and no rows.  Repeating a refresh writes nothing and returns no month.
     """
     spark, staging = state.spark, run_dir(state.spark, "gold_refresh")
-    changed = write_table(changed_claims(state, claims), f"{staging}/claims")
+    incoming = write_table(keep_latest_claims(claims), f"{staging}/incoming")
+    stored = write_table(stored_versions(state, incoming), f"{staging}/before")
+    changed = write_table(changed_claims(stored, incoming), f"{staging}/claims")
     ids = changed.select("claim_id")
-    before = state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(ids)).join(ids, "claim_id", "left_semi")
+    before = stored.join(ids, "claim_id", "left_semi")
     near = folder_values(before.union(changed).select(year_month("claim_date").alias(MONTH)), MONTH)
     stored = read_gold(spark, path).where(F.col(MONTH).isin(near))
     old = stored.join(ids, "claim_id", "left_semi")
@@ -71,7 +73,7 @@ def refresh_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame,
         rewritten = F.col(MONTH).isin(months)
         rows = stored.where(rewritten).join(ids, "claim_id", "left_anti").union(new.where(rewritten))
         replace_folders(rows, path, MONTH, months, f"{staging}/months", MAX_ROWS_PER_FILE)
-    store_claims(state, changed, batch_id)
+    state.upsert(changed, batch_id)
     return months
 
 

@@ -2,10 +2,13 @@
 
 Rows are spread over ``buckets`` hash buckets of the key
 (``pmod(xxhash64(key), buckets)``), so a key never changes bucket and
-rewriting the touched buckets is complete.  Every commit writes the new rows
-of the touched buckets into a fresh version folder and then appends one small
-log entry per bucket ``(version, bucket, batch_id, buckets)``.  Readers take, per
-bucket, the newest logged version:
+rewriting the touched buckets is complete.  Every commit writes rows into a
+fresh version folder and then appends one small log entry per bucket
+``(version, bucket, batch_id, buckets, whole)``.  A whole version holds all rows
+of its bucket.  An addition holds only the rows of keys that changed, so that a
+small batch writes little; after ``MAX_ADDITIONS`` of them a bucket is written
+whole again.  Readers take, per bucket, the newest whole version and the
+additions since, in which a key's newest rows replace its earlier ones:
 
 * a crash while writing data leaves an unlogged folder that nobody reads, so
   the table stays at its last committed version (nothing is lost or doubled);
@@ -21,10 +24,12 @@ The driver reads one row per bucket from the log, however many commits it holds.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 LOG_SCHEMA = StructType(
     [
@@ -32,16 +37,19 @@ LOG_SCHEMA = StructType(
         StructField("bucket", LongType(), False),
         StructField("batch_id", StringType(), True),
         StructField("buckets", LongType(), False),
+        StructField("whole", BooleanType(), True),
     ]
 )
 BUCKET = "_bucket"
+MAX_ADDITIONS = 16
 
 
 class VersionedState:
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str | tuple[str, ...], buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
+        self.keys = (key,) if isinstance(key, str) else tuple(key)
         self.buckets = buckets
         stored = self.log().select("buckets").first()
         if stored and stored["buckets"] != buckets:
@@ -52,8 +60,7 @@ class VersionedState:
         return f"{self.root}/_log"
 
     def bucket_of(self, key: str | Column | None = None) -> Column:
-        k = F.col(key or self.key) if not isinstance(key, Column) else key
-        return F.pmod(F.xxhash64(k), F.lit(self.buckets)).cast("long")
+        return F.pmod(F.xxhash64(*(self.keys if key is None else (key,))), F.lit(self.buckets)).cast("long")
 
     def log(self) -> DataFrame:
         try:
@@ -61,10 +68,12 @@ class VersionedState:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _latest_entries(self) -> list:
-        """Newest committed version per bucket (at most ``buckets`` rows)."""
-        lg = self.log()
-        return lg.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    def _current(self, buckets: set[int] | None = None) -> list:
+        """Per bucket, its newest whole version and the additions since (at most ``buckets`` rows)."""
+        whole = F.max(F.when(F.coalesce("whole", F.lit(True)), F.col("version")))
+        found = self.log().groupBy("bucket").agg(whole.alias("whole"), F.collect_set("version").alias("versions"))
+        later = F.filter("versions", lambda v: v > F.coalesce("whole", F.lit(-1)))
+        return [e for e in found.select("bucket", "whole", later.alias("added")).collect() if buckets is None or e["bucket"] in buckets]
 
     def has_committed(self, batch_id: str) -> bool:
         return self.log().where(F.col("batch_id") == batch_id).first() is not None
@@ -73,41 +82,64 @@ class VersionedState:
         row = self.log().agg(F.max("version").alias("v")).first()
         return 0 if row["v"] is None else row["v"] + 1
 
-    def _paths(self, buckets: set[int] | None = None) -> list[str]:
-        entries = self._latest_entries()
-        return [
-            f"{self.root}/v={e['version']}/{BUCKET}={e['bucket']}"
-            for e in entries
-            if buckets is None or e["bucket"] in buckets
-        ]
+    def _path(self, version: int, bucket: int) -> str:
+        return f"{self.root}/v={version}/{BUCKET}={bucket}"
+
+    def _same_key(self, other: str) -> Column:
+        return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in self.keys])
+
+    def without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """``rows`` whose key is not among ``keys``; null is a key like any other."""
+        return rows.join(keys.select(*[F.col(k).alias(f"_not_{k}") for k in self.keys]), self._same_key("_not_"), "left_anti")
+
+    def only(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """``rows`` whose key is among ``keys``; null is a key like any other."""
+        return rows.join(keys.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys]), self._same_key("_in_"), "left_semi")
 
     def read(self, schema: StructType, buckets: set[int] | None = None) -> DataFrame:
         """Current rows (optionally only of some buckets), without the bucket column."""
-        paths = self._paths(buckets)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def commit(self, rows: DataFrame, batch_id: str | None = None, buckets: set[int] | None = None) -> int:
+        current = self._current(buckets)
+        whole = [self._path(e["whole"], e["bucket"]) for e in current if e["whole"] is not None]
+        added = [self._path(v, e["bucket"]) for e in current for v in e["added"]]
+        rows = self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
+        if not added:
+            return rows
+        versions = self.spark.read.option("basePath", self.root).schema(StructType([*schema, StructField("v", LongType())])).parquet(*added)
+        newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
+        changed = versions.withColumn("_rank", newest).where("_rank = 1").select(*schema.names)
+        return self.without(rows, changed).unionByName(changed)
+
+    def commit(self, rows: DataFrame, batch_id: str | None = None, buckets: set[int] | None = None, whole: bool = True) -> int:
         """Write ``rows`` as the new content of every bucket they fall in; returns the version.
 
         Buckets without rows in ``rows`` keep their current version.  Callers
-        that already know which buckets ``rows`` covers pass ``buckets``.
+        that already know which buckets ``rows`` covers pass ``buckets``.  With
+        ``whole`` off the rows replace only those of their own keys.
         """
         version = self._next_version()
         target = f"{self.root}/v={version}"
-        # Range-partition on (bucket, key): each task covers a contiguous run of
-        # buckets, a large bucket spreads over several tasks, files stay few.
-        clustered = rows.withColumn(BUCKET, self.bucket_of()).repartitionByRange(BUCKET, self.key)
+        # Each task gets whole buckets, adaptive execution splits a large one, files stay few.
+        clustered = rows.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
         clustered.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         if buckets is None:
             written = self.spark.read.parquet(target).select(BUCKET).distinct().collect()
             buckets = {int(r[BUCKET]) for r in written}
-        entries = [(version, b, batch_id, self.buckets) for b in sorted(buckets)]
+        entries = [(version, b, batch_id, self.buckets, whole) for b in sorted(buckets)]
         if entries:
             self.spark.createDataFrame(entries, LOG_SCHEMA).repartition(1).write.mode("append").parquet(self.log_path)
         return version
 
+    def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
+        """Put ``rows`` in place of all stored rows with their keys; buckets of other keys are not written."""
+        buckets = self.touched_buckets(rows)
+        if not buckets:
+            return
+        if any(len(e["added"]) >= MAX_ADDITIONS for e in self._current(buckets)):
+            others = self.without(self.read(rows.schema, buckets), rows)
+            self.commit(others.unionByName(rows), batch_id, buckets)
+        else:
+            self.commit(rows, batch_id, buckets, whole=False)
+
     def touched_buckets(self, keys: DataFrame, key: str | None = None) -> set[int]:
         """Buckets of the given keys (bounded by the bucket count)."""
         rows = keys.select(self.bucket_of(key).alias("b")).distinct().collect()

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerspark.config import CLEAN_CLAIMS_SCHEMA, CRITICAL_CLAIM_COLUMNS, TOTAL_TYPE
+from ledgerspark.config import CRITICAL_CLAIM_COLUMNS, TOTAL_TYPE
 from ledgerspark.functions.parse import utc_date, year_month
 from ledgerspark.functions.text import region_outside_domain
-from ledgerspark.operators.dedup import keep_min_by
-from ledgerspark.operators.merge import changed_claims, store_claims
+from ledgerspark.operators.dedup import keep_latest_claims, keep_min_by
+from ledgerspark.operators.merge import changed_claims, stored_versions
 from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.session import run_dir
 from ledgerspark.sinks.files import write_table
@@ -196,11 +196,11 @@ def run_monthly_aggregates(
 
     Per batch, the changed claims' previous winners are subtracted and their
     new winners added (incomplete winners count nowhere), and the totals of the
-    policyholders concerned are rewritten under ``out``.  The claim state is
+    policyholders and months concerned are rewritten under ``out``.  The claim state is
     merged last.  Each of the two commits is skipped for a batch that it
     already holds, so a replay after a crash neither loses nor doubles a change.
     """
-    totals = VersionedState(spark, f"{out}/totals", "policyholder_id", state.buckets)
+    totals = VersionedState(spark, f"{out}/totals", ("policyholder_id", "year_month"), state.buckets)
     schema = StructType.fromDDL(TOTALS)
 
     def summed(rows: DataFrame) -> DataFrame:
@@ -213,16 +213,15 @@ def run_monthly_aggregates(
         if state.has_committed(name):
             return
         staging = run_dir(spark, "monthly_totals")
-        changed = write_table(changed_claims(state, normalize_claims(batch)), f"{staging}/claims")
+        incoming = write_table(keep_latest_claims(normalize_claims(batch)), f"{staging}/incoming")
+        stored = write_table(stored_versions(state, incoming), f"{staging}/before")
+        changed = write_table(changed_claims(stored, incoming), f"{staging}/claims")
         if not totals.has_committed(name):
-            ids = changed.select(F.col("claim_id").alias("_id"))
-            stored = state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(ids, "_id"))
-            old = stored.join(ids, F.col("claim_id").eqNullSafe(F.col("_id")), "left_semi")
+            old = state.only(stored, changed)
             change = write_table(summed(_contribution(old, -1).unionByName(_contribution(changed, 1))), f"{staging}/change")
-            touched = totals.touched_buckets(change.select("policyholder_id"))
-            if touched:
-                totals.commit(summed(totals.read(schema, touched).unionByName(change)), name, touched)
-        store_claims(state, changed, name)
+            before = totals.only(totals.read(schema, totals.touched_buckets(change)), change)
+            totals.upsert(write_table(summed(before.unionByName(change)), f"{staging}/totals"), name)
+        state.upsert(changed, name)
 
     run_batches(claim_stream, handle, checkpoint)
     return totals.read(schema).where(F.col("claim_count") > 0)

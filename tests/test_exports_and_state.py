@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
 from ledgerspark.operators.dedup import keep_latest_claims
@@ -18,7 +19,7 @@ from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.stages import ClaimRun
 from ledgerspark.session import run_dir
 from ledgerspark.sinks.files import ExportTooLargeError, compact_dataset, export_single_file, write_csv_dataset, write_table
-from ledgerspark.sinks.state import VersionedState
+from ledgerspark.sinks.state import MAX_ADDITIONS, VersionedState
 from ledgerspark.sources import tables
 
 
@@ -159,3 +160,18 @@ def test_policyholder_batch_applied_twice(spark):
     versions = state.log().count()
     assert sorted(map(tuple, merge_policyholders(state, batch).collect())) == [(*r, "unchanged") for r in rows]
     assert state.log().count() == versions
+
+
+def test_state_writes_only_changed_keys(spark):
+    """A batch adds its changed rows to their buckets; now and then the buckets are written whole again."""
+    schema = "k string, m string, n int"
+    root = run_dir(spark, "test_additions")
+    state = VersionedState(spark, root, ("k", "m"), buckets=1)
+    state.commit(spark.createDataFrame([("a", "1", 0), ("a", None, 0), ("b", "1", 0)], schema))
+    sizes = []
+    for n in range(1, MAX_ADDITIONS + 2):
+        state.upsert(spark.createDataFrame([("a", None, n)], schema), f"s/{n}")
+        sizes.append(spark.read.parquet(f"{root}/v={n}").count())
+        if n in (1, 2, MAX_ADDITIONS + 1):
+            assert _same(state.read(StructType.fromDDL(schema)), spark.createDataFrame([("a", "1", 0), ("a", None, n), ("b", "1", 0)], schema))
+    assert sizes == [1] * MAX_ADDITIONS + [3]
