@@ -28,8 +28,8 @@ def changed_claims(before: DataFrame, incoming: DataFrame) -> DataFrame:
     return keep_top_by(both, ["claim_id"], [*claim_version_sort(), F.col("_new")]).where("_new").drop("_new")
 
 
-def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
-    """Merge normalised claim rows into the claim version state; returns the merged state.
+def store_claims(state: VersionedState, batch: DataFrame, batch_id: str | None = None) -> None:
+    """Merge normalised claim rows into the claim version state.
 
     Applying the same batch again changes nothing and writes nothing.  A batch
     id already committed is skipped; it must be unique among all writers of the
@@ -39,6 +39,11 @@ def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: str
         staging = run_dir(state.spark, "changed_claims")
         incoming = write_table(keep_latest_claims(batch), f"{staging}/incoming")
         state.upsert(write_table(changed_claims(stored_versions(state, incoming), incoming), f"{staging}/claims"), batch_id)
+
+
+def merge_claim_versions(state: VersionedState, batch: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """The claim version state after ``store_claims``."""
+    store_claims(state, batch, batch_id)
     return state.read(CLEAN_CLAIMS_SCHEMA)
 
 

@@ -5,8 +5,8 @@ Rows are spread over ``buckets`` hash buckets of the key
 rewriting the touched buckets is complete.  Every commit writes rows into a
 fresh version folder and then appends one small log entry per bucket
 ``(version, bucket, batch_id, buckets, whole)``.  A whole version holds all rows
-of its bucket.  An addition holds only the rows of keys that changed, so that a
-small batch writes little; after ``MAX_ADDITIONS`` of them a bucket is written
+of its bucket.  An addition holds only the rows of keys that changed, of all buckets
+together, so that a small batch writes few files; after ``MAX_ADDITIONS`` of them a bucket is written
 whole again.  Readers take, per bucket, the newest whole version and the
 additions since, in which a key's newest rows replace its earlier ones:
 
@@ -82,9 +82,6 @@ class VersionedState:
         row = self.log().agg(F.max("version").alias("v")).first()
         return 0 if row["v"] is None else row["v"] + 1
 
-    def _path(self, version: int, bucket: int) -> str:
-        return f"{self.root}/v={version}/{BUCKET}={bucket}"
-
     def _same_key(self, other: str) -> Column:
         return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"{other}{k}")) for k in self.keys])
 
@@ -99,12 +96,15 @@ class VersionedState:
     def read(self, schema: StructType, buckets: set[int] | None = None) -> DataFrame:
         """Current rows (optionally only of some buckets), without the bucket column."""
         current = self._current(buckets)
-        whole = [self._path(e["whole"], e["bucket"]) for e in current if e["whole"] is not None]
-        added = [self._path(v, e["bucket"]) for e in current for v in e["added"]]
+        whole = [f"{self.root}/v={e['whole']}/{BUCKET}={e['bucket']}" for e in current if e["whole"] is not None]
+        added = sorted({f"{self.root}/v={v}" for e in current for v in e["added"]})
         rows = self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
         if not added:
             return rows
         versions = self.spark.read.option("basePath", self.root).schema(StructType([*schema, StructField("v", LongType())])).parquet(*added)
+        # An addition holds rows of many buckets; those written whole since, or not asked for, have no use for theirs.
+        since = {e["bucket"]: -1 if e["whole"] is None else e["whole"] for e in current}
+        versions = versions.where(F.col("v") > F.get(F.lit([since.get(b) for b in range(self.buckets)]).cast("array<bigint>"), self.bucket_of()))
         newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
         changed = versions.withColumn("_rank", newest).where("_rank = 1").select(*schema.names)
         return self.without(rows, changed).unionByName(changed)
@@ -118,12 +118,14 @@ class VersionedState:
         """
         version = self._next_version()
         target = f"{self.root}/v={version}"
-        # Each task gets whole buckets, adaptive execution splits a large one, files stay few.
-        clustered = rows.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
-        clustered.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        if whole:
+            # Each task gets whole buckets, adaptive execution splits a large one, files stay few.
+            clustered = rows.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
+            clustered.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        else:
+            rows.write.mode("overwrite").parquet(target)
         if buckets is None:
-            written = self.spark.read.parquet(target).select(BUCKET).distinct().collect()
-            buckets = {int(r[BUCKET]) for r in written}
+            buckets = self.touched_buckets(self.spark.read.parquet(target))
         entries = [(version, b, batch_id, self.buckets, whole) for b in sorted(buckets)]
         if entries:
             self.spark.createDataFrame(entries, LOG_SCHEMA).repartition(1).write.mode("append").parquet(self.log_path)

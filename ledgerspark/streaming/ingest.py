@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA, CRITICAL_CLAIM_COLUMNS
 from ledgerspark.operators.dedup import drop_incomplete
-from ledgerspark.operators.merge import merge_claim_versions
+from ledgerspark.operators.merge import store_claims
 from ledgerspark.operators.normalize import normalize_claims
 from ledgerspark.sinks.state import VersionedState
 from ledgerspark.sources.landing import ACCEPTED, claim_fields, classify_lines, rejected_lines
@@ -57,7 +57,7 @@ def ingest_batch(state: VersionedState, quarantine_dir: str, lines: DataFrame, s
     classified = classify_lines(lines)
     rejected_lines(classified).write.mode("overwrite").parquet(f"{quarantine_dir}/stream={stream}/batch={batch_id}")
     accepted = classified.where(F.col("kind") == ACCEPTED).select(*claim_fields(classified))
-    merge_claim_versions(state, normalize_claims(accepted), f"{stream}/{batch_id}")
+    store_claims(state, normalize_claims(accepted), f"{stream}/{batch_id}")
 
 
 def run_incremental_ingest(
