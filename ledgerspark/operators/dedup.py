@@ -20,6 +20,17 @@ from pyspark.sql import functions as F
 from ledgerspark.config import CLEAN_CLAIM_COLUMNS
 
 
+FINE_PARTS = 8
+
+
+def dealt_finely(df: DataFrame, key: str) -> DataFrame:
+    """Rows dealt by ``key`` into several times the usual number of parts, for steps that hold a whole part in memory.
+
+    The number is given, as adaptive execution would merge the parts into few large ones.
+    """
+    return df.repartition(FINE_PARTS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def asc_nulls_last(c: str | Column) -> list[Column]:
     c = F.col(c) if isinstance(c, str) else c
     return [c.isNull(), c]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.config import ALLOWED_REGIONS, CRITICAL_CLAIM_COLUMNS, SEVERITY_ERROR, SEVERITY_WARNING
 from ledgerspark.functions.text import region_outside_domain
-from ledgerspark.operators.dedup import drop_incomplete, winner_changes
+from ledgerspark.operators.dedup import dealt_finely, drop_incomplete, winner_changes
 from ledgerspark.operators.enrich import MATCHED, left_enrich
 
 SAMPLE_SIZE = 10
@@ -143,8 +143,7 @@ def _candidate_counts(joined: DataFrame, allowed=ALLOWED_REGIONS, keys: tuple[st
     claim_id) and, when unmatched, a referential candidate (its
     policyholder_id).  Nearly every claim_id occurs once, so counting before the
     shuffle would keep a task's whole input in memory and save nothing.  The
-    candidates are dealt by id first and counted there.  The number of parts is
-    given, as adaptive execution would merge them into few large ones.
+    candidates are dealt by id into small parts first and counted there.
     """
     rules = [*row_rules(allowed), consistency_rule()]
     items = [
@@ -156,9 +155,7 @@ def _candidate_counts(joined: DataFrame, allowed=ALLOWED_REGIONS, keys: tuple[st
         F.when(~F.col(MATCHED), F.struct(F.lit(REFERENTIAL.rule_id).alias("rule_id"), F.col("policyholder_id").alias("id")))
     )
     candidates = joined.select(*keys, F.inline(F.array_compact(F.array(*items))))
-    parts = int(joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = candidates.repartition(parts, "id")
-    return candidates.groupBy(*keys, "rule_id", "id").agg(F.count(F.lit(1)).alias("n"))
+    return dealt_finely(candidates, "id").groupBy(*keys, "rule_id", "id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _failing(n: Column) -> Column:
@@ -238,11 +235,13 @@ def tolerated_report(joined: DataFrame, tolerances: dict[str, float], allowed=AL
     if not all(0 <= t <= 1 for t in tolerances.values()):
         raise ValueError("tolerances must lie between 0 and 1")
     units = {UNIQUENESS.rule_id: "claim_ids", REFERENTIAL.rule_id: "policyholder_ids"}
-    checked = joined.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct("claim_id")).alias("claim_ids"),
-        F.count_distinct(F.struct("policyholder_id")).alias("policyholder_ids"),
+    # Every claim row is a uniqueness candidate, so the candidates tell rows and distinct claim ids too.
+    n = F.col("n")
+    per_rule = _candidate_counts(joined, allowed).groupBy("rule_id").agg(
+        F.sum(F.when(_failing(n), _weight(n))).alias("failed_count"), F.sum(n).alias("rows"), F.count(F.lit(1)).alias("claim_ids")
     )
+    claims = per_rule.where(F.col("rule_id") == UNIQUENESS.rule_id).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows", "claim_ids")])
+    checked = claims.crossJoin(joined.agg(F.count_distinct(F.struct("policyholder_id")).alias("policyholder_ids")))
     entries = [
         F.struct(
             F.lit(r.rule_id).alias("rule_id"),
@@ -252,8 +251,7 @@ def tolerated_report(joined: DataFrame, tolerances: dict[str, float], allowed=AL
         )
         for r in rules
     ]
-    failed = violation_units(joined, allowed).groupBy("rule_id").agg(F.sum("weight").alias("failed_count"))
-    report = checked.select(F.inline(F.array(*entries))).join(failed, "rule_id", "left")
+    report = checked.select(F.inline(F.array(*entries))).join(per_rule.select("rule_id", "failed_count"), "rule_id", "left")
     report = report.withColumn("failed_count", F.coalesce("failed_count", F.lit(0)).cast("bigint"))
     share = F.when(F.col("checked_count") == 0, F.lit(0.0)).otherwise(F.try_divide("failed_count", "checked_count"))
     return report.withColumn("failed_share", share).select(

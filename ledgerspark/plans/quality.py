@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.config import CRITICAL_CLAIM_COLUMNS, SEVERITY_ERROR, SEVERITY_WARNING
 from ledgerspark.functions.parse import utc_date, year_month
 from ledgerspark.functions.text import region_outside_domain, trim_spaces
-from ledgerspark.operators.dedup import claim_version
+from ledgerspark.operators.dedup import claim_version, dealt_finely, drop_incomplete, keep_latest_claims
 from ledgerspark.operators.enrich import left_enrich, missing_policyholder
 from ledgerspark.operators.quality import (
     enforce_gate,
@@ -59,7 +59,15 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
 
 
 def _clean_join(run: ClaimRun) -> DataFrame:
-    return run.joined(with_match_flag=True)
+    """Clean claims with their policyholders.
+
+    Claims are dealt by id into small parts before their versions are sorted, so
+    that no task sorts a whole input file or a large share of the claims.  Rows
+    without an id are never clean and would all meet in one part.
+    """
+    rows = normalize_claims(run.claim_records()).where(F.col("claim_id").isNotNull())
+    clean = drop_incomplete(keep_latest_claims(dealt_finely(rows, "claim_id")), CRITICAL_CLAIM_COLUMNS)
+    return left_enrich(clean, run.dimension(), run.broadcast, with_match_flag=True)
 
 
 def _normalized_join(run: ClaimRun) -> DataFrame:

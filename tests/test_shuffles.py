@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
 from ledgerspark.operators.enrich import left_enrich
-from ledgerspark.operators.quality import violation_units
+from ledgerspark.operators.quality import tolerated_report, violation_units
 from ledgerspark.plans.claim_repair import repair_effects
 from ledgerspark.plans.exports import gold_by_month, landed_gold
+from ledgerspark.plans.quality import dq_summary
 from ledgerspark.plans.reports import claim_version_history
 from ledgerspark.sinks.files import dealt_to_files, write_table
 
@@ -32,6 +33,20 @@ def test_candidates_are_counted_after_the_shuffle(spark):
     assert found == {("CL_1", 2), ("CL_1", 1), ("PH_9", 1)}
 
 
+def test_quality_rules_hold_small_parts(spark, sf_small):
+    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {parts}), REPARTITION_BY_NUM" in plan(violation_units(joined_claims(spark)))
+    summary = dq_summary(spark, sf_small)
+    assert "WindowGroupLimit" not in plan(summary).rsplit(f", {parts}), REPARTITION_BY_NUM", 1)[1]
+
+
+def test_tolerated_report_keeps_no_map_of_all_claim_ids(spark):
+    report = tolerated_report(joined_claims(spark), {})
+    assert "Expand" not in plan(report)
+    checked = {r["rule_id"]: r["checked_count"] for r in report.collect()}
+    assert (checked["UNIQUENESS_CLAIM_ID"], checked["RI_CLAIMS_POLICYHOLDER"], checked["DOMAIN_REGION"]) == (1, 2, 2)
+
+
 def test_gold_digests_are_made_after_the_shuffle(spark):
     gold = gold_by_month(joined_claims(spark))
     above, below = plan(gold).split("Exchange hashpartitioning", 1)
