@@ -4,12 +4,13 @@ A refresh works from the claims that the new rows really change:
 
 1. The new rows meet the stored versions of their claims, which gives the
    winners that change.
-2. Their gold rows are compared with the stored ones.  Only the claim months
-   that these claims leave or enter are read for it.
-3. Each month with a difference is written anew: its stored rows without the
-   changed claims, and the changed claims that now belong to it.
+2. Gold rows of their old and new versions are compared, which gives the claim
+   months that change.
+3. Each of these months is written anew: its stored rows without the changed
+   claims, and the changed claims that now belong to it.  The rows are shuffled
+   once, by month.
 4. The claim versions are stored last.  A run that ends early is repeated
-   whole, and finds what is left to do.
+   whole.
 """
 
 from __future__ import annotations
@@ -19,19 +20,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA, CRITICAL_CLAIM_COLUMNS, GOLD_COLUMNS
+from ledgerspark.functions.derive import classify_prefix, source_system_id
+from ledgerspark.functions.digest import hash_id
 from ledgerspark.functions.parse import year_month
-from ledgerspark.operators.dedup import drop_incomplete, keep_latest_claims
+from ledgerspark.operators.dedup import drop_incomplete, keep_latest_claims, keep_top_by
 from ledgerspark.operators.enrich import gold_rows, left_enrich
 from ledgerspark.operators.merge import changed_claims, stored_versions
 from ledgerspark.operators.normalize import normalize_claims
+from ledgerspark.plans.exports import gold_by_month
 from ledgerspark.plans.landing import landed_claim_rows
 from ledgerspark.plans.stages import ClaimRun
 from ledgerspark.session import run_dir
-from ledgerspark.sinks.files import folder_values, replace_folders, write_table
+from ledgerspark.sinks.files import folder_values, overwrite_folders, write_table
 from ledgerspark.sinks.state import VersionedState
 
 MONTH = "claim_period"
 MAX_ROWS_PER_FILE = 1_000_000
+MADE_FROM_ID = {"claim_type": classify_prefix, "source_system_id": source_system_id, "hash_id": hash_id}
 GOLD_SCHEMA = StructType([StructField(c, StringType()) for c in [*(c for c in GOLD_COLUMNS if c != MONTH), MONTH]])
 
 
@@ -44,11 +49,42 @@ def gold_of(claims: DataFrame, dimension: DataFrame) -> DataFrame:
     return gold_rows(left_enrich(drop_incomplete(claims, CRITICAL_CLAIM_COLUMNS), dimension))
 
 
+def monthly_gold(claims: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``gold_of`` claim versions, brought together by claim month before the digests are made."""
+    return gold_by_month(left_enrich(drop_incomplete(claims, CRITICAL_CLAIM_COLUMNS), dimension))
+
+
 def build_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame, path: str) -> None:
     """Store the claim versions of normalised rows and, by claim month, their gold rows."""
     state.commit(keep_latest_claims(claims))
-    gold = gold_of(state.read(CLEAN_CLAIMS_SCHEMA), dimension)
-    write_table(gold.hint("rebalance", MONTH), path, [MONTH], max_records_per_file=MAX_ROWS_PER_FILE)
+    write_table(monthly_gold(state.read(CLEAN_CLAIMS_SCHEMA), dimension), path, [MONTH], max_records_per_file=MAX_ROWS_PER_FILE)
+
+
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Gold rows that are on one side only; each side has one row per claim.  Digests follow from the claim ids."""
+    rows = before.drop("hash_id").unionByName(after.drop("hash_id"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_sides")).where("_sides = 1")
+
+
+def merged_months(stored: DataFrame, gone: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``stored`` gold rows of whole months without those of ``gone``, and the ``new`` ones; new rows replace stored ones.
+
+    All are dealt by month, a large month in several parts, so that the writer
+    needs no further shuffle.  What follows from the claim ids is made after it.
+    """
+    largest = stored.groupBy(MONTH).count().agg(F.max("count")).first()[0] or 0
+    part = F.pmod(F.xxhash64("claim_id"), F.lit(1 + largest // MAX_ROWS_PER_FILE))
+    sides = [rows.drop(*MADE_FROM_ID).withColumn("_order", F.lit(i)) for i, rows in enumerate((new, gone, stored))]
+    rows = sides[0].unionByName(sides[1]).unionByName(sides[2]).withColumn("_part", part)
+    kept = keep_top_by(rows.repartition(MONTH, "_part"), [MONTH, "_part", "claim_id"], [F.col("_order")]).where("_order <> 1")
+    return kept.withColumns({name: make("claim_id") for name, make in MADE_FROM_ID.items()}).select(*GOLD_COLUMNS)
+
+
+def months_with_claims(stored: DataFrame, before: DataFrame, after: DataFrame) -> list[str]:
+    """Claim months that have complete claims once the versions ``before``, all among ``stored``, became those ``after``."""
+    signed = [rows.withColumn("_n", F.lit(n)) for rows, n in ((stored, 1), (before, -1), (after, 1))]
+    complete = drop_incomplete(signed[0].unionByName(signed[1]).unionByName(signed[2]), CRITICAL_CLAIM_COLUMNS)
+    return folder_values(complete.groupBy(year_month("claim_date").alias(MONTH)).agg(F.sum("_n").alias("_n")).where("_n > 0"), MONTH)
 
 
 def refresh_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame, path: str, batch_id: str | None = None) -> list[str]:
@@ -62,17 +98,13 @@ def refresh_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame,
     incoming = write_table(keep_latest_claims(claims), f"{staging}/incoming")
     stored = write_table(stored_versions(state, incoming), f"{staging}/before")
     changed = write_table(changed_claims(stored, incoming), f"{staging}/claims")
-    ids = changed.select("claim_id")
-    before = stored.join(ids, "claim_id", "left_semi")
-    near = folder_values(before.union(changed).select(year_month("claim_date").alias(MONTH)), MONTH)
-    stored = read_gold(spark, path).where(F.col(MONTH).isin(near))
-    old = stored.join(ids, "claim_id", "left_semi")
+    before = write_table(state.only(stored, changed), f"{staging}/replaced")
     new = write_table(gold_of(changed, dimension), f"{staging}/gold")
-    months = folder_values(old.subtract(new).union(new.subtract(old)), MONTH)
+    months = folder_values(differing_rows(gold_of(before, dimension), new), MONTH)
     if months:
-        rewritten = F.col(MONTH).isin(months)
-        rows = stored.where(rewritten).join(ids, "claim_id", "left_anti").union(new.where(rewritten))
-        replace_folders(rows, path, MONTH, months, f"{staging}/months", MAX_ROWS_PER_FILE)
+        emptied = set(months) - set(months_with_claims(state.read(CLEAN_CLAIMS_SCHEMA), before, changed))
+        rows = merged_months(*(rows.where(F.col(MONTH).isin(months)) for rows in (read_gold(spark, path), gold_of(before, dimension), new)))
+        overwrite_folders(rows, path, MONTH, emptied, MAX_ROWS_PER_FILE)
     state.upsert(changed, batch_id)
     return months
 

@@ -60,6 +60,17 @@ def test_refresh_of_hand_written_claims(spark, tmp_path):
     assert files(path) == after
 
 
+def test_months_are_merged_in_one_shuffle(spark):
+    def gold(*rows):
+        return spark.createDataFrame([(i, name, "East", None, "Normal", "$1.00", month, None, None) for i, name, month in rows], ", ".join(f"{c} string" for c in GOLD_COLUMNS))
+
+    stored = gold(("CL_1", "Ann", "2024-01"), ("CL_2", "Bo", "2024-01"), ("CL_3", "Cy", "2024-02"))
+    rows = gold_refresh.merged_months(stored, gold(("CL_1", "Ann", "2024-01"), ("CL_3", "Cy", "2024-02")), gold(("CL_1", "Ann", "2024-02"), ("CL_3", "Di", "2024-02")))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    found = {(r.claim_id, r.policyholder_name, r.claim_period, r.claim_type, len(r.hash_id)) for r in rows.collect()}
+    assert found == {("CL_2", "Bo", "2024-01", "Coinsurance", 32), ("CL_1", "Ann", "2024-02", "Coinsurance", 32), ("CL_3", "Di", "2024-02", "Coinsurance", 32)}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_refresh_equals_gold_built_anew(spark, data_root, folder):
     data = f"{data_root}/{folder}"
