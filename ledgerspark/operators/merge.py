@@ -15,7 +15,7 @@ from ledgerspark.sinks.state import VersionedState
 
 def stored_versions(state: VersionedState, incoming: DataFrame) -> DataFrame:
     """The state's versions of the ``incoming`` claims; only the hash buckets of their ids are read."""
-    return state.only(state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(incoming)), incoming)
+    return state.read(CLEAN_CLAIMS_SCHEMA, state.touched_buckets(incoming), incoming)
 
 
 def changed_claims(before: DataFrame, incoming: DataFrame) -> DataFrame:

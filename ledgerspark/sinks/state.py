@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from ledgerspark.sinks.files import COMPRESSION
+
 LOG_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -93,18 +95,23 @@ class VersionedState:
         """``rows`` whose key is among ``keys``; null is a key like any other."""
         return rows.join(keys.select(*[F.col(k).alias(f"_in_{k}") for k in self.keys]), self._same_key("_in_"), "left_semi")
 
-    def read(self, schema: StructType, buckets: set[int] | None = None) -> DataFrame:
-        """Current rows (optionally only of some buckets), without the bucket column."""
+    def read(self, schema: StructType, buckets: set[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Current rows (optionally only of some buckets or some ``keys``), without the bucket column."""
         current = self._current(buckets)
         whole = [f"{self.root}/v={e['whole']}/{BUCKET}={e['bucket']}" for e in current if e["whole"] is not None]
         added = sorted({f"{self.root}/v={v}" for e in current for v in e["added"]})
         rows = self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
+        if keys is not None:
+            rows = self.only(rows, keys)
         if not added:
             return rows
         versions = self.spark.read.option("basePath", self.root).schema(StructType([*schema, StructField("v", LongType())])).parquet(*added)
         # An addition holds rows of many buckets; those written whole since, or not asked for, have no use for theirs.
         since = {e["bucket"]: -1 if e["whole"] is None else e["whole"] for e in current}
         versions = versions.where(F.col("v") > F.get(F.lit([since.get(b) for b in range(self.buckets)]).cast("array<bigint>"), self.bucket_of()))
+        if keys is not None:
+            # Before the versions are ranked, so that only those of the keys are.
+            versions = self.only(versions, keys)
         newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
         changed = versions.withColumn("_rank", newest).where("_rank = 1").select(*schema.names)
         return self.without(rows, changed).unionByName(changed)
@@ -121,9 +128,9 @@ class VersionedState:
         if whole:
             # Each task gets whole buckets, adaptive execution splits a large one, files stay few.
             clustered = rows.withColumn(BUCKET, self.bucket_of()).hint("rebalance", BUCKET)
-            clustered.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+            clustered.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(BUCKET).parquet(target)
         else:
-            rows.write.mode("overwrite").parquet(target)
+            rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(target)
         if buckets is None:
             buckets = self.touched_buckets(self.spark.read.parquet(target))
         entries = [(version, b, batch_id, self.buckets, whole) for b in sorted(buckets)]

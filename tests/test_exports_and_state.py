@@ -175,3 +175,12 @@ def test_state_writes_only_changed_keys(spark):
         if n in (1, 2, MAX_ADDITIONS + 1):
             assert _same(state.read(StructType.fromDDL(schema)), spark.createDataFrame([("a", "1", 0), ("a", None, n), ("b", "1", 0)], schema))
     assert sizes == [1] * MAX_ADDITIONS + [3]
+
+
+def test_state_reads_the_current_rows_of_some_keys(spark):
+    schema = "k string, n int"
+    state = VersionedState(spark, run_dir(spark, "test_some_keys"), "k", buckets=1)
+    state.commit(spark.createDataFrame([("a", 0), (None, 0), ("b", 0)], schema))
+    state.upsert(spark.createDataFrame([("a", 1), ("b", 1)], schema))
+    keys = spark.createDataFrame([("a",), (None,), ("c",)], "k string")
+    assert _same(state.read(StructType.fromDDL(schema), keys=keys), spark.createDataFrame([("a", 1), (None, 0)], schema))
