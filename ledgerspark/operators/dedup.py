@@ -27,8 +27,13 @@ def dealt_finely(df: DataFrame, key: str) -> DataFrame:
     """Rows dealt by ``key`` into several times the usual number of parts, for steps that hold a whole part in memory.
 
     The number is given, as adaptive execution would merge the parts into few large ones.
+    It passes ``spark.shuffle.sort.bypassMergeThreshold`` only where the usual number does:
+    up to there a task writes each row straight to its part, above it first gathers its whole input in memory.
     """
-    return df.repartition(FINE_PARTS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    conf = df.sparkSession.conf
+    usual = int(conf.get("spark.sql.shuffle.partitions"))
+    straight = int(conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return df.repartition(max(usual, min(FINE_PARTS * usual, straight)), key)
 
 
 def asc_nulls_last(c: str | Column) -> list[Column]:

@@ -1,8 +1,10 @@
 """What the jobs carry through their shuffles and hold in memory before them."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
@@ -10,7 +12,7 @@ from ledgerspark.operators.enrich import left_enrich
 from ledgerspark.operators.quality import tolerated_report, violation_units
 from ledgerspark.plans.claim_repair import repair_effects
 from ledgerspark.plans.exports import gold_by_month, landed_gold
-from ledgerspark.plans.quality import dq_summary
+from ledgerspark.plans.quality import dq_report_normalized, dq_summary
 from ledgerspark.plans.reports import claim_version_history
 from ledgerspark.sinks.files import dealt_to_files, write_table
 
@@ -40,6 +42,16 @@ def test_quality_rules_hold_small_parts(spark, sf_small):
     assert "WindowGroupLimit" not in plan(summary).rsplit(f", {parts}), REPARTITION_BY_NUM", 1)[1]
 
 
+@pytest.mark.parametrize("job", [dq_report_normalized])
+def test_quality_rules_deal_rows_straight_to_their_parts(spark, sf_small, job):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert set(re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan(job(spark, sf_small)))) == {"200"}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_tolerated_report_keeps_no_map_of_all_claim_ids(spark):
     report = tolerated_report(joined_claims(spark), {})
     assert "Expand" not in plan(report)
