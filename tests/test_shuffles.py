@@ -42,7 +42,7 @@ def test_quality_rules_hold_small_parts(spark, sf_small):
     assert "WindowGroupLimit" not in plan(summary).rsplit(f", {parts}), REPARTITION_BY_NUM", 1)[1]
 
 
-@pytest.mark.parametrize("job", [dq_report_normalized])
+@pytest.mark.parametrize("job", [dq_report_normalized, dq_summary])
 def test_quality_rules_deal_rows_straight_to_their_parts(spark, sf_small, job):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
