@@ -12,7 +12,7 @@ from ledgerspark.operators.enrich import left_enrich
 from ledgerspark.operators.quality import tolerated_report, violation_units
 from ledgerspark.plans.claim_repair import repair_effects
 from ledgerspark.plans.exports import gold_by_month, landed_gold
-from ledgerspark.plans.quality import dq_report_normalized, dq_rule_tolerance, dq_summary
+from ledgerspark.plans.quality import dq_report_normalized, dq_rule_tolerance, dq_summary, dq_violations
 from ledgerspark.plans.reports import claim_version_history
 from ledgerspark.sinks.files import dealt_to_files, write_table
 
@@ -42,7 +42,7 @@ def test_quality_rules_hold_small_parts(spark, sf_small):
     assert "WindowGroupLimit" not in plan(summary).rsplit(f", {parts}), REPARTITION_BY_NUM", 1)[1]
 
 
-@pytest.mark.parametrize("job", [dq_report_normalized, dq_summary, dq_rule_tolerance])
+@pytest.mark.parametrize("job", [dq_report_normalized, dq_summary, dq_rule_tolerance, dq_violations])
 def test_quality_rules_deal_rows_straight_to_their_parts(spark, sf_small, job):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "200")
