@@ -112,8 +112,10 @@ class VersionedState:
         if keys is not None:
             # Before the versions are ranked, so that only those of the keys are.
             versions = self.only(versions, keys)
-        newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
-        changed = versions.withColumn("_rank", newest).where("_rank = 1").select(*schema.names)
+        if len(added) > 1:
+            newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
+            versions = versions.withColumn("_rank", newest).where("_rank = 1")
+        changed = versions.select(*schema.names)
         return self.without(rows, changed).unionByName(changed)
 
     def commit(self, rows: DataFrame, batch_id: str | None = None, buckets: set[int] | None = None, whole: bool = True) -> int:

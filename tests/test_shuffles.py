@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA
 from ledgerspark.operators.enrich import left_enrich
@@ -14,7 +15,9 @@ from ledgerspark.plans.claim_repair import repair_effects
 from ledgerspark.plans.exports import gold_by_month, landed_gold
 from ledgerspark.plans.quality import dq_report_normalized, dq_rule_tolerance, dq_summary, dq_violations
 from ledgerspark.plans.reports import claim_version_history
+from ledgerspark.session import run_dir
 from ledgerspark.sinks.files import dealt_to_files, write_table
+from ledgerspark.sinks.state import VersionedState
 
 
 def plan(df):
@@ -106,3 +109,14 @@ def test_compaction_shuffles_rows_once(spark, tmp_path):
 
 def test_landed_gold_digests_are_made_after_the_shuffle(spark, sf_small):
     assert "ArrowEvalPython" in plan(landed_gold(spark, sf_small)).split("Exchange", 1)[0]
+
+
+def test_state_ranks_versions_only_among_several_additions(spark):
+    schema = StructType.fromDDL("k string, n int")
+    state = VersionedState(spark, run_dir(spark, "test_one_addition"), "k", buckets=1)
+    state.commit(spark.createDataFrame([("a", 0), (None, 0), ("b", 0)], schema))
+    for n in (1, 2):
+        state.upsert(spark.createDataFrame([("a", n), (None, n)], schema))
+        rows = state.read(schema)
+        assert ("Window" in plan(rows)) == (n > 1)
+        assert {tuple(r) for r in rows.collect()} == {("a", n), (None, n), ("b", 0)}
