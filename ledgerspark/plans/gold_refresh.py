@@ -22,7 +22,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerspark.config import CLEAN_CLAIMS_SCHEMA, CRITICAL_CLAIM_COLUMNS, GOLD_COLUMNS
 from ledgerspark.functions.derive import classify_prefix, source_system_id
 from ledgerspark.functions.digest import hash_id
-from ledgerspark.functions.parse import year_month
 from ledgerspark.operators.dedup import drop_incomplete, keep_latest_claims, keep_top_by
 from ledgerspark.operators.enrich import gold_rows, left_enrich
 from ledgerspark.operators.merge import changed_claims, stored_versions
@@ -61,18 +60,24 @@ def build_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame, p
 
 
 def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Gold rows that are on one side only; each side has one row per claim.  Digests follow from the claim ids."""
-    rows = before.drop("hash_id").unionByName(after.drop("hash_id"))
+    """Gold rows that are on one side only; each side has one row per claim."""
+    rows = before.unionByName(after)
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_sides")).where("_sides = 1")
 
 
-def merged_months(stored: DataFrame, gone: DataFrame, new: DataFrame) -> DataFrame:
+def month_sizes(gold: DataFrame) -> dict[str, int]:
+    """The number of gold rows of each claim month; it reads no column but the month."""
+    return {r[MONTH]: r["count"] for r in gold.groupBy(MONTH).count().collect()}
+
+
+def merged_months(stored: DataFrame, gone: DataFrame, new: DataFrame, sizes: dict[str, int] | None = None) -> DataFrame:
     """The ``stored`` gold rows of whole months without those of ``gone``, and the ``new`` ones; new rows replace stored ones.
 
     All are dealt by month, a large month in several parts, so that the writer
     needs no further shuffle.  What follows from the claim ids is made after it.
+    ``sizes`` are the ``month_sizes`` of ``stored``, if they are known.
     """
-    largest = stored.groupBy(MONTH).count().agg(F.max("count")).first()[0] or 0
+    largest = max((month_sizes(stored) if sizes is None else sizes).values(), default=0)
     part = F.pmod(F.xxhash64("claim_id"), F.lit(1 + largest // MAX_ROWS_PER_FILE))
     sides = [rows.drop(*MADE_FROM_ID).withColumn("_order", F.lit(i)) for i, rows in enumerate((new, gone, stored))]
     rows = sides[0].unionByName(sides[1]).unionByName(sides[2]).withColumn("_part", part)
@@ -80,11 +85,9 @@ def merged_months(stored: DataFrame, gone: DataFrame, new: DataFrame) -> DataFra
     return kept.withColumns({name: make("claim_id") for name, make in MADE_FROM_ID.items()}).select(*GOLD_COLUMNS)
 
 
-def months_with_claims(stored: DataFrame, before: DataFrame, after: DataFrame) -> list[str]:
-    """Claim months that have complete claims once the versions ``before``, all among ``stored``, became those ``after``."""
-    signed = [rows.withColumn("_n", F.lit(n)) for rows, n in ((stored, 1), (before, -1), (after, 1))]
-    complete = drop_incomplete(signed[0].unionByName(signed[1]).unionByName(signed[2]), CRITICAL_CLAIM_COLUMNS)
-    return folder_values(complete.groupBy(year_month("claim_date").alias(MONTH)).agg(F.sum("_n").alias("_n")).where("_n > 0"), MONTH)
+def months_with_claims(gold: DataFrame, months: list[str]) -> list[str]:
+    """Those of ``months`` that have ``gold`` rows; only their rows are read."""
+    return folder_values(gold.where(F.col(MONTH).isin(months)), MONTH) if months else []
 
 
 def refresh_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame, path: str, batch_id: str | None = None) -> list[str]:
@@ -98,13 +101,17 @@ def refresh_gold(state: VersionedState, claims: DataFrame, dimension: DataFrame,
     incoming = write_table(keep_latest_claims(claims), f"{staging}/incoming")
     stored = write_table(stored_versions(state, incoming), f"{staging}/before")
     changed = write_table(changed_claims(stored, incoming), f"{staging}/claims")
-    before = write_table(state.only(stored, changed), f"{staging}/replaced")
-    new = write_table(gold_of(changed, dimension), f"{staging}/gold")
-    months = folder_values(differing_rows(gold_of(before, dimension), new), MONTH)
+    # Columns made from the claim ids alone can't differ, and are made once the months are merged.
+    gone = write_table(gold_of(state.only(stored, changed), dimension).drop(*MADE_FROM_ID), f"{staging}/replaced")
+    new = write_table(gold_of(changed, dimension).drop(*MADE_FROM_ID), f"{staging}/gold")
+    months = folder_values(differing_rows(gone, new), MONTH)
     if months:
-        emptied = set(months) - set(months_with_claims(state.read(CLEAN_CLAIMS_SCHEMA), before, changed))
-        rows = merged_months(*(rows.where(F.col(MONTH).isin(months)) for rows in (read_gold(spark, path), gold_of(before, dimension), new)))
-        overwrite_folders(rows, path, MONTH, emptied, MAX_ROWS_PER_FILE)
+        old, gone, new = (rows.where(F.col(MONTH).isin(months)) for rows in (read_gold(spark, path), gone, new))
+        sizes = month_sizes(old)
+        rows = merged_months(old, gone, new, sizes)
+        # A month can only be left without claims if it has no more rows than it loses.
+        small = [month for month, lost in month_sizes(gone).items() if sizes.get(month, 0) <= lost]
+        overwrite_folders(rows, path, MONTH, set(small) - set(months_with_claims(rows, small)), MAX_ROWS_PER_FILE)
     state.upsert(changed, batch_id)
     return months
 

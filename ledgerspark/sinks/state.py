@@ -134,7 +134,8 @@ class VersionedState:
         else:
             rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(target)
         if buckets is None:
-            buckets = self.touched_buckets(self.spark.read.parquet(target))
+            written = self.spark.read.parquet(target)
+            buckets = self._folders(written) if whole else self.touched_buckets(written)
         entries = [(version, b, batch_id, self.buckets, whole) for b in sorted(buckets)]
         if entries:
             self.spark.createDataFrame(entries, LOG_SCHEMA).repartition(1).write.mode("append").parquet(self.log_path)
@@ -151,6 +152,10 @@ class VersionedState:
         else:
             self.commit(rows, batch_id, buckets, whole=False)
 
+    def _folders(self, written: DataFrame) -> set[int]:
+        """Buckets that a whole version has folders for, taken from its file names without reading rows."""
+        return {int(file.rsplit("/", 2)[1].removeprefix(f"{BUCKET}=")) for file in written.inputFiles()}
+
     def touched_buckets(self, keys: DataFrame, key: str | None = None) -> set[int]:
         """Buckets of the given keys (bounded by the bucket count)."""
         rows = keys.select(self.bucket_of(key).alias("b")).distinct().collect()

@@ -184,3 +184,14 @@ def test_state_reads_the_current_rows_of_some_keys(spark):
     state.upsert(spark.createDataFrame([("a", 1), ("b", 1)], schema))
     keys = spark.createDataFrame([("a",), (None,), ("c",)], "k string")
     assert _same(state.read(StructType.fromDDL(schema), keys=keys), spark.createDataFrame([("a", 1), (None, 0)], schema))
+
+
+def test_whole_version_is_logged_without_reading_it(spark, monkeypatch):
+    schema = StructType.fromDDL("k string, n int")
+    state = VersionedState(spark, run_dir(spark, "test_logged_buckets"), "k", buckets=16)
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("", 4), ("a", 5)], schema)
+    touched = state.touched_buckets(rows)
+    monkeypatch.setattr(state, "touched_buckets", None)
+    state.commit(rows)
+    assert {r["bucket"] for r in state.log().collect()} == touched
+    assert _same(state.read(schema), rows)

@@ -60,6 +60,29 @@ def test_refresh_of_hand_written_claims(spark, tmp_path):
     assert files(path) == after
 
 
+def test_refresh_reads_only_the_stored_versions_of_new_claims(spark, tmp_path, monkeypatch):
+    def claims(*rows):
+        return normalize_claims(spark.createDataFrame([(i, "P1", "east", "Low", amount, date) for i, amount, date in rows], FIELDS))
+
+    holders = spark.createDataFrame([("P1", "Ann", "East")], "policyholder_id string, policyholder_name string, region string")
+    state, path = VersionedState(spark, str(tmp_path / "state"), "claim_id", 4), str(tmp_path / "gold")
+    first = [("CL_1", "10", "2024-01-05"), ("CL_2", "20", "2024-01-06"), ("CL_3", "30", "2024-03-05"), ("CL_4", "40", "2024-04-05")]
+    gold_refresh.build_gold(state, claims(*first), holders, path)
+    read, stored = state.read, []
+    monkeypatch.setattr(state, "read", lambda *args, **kwargs: stored.append(len(args)) or read(*args, **kwargs))
+    # January loses one of two claims, March its only one, and April keeps its claim with another amount.
+    batch = claims(("CL_1", "10", "2024-05-05"), ("CL_3", "30", "2024-05-06"), ("CL_4", "41", "2024-04-05"), (None, "1", "2024-01-01"))
+    upsert = state.upsert
+    monkeypatch.setattr(state, "upsert", lambda *args: None)  # as if the run ended before the claims were stored
+    for _ in range(2):
+        assert gold_refresh.refresh_gold(state, batch, holders, path) == ["2024-01", "2024-03", "2024-04", "2024-05"]
+        rows = {(r.claim_id, r.claim_period, r.claim_amount) for r in gold_refresh.read_gold(spark, path).collect()}
+        assert rows == {("CL_2", "2024-01", "$20.00"), ("CL_4", "2024-04", "$41.00"), ("CL_1", "2024-05", "$10.00"), ("CL_3", "2024-05", "$30.00")}
+        monkeypatch.setattr(state, "upsert", upsert)
+    assert gold_refresh.refresh_gold(state, batch, holders, path) == []
+    assert stored == [3, 3, 3]  # once a refresh, and with the keys to read
+
+
 def test_months_are_merged_in_one_shuffle(spark):
     def gold(*rows):
         return spark.createDataFrame([(i, name, "East", None, "Normal", "$1.00", month, None, None) for i, name, month in rows], ", ".join(f"{c} string" for c in GOLD_COLUMNS))
