stream_monthly_aggregates: read stored claims and totals once a batch

Symptom: Each batch read the stored claims and the stored totals twice, and the final totals were read twice as well.
Evidence: Over 300,000 claim rows in six batches it read 6,894,361 rows from files. The stream's tables hold only additions, yet these were also joined with the whole versions, which don't exist here. Stored totals of all policyholders were ranked before those of the batch were picked.
Fix: Without whole versions the additions are the current rows and are read as they are. The totals of a batch are picked before they are ranked, and their buckets are listed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3113 -> 2703 s, shuffle 12.23 -> 10.04 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 5.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 353 -> 353 MB; at 6 GB of input CPU 15570 -> 12285 s, shuffle 73.71 -> 60.82 GB, spill 3.63 -> 1.22 GB, read 36.50 -> 31.87 GB, longest task 57 -> 61 s, peak JVM execution memory of a task 872 -> 671 MB; with hot keys, at 1 GB of input CPU 3125 -> 2876 s, shuffle 11.39 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 5.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -116,7 +116,7 @@ class VersionedState:
             newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
             versions = versions.withColumn("_rank", newest).where("_rank = 1")
         changed = versions.select(*schema.names)
-        return self.without(rows, changed).unionByName(changed)
+        return self.without(rows, changed).unionByName(changed) if whole else changed
 
     def commit(self, rows: DataFrame, batch_id: str | None = None, buckets: set[int] | None = None, whole: bool = True) -> int:
         """Write ``rows`` as the new content of every bucket they fall in; returns the version.
@@ -141,9 +141,13 @@ class VersionedState:
             self.spark.createDataFrame(entries, LOG_SCHEMA).repartition(1).write.mode("append").parquet(self.log_path)
         return version
 
-    def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
-        """Put ``rows`` in place of all stored rows with their keys; buckets of other keys are not written."""
-        buckets = self.touched_buckets(rows)
+    def upsert(self, rows: DataFrame, batch_id: str | None = None, buckets: set[int] | None = None) -> None:
+        """Put ``rows`` in place of all stored rows with their keys; buckets of other keys are not written.
+
+        Callers that already know which buckets ``rows`` fall in pass ``buckets``.
+        """
+        if buckets is None:
+            buckets = self.touched_buckets(rows)
         if not buckets:
             return
         if any(len(e["added"]) >= MAX_ADDITIONS for e in self._current(buckets)):

@@ -219,8 +219,9 @@ def run_monthly_aggregates(
         if not totals.has_committed(name):
             old = state.only(stored, changed)
             change = write_table(summed(_contribution(old, -1).unionByName(_contribution(changed, 1))), f"{staging}/change")
-            before = totals.only(totals.read(schema, totals.touched_buckets(change)), change)
-            totals.upsert(write_table(summed(before.unionByName(change)), f"{staging}/totals"), name)
+            buckets = totals.touched_buckets(change)
+            before = totals.read(schema, buckets, change)
+            totals.upsert(write_table(summed(before.unionByName(change)), f"{staging}/totals"), name, buckets)
         state.upsert(changed, name)
 
     run_batches(claim_stream, handle, checkpoint)

@@ -120,3 +120,14 @@ def test_state_ranks_versions_only_among_several_additions(spark):
         rows = state.read(schema)
         assert ("Window" in plan(rows)) == (n > 1)
         assert {tuple(r) for r in rows.collect()} == {("a", n), (None, n), ("b", 0)}
+
+
+def test_state_without_whole_versions_reads_additions_once(spark):
+    schema = StructType.fromDDL("k string, n int")
+    state = VersionedState(spark, run_dir(spark, "test_only_additions"), "k", buckets=2)
+    for n in (1, 2):
+        state.upsert(spark.createDataFrame([("a", n), (None, n), (f"b{n}", n)], schema))
+    keys = spark.createDataFrame([("a",), (None,), ("b1",), ("c",)], "k string")
+    for rows, expected in ((state.read(schema), {("a", 2), (None, 2), ("b1", 1), ("b2", 2)}), (state.read(schema, keys=keys), {("a", 2), (None, 2), ("b1", 1)})):
+        assert plan(rows).count("FileScan parquet") == 1
+        assert sorted(map(str, rows.collect())) == sorted(map(str, spark.createDataFrame(list(expected), schema).collect()))
