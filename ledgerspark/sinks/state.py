@@ -101,22 +101,22 @@ class VersionedState:
         whole = [f"{self.root}/v={e['whole']}/{BUCKET}={e['bucket']}" for e in current if e["whole"] is not None]
         added = sorted({f"{self.root}/v={v}" for e in current for v in e["added"]})
         rows = self.spark.read.schema(schema).parquet(*whole) if whole else self.spark.createDataFrame([], schema)
-        if keys is not None:
-            rows = self.only(rows, keys)
         if not added:
-            return rows
+            return rows if keys is None else self.only(rows, keys)
         versions = self.spark.read.option("basePath", self.root).schema(StructType([*schema, StructField("v", LongType())])).parquet(*added)
         # An addition holds rows of many buckets; those written whole since, or not asked for, have no use for theirs.
         since = {e["bucket"]: -1 if e["whole"] is None else e["whole"] for e in current}
         versions = versions.where(F.col("v") > F.get(F.lit([since.get(b) for b in range(self.buckets)]).cast("array<bigint>"), self.bucket_of()))
         if keys is not None:
-            # Before the versions are ranked, so that only those of the keys are.
+            # Whole versions and additions meet the keys together, so that each is read once and only rows of the keys are ranked.
+            if whole:
+                versions = versions.unionByName(rows.withColumn("v", F.lit(-1).cast("long")))
             versions = self.only(versions, keys)
-        if len(added) > 1:
+        if len(added) > 1 or (whole and keys is not None):
             newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("v")))
             versions = versions.withColumn("_rank", newest).where("_rank = 1")
         changed = versions.select(*schema.names)
-        return self.without(rows, changed).unionByName(changed) if whole else changed
+        return self.without(rows, changed).unionByName(changed) if whole and keys is None else changed
 
     def commit(self, rows: DataFrame, batch_id: str | None = None, buckets: set[int] | None = None, whole: bool = True) -> int:
         """Write ``rows`` as the new content of every bucket they fall in; returns the version.

@@ -131,3 +131,14 @@ def test_state_without_whole_versions_reads_additions_once(spark):
     for rows, expected in ((state.read(schema), {("a", 2), (None, 2), ("b1", 1), ("b2", 2)}), (state.read(schema, keys=keys), {("a", 2), (None, 2), ("b1", 1)})):
         assert plan(rows).count("FileScan parquet") == 1
         assert sorted(map(str, rows.collect())) == sorted(map(str, spark.createDataFrame(list(expected), schema).collect()))
+
+
+def test_state_reads_each_version_once_for_some_keys(spark):
+    schema = StructType.fromDDL("k string, n int")
+    state = VersionedState(spark, run_dir(spark, "test_keys_once"), "k", buckets=2)
+    state.commit(spark.createDataFrame([("a", 0), (None, 0), ("b", 0), ("b", 9), ("d", 0)], schema))
+    for rows in ([("a", 1), (None, 1)], [("a", 2)], [("a", 3), ("e", 3)]):
+        state.upsert(spark.createDataFrame(rows, schema))
+    rows = state.read(schema, keys=spark.createDataFrame([("a",), (None,), ("b",), ("c",)], "k string"))
+    assert plan(rows).count("FileScan parquet") == 2
+    assert sorted(map(str, rows.collect())) == sorted(map(str, spark.createDataFrame([("a", 3), (None, 1), ("b", 0), ("b", 9)], schema).collect()))
